@@ -160,6 +160,12 @@ def approx_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     return plan.response_time_quantiles(_perf(spark, data_dir))
 
 
+def agent_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each rated day's rating from its workload; every tenth slno is
+    held out of training."""
+    return plan.rating_model(_perf(spark, data_dir))
+
+
 def _export_agents(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     folder = run_folder(spark, f"agents_{how}_join")
     export_delimited(plan.agents_join(_login_raw(spark, data_dir), _perf_raw(spark, data_dir), how), folder)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halyard.operators.models import fit_and_score
 from halyard.functions.temporal import (
     LOGIN_DATE_FORMAT,
     PERFORMANCE_DATE_FORMAT,
@@ -257,3 +258,13 @@ def joined_rows(login: DataFrame, perf: DataFrame, how: str) -> DataFrame:
     left = login.select(*[F.col(c).alias(f"l_{c}") for c in JOINED_LOGIN])
     right = perf.select(*[F.col(c).alias(f"p_{c}") for c in JOINED_PERFORMANCE])
     return left.join(right, F.col("l_agent") == F.col("p_agent"), how)
+
+
+def rating_model(perf: DataFrame) -> DataFrame:
+    """Predict each rated row's rating from the same day's workload; rows
+    with slno divisible by 10 are held out of training."""
+    examples = perf.where(F.col("rating").isNotNull() & F.col("slno").isNotNull()).withColumn(
+        "_holdout", F.col("slno") % 10 == 0)
+    features = ["total_chats", "response_time_s", "resolution_time_s", "feedback"]
+    scored = fit_and_score(examples, features, "rating", "_holdout", 1.0, 5.0)
+    return scored.select("slno", "prediction")
