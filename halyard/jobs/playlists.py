@@ -164,3 +164,171 @@ def warehouse_load_new_files(spark: SparkSession, data_dir: str, run_date: str |
     table = table_name("warehouse_songs")
     return load_new_csv_files(spark, f"{root}/transformed_data/song", plan.SONG_DDL, table,
                               f"{root}/warehouse/songs", f"{root}/_warehouse_checkpoint")
+
+
+# Documents and items in SQL: the same rules, written with DuckDB's JSON
+# functions (a strict whole-text parse decides what is a document).
+_ITEMS_CTE = """
+docs AS (
+  SELECT path, landed_at, body, json_extract_string(body, '$.id') AS playlist_id FROM playlist_files
+  WHERE path LIKE '%.json' AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+),
+doc_items AS (
+  SELECT path, landed_at, playlist_id, json_extract(body, '$.tracks.items') AS arr FROM docs
+),
+numbered AS (
+  SELECT path, landed_at, playlist_id, arr,
+         unnest(range(CASE WHEN json_type(arr) = 'ARRAY' THEN CAST(json_array_length(arr) AS BIGINT) ELSE 0 END)) AS i
+  FROM doc_items
+),
+items AS (
+  SELECT path, landed_at, playlist_id, CAST(i AS INTEGER) AS position, json_extract(arr, '$[' || i || ']') AS item
+  FROM numbered
+),
+album_rows AS (
+  SELECT landed_at, path, position,
+    json_extract_string(item, '$.track.album.id') AS album_id,
+    json_extract_string(item, '$.track.album.name') AS album_name,
+    json_extract_string(item, '$.track.album.release_date') AS album_release_date,
+    TRY_CAST(json_extract_string(item, '$.track.album.total_tracks') AS BIGINT) AS album_total_tracks,
+    json_extract_string(item, '$.track.album.external_urls.web') AS album_url
+  FROM items
+),
+albums AS (
+  SELECT album_id, album_name, album_release_date, album_total_tracks, album_url FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY album_id ORDER BY landed_at, path, position) AS rn FROM album_rows
+  ) WHERE rn = 1
+),
+song_rows AS (
+  SELECT landed_at, path, position,
+    json_extract_string(item, '$.track.id') AS song_id,
+    json_extract_string(item, '$.track.name') AS song_name,
+    TRY_CAST(json_extract_string(item, '$.track.duration_ms') AS BIGINT) AS song_duration,
+    json_extract_string(item, '$.track.external_urls.web') AS song_url,
+    TRY_CAST(json_extract_string(item, '$.track.popularity') AS BIGINT) AS song_popularity,
+    json_extract_string(item, '$.added_at') AS song_added,
+    json_extract_string(item, '$.track.album.id') AS album_id,
+    json_extract_string(item, '$.track.album.artists[0].id') AS artist_id
+  FROM items
+),
+songs AS (
+  SELECT song_id, song_name, song_duration, song_url, song_popularity, song_added, album_id, artist_id FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY landed_at, path, position) AS rn FROM song_rows
+  ) WHERE rn = 1
+),
+credit_index AS (
+  SELECT landed_at, path, position, item,
+         unnest(range(CASE WHEN json_type(item, '$.track.artists') = 'ARRAY'
+                           THEN CAST(json_array_length(item, '$.track.artists') AS BIGINT) ELSE 0 END)) AS j
+  FROM items WHERE json_type(item, '$.track') = 'OBJECT'
+),
+credits AS (
+  SELECT landed_at, path, position, CAST(j AS INTEGER) AS artist_pos,
+         json_extract_string(item, '$.track.id') AS track_id,
+         json_extract_string(item, '$.track.artists[' || j || '].id') AS artist_id,
+         json_extract_string(item, '$.track.artists[' || j || '].name') AS artist_name,
+         json_extract_string(item, '$.track.artists[' || j || '].href') AS external_url
+  FROM credit_index
+),
+artists AS (
+  SELECT artist_id, artist_name, external_url FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY artist_id ORDER BY landed_at, path, position, artist_pos) AS rn
+    FROM credits
+  ) WHERE rn = 1
+)
+"""
+
+PLAYLIST_ITEMS_SQL = ("WITH " + _ITEMS_CTE +
+                      " SELECT path, position, json_extract_string(item, '$.added_at') AS added_at,"
+                      " json_extract_string(item, '$.track.id') AS track_id FROM items")
+
+PLAYLIST_ALBUMS_SQL = "WITH " + _ITEMS_CTE + " SELECT * FROM albums"
+
+PLAYLIST_SONGS_SQL = "WITH " + _ITEMS_CTE + " SELECT * FROM songs"
+
+PLAYLIST_ARTISTS_SQL = "WITH " + _ITEMS_CTE + " SELECT * FROM artists"
+
+WAREHOUSE_LOAD_NEW_FILES_SQL = PLAYLIST_SONGS_SQL
+
+SONG_OCCURRENCES_SQL = ("WITH " + _ITEMS_CTE +
+                        " SELECT path, position, song_id, song_name, song_duration, song_url, song_popularity,"
+                        " song_added, album_id, artist_id FROM song_rows")
+
+ALBUM_RELEASE_DATES_SQL = "WITH " + _ITEMS_CTE + """
+, parsed AS (
+  SELECT album_id, album_release_date AS release_date_raw, TRY_CAST(CASE
+      WHEN regexp_full_match(album_release_date, '[0-9]{4}') THEN album_release_date || '-01-01'
+      WHEN regexp_full_match(album_release_date, '[0-9]{4}-[0-9]{2}') THEN album_release_date || '-01'
+      WHEN regexp_full_match(album_release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN album_release_date
+    END AS DATE) AS d
+  FROM albums WHERE album_id IS NOT NULL
+)
+SELECT album_id, release_date_raw, CASE WHEN year(d) > 0 THEN d END AS release_date FROM parsed
+"""
+
+SONG_ADDED_TIMES_SQL = ("WITH " + _ITEMS_CTE +
+                        " SELECT song_id, try_strptime(song_added, '%Y-%m-%dT%H:%M:%SZ') AS added_at"
+                        " FROM songs WHERE song_id IS NOT NULL")
+
+LANDING_FILE_IDS_SQL = """
+SELECT path, string_split(path, '/')[-1] AS file_name,
+  CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+       THEN string_split(json_extract_string(body, '$.external_urls.web'), '/')[-1] END AS playlist_id
+FROM playlist_files
+"""
+
+PLAYLIST_BAD_FILES_SQL = """
+SELECT path, landed_at, CASE
+    WHEN path NOT LIKE '%.json' THEN 'not_json_file'
+    WHEN NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END THEN 'not_json_object'
+  END AS reason
+FROM playlist_files
+WHERE path NOT LIKE '%.json' OR NOT CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+"""
+
+SONGS_MISSING_ARTIST_SQL = "WITH " + _ITEMS_CTE + """
+SELECT song_id, artist_id FROM songs
+WHERE song_id IS NOT NULL AND artist_id IS NOT NULL
+  AND artist_id NOT IN (SELECT artist_id FROM artists WHERE artist_id IS NOT NULL)
+"""
+
+PLAYLIST_DAILY_CHANGES_SQL = "WITH " + _ITEMS_CTE + """,
+fetches AS (
+  SELECT playlist_id, path, landed_at, LAG(path) OVER (PARTITION BY playlist_id ORDER BY landed_at, path) AS prev_path
+  FROM docs WHERE playlist_id IS NOT NULL
+),
+tracks AS (
+  SELECT DISTINCT path, json_extract_string(item, '$.track.id') AS track_id FROM items
+  WHERE json_extract_string(item, '$.track.id') IS NOT NULL
+)
+SELECT f.playlist_id, f.path, f.landed_at, t.track_id, 'added' AS change
+FROM fetches AS f JOIN tracks AS t ON t.path = f.path
+WHERE f.prev_path IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM tracks AS p WHERE p.path = f.prev_path AND p.track_id = t.track_id)
+UNION ALL
+SELECT f.playlist_id, f.path, f.landed_at, p.track_id, 'removed' AS change
+FROM fetches AS f JOIN tracks AS p ON p.path = f.prev_path
+WHERE NOT EXISTS (SELECT 1 FROM tracks AS t WHERE t.path = f.path AND t.track_id = p.track_id)
+"""
+
+SONG_FIRST_ADDED_SQL = "WITH " + _ITEMS_CTE + """
+SELECT json_extract_string(item, '$.track.id') AS song_id,
+       MIN(try_strptime(json_extract_string(item, '$.added_at'), '%Y-%m-%dT%H:%M:%SZ')) AS first_added,
+       COUNT(DISTINCT playlist_id) AS playlists
+FROM items WHERE json_extract_string(item, '$.track.id') IS NOT NULL GROUP BY 1
+"""
+
+ARTIST_TRACK_COUNTS_SQL = "WITH " + _ITEMS_CTE + """
+SELECT artist_id, COUNT(DISTINCT track_id) AS songs FROM credits
+WHERE track_id IS NOT NULL AND artist_id IS NOT NULL GROUP BY artist_id
+"""
+
+ALBUM_COVERAGE_SQL = "WITH " + _ITEMS_CTE + """,
+seen AS (
+  SELECT json_extract_string(item, '$.track.album.id') AS album_id,
+         COUNT(DISTINCT json_extract_string(item, '$.track.id')) AS songs_seen
+  FROM items WHERE json_extract_string(item, '$.track.album.id') IS NOT NULL GROUP BY 1
+)
+SELECT a.album_id, COALESCE(s.songs_seen, 0) AS songs_seen, a.album_total_tracks AS total_tracks
+FROM albums AS a LEFT JOIN seen AS s USING (album_id) WHERE a.album_id IS NOT NULL
+"""

@@ -266,5 +266,5 @@ def rating_model(perf: DataFrame) -> DataFrame:
     examples = perf.where(F.col("rating").isNotNull() & F.col("slno").isNotNull()).withColumn(
         "_holdout", F.col("slno") % 10 == 0)
     features = ["total_chats", "response_time_s", "resolution_time_s", "feedback"]
-    scored = fit_and_score(examples, features, "rating", "_holdout", 1.0, 5.0)
+    scored = fit_and_score(examples, features, "rating", "_holdout", "slno", 1.0, 5.0)
     return scored.select("slno", "prediction")

@@ -235,5 +235,5 @@ def popularity_model(items: DataFrame) -> DataFrame:
     examples = examples.withColumn("_holdout", F.col("song_id").rlike("[0-9]$")).withColumn(
         "popularity", F.col("popularity").cast("double"))
     features = ["duration_ms", "explicit", "artist_count", "album_tracks", "release_year"]
-    scored = fit_and_score(examples, features, "popularity", "_holdout", 0.0, 100.0)
+    scored = fit_and_score(examples, features, "popularity", "_holdout", "song_id", 0.0, 100.0)
     return scored.select("song_id", F.col("prediction").alias("predicted_popularity"))
