@@ -53,9 +53,9 @@ def order_publish(spark: SparkSession, data_dir: str) -> DataFrame:
                         identity.alias("_row_id"))
     checked = plan.publish_frame(orders, schema, F.col("_row_id")).persist()
     folder = run_folder(spark, "order_publish")
-    (checked.where(F.col("status") == "rejected").select("key", "value", "reason")
-     .write.mode("append").parquet(f"{folder}/rejects"))
-    publish(checked.where(F.col("status") == "valid"), plan.TOPIC, folder=folder)
+    plan.rejected_messages(checked).select("key", "value", "reason").write.mode("append").parquet(
+        f"{folder}/rejects")
+    publish(plan.valid_messages(checked), plan.TOPIC, folder=folder)
     checked.unpersist()
     sent = spark.read.parquet(f"{folder}/topic={plan.TOPIC}")
     return sent.select(F.col("key").cast("string").alias("key"), "value", "partition")
@@ -66,7 +66,7 @@ def validate_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, and the returned report lists the status of every message."""
     checked = _checked(spark, data_dir)
     folder = run_folder(spark, "validate_order_messages")
-    (checked.where(F.col("status") == "rejected").select("topic", "partition", "offset", "key", "value", "reason")
+    (plan.rejected_messages(checked).select("topic", "partition", "offset", "key", "value", "reason")
      .write.mode("append").parquet(f"{folder}/rejects"))
     return plan.validation_report(checked)
 

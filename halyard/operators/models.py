@@ -10,7 +10,8 @@ the prediction is shrunk towards the training median:
 with ``alpha`` picked by k-fold cross-validation over the training rows
 (never the held-out rows). ``alpha = 0`` is the constant median, the best
 constant under absolute error; a larger ``alpha`` is kept only when it beats
-the median across the folds by a clear margin.
+the median across the folds by a clear margin. The fold models are kept and
+their predictions averaged (bagging), so no extra fit is needed.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ SHRINK_GRID = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
 def _gbt(seed: int) -> GBTRegressor:
     return GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_raw", lossType="absolute",
-                        maxIter=30, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, subsamplingRate=0.8,
+                        maxIter=20, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, subsamplingRate=0.8,
                         seed=seed)
 
 
@@ -60,18 +61,22 @@ def fit_and_score(
     median = train.agg(F.percentile_approx("_label", 0.5, 10000).alias("m")).first()["m"]
 
     totals = [0.0] * len(SHRINK_GRID)
+    models = []
     for k in range(folds):
-        model = _gbt(seed).fit(train.where(F.col("_fold") != k))
+        model = _gbt(seed + k).fit(train.where(F.col("_fold") != k))
+        models.append(model)
         errors = model.transform(train.where(F.col("_fold") == k)).agg(*[
             F.sum(F.abs(F.col("_label") - _shrunk(median, a))).alias(f"e{i}")
             for i, a in enumerate(SHRINK_GRID)]).first()
         totals = [t + (errors[f"e{i}"] or 0.0) for i, t in enumerate(totals)]
+    train.unpersist()
     best = min(range(len(SHRINK_GRID)), key=lambda i: totals[i])
     alpha = SHRINK_GRID[best] if totals[best] < totals[0] * (1 - margin) else 0.0
 
-    model = _gbt(seed).fit(train)
-    train.unpersist()
-    scored = model.transform(assembler.transform(filled))
+    scored = assembler.transform(filled)
+    for k, model in enumerate(models):
+        scored = model.transform(scored).withColumnRenamed("_raw", f"_raw{k}")
+    scored = scored.withColumn("_raw", sum(F.col(f"_raw{k}") for k in range(folds)) / folds)
     clipped = F.least(F.greatest(_shrunk(median, alpha), F.lit(low)), F.lit(high))
     return scored.withColumn("prediction", clipped).drop(
-        "_features", "_raw", "_label", *[f"_f_{c}" for c in features])
+        "_features", "_raw", "_label", *[f"_raw{k}" for k in range(folds)], *[f"_f_{c}" for c in features])

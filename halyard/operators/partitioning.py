@@ -1,0 +1,25 @@
+"""Parallelism guards for CPU-heavy stages.
+
+A scan yields one partition per file split, so a few large, unsplittable
+files (one Parquet row group, a landed document) give fewer tasks than
+cores. Stages whose cost is per row rather than per byte -- parsing JSON or
+CSV text, or a join whose output is many times its input -- then run on a
+handful of threads. :func:`spread` redistributes such an input round-robin
+when it has fewer partitions than the cluster has cores; on large inputs it
+is a no-op, so it never adds a shuffle where the scan is already parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: the cluster's
+    default parallelism) partitions; streaming inputs are left as they are."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halyard.operators.filters import keep_rows
+from halyard.operators.partitioning import spread
 from halyard.operators.models import fit_and_score
 from halyard.functions.temporal import (
     LOGIN_DATE_FORMAT,
@@ -79,7 +81,7 @@ def login_bad_rows(raw: DataFrame, date_format: str = LOGIN_DATE_FORMAT) -> Data
         .when(clock_seconds(F.col("logout_time")).isNull(), F.lit("bad_logout_time"))
         .when(duration_seconds(F.col("duration")).isNull(), F.lit("bad_duration"))
     )
-    return raw.select("slno", "agent", "date", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return keep_rows(raw.select("slno", "agent", "date", reason.alias("reason")), F.col("reason").isNotNull())
 
 
 def session_spans(login: DataFrame) -> DataFrame:
@@ -254,9 +256,12 @@ JOINED_DDL = ("l_slno bigint, l_agent string, l_date date, l_login_time timestam
 def joined_rows(login: DataFrame, perf: DataFrame, how: str) -> DataFrame:
     """Whole typed rows of both sheets paired on equal agent, columns prefixed
     ``l_`` and ``p_``. Pairs multiply per agent by design; adaptive execution
-    splits a hot agent's partition across tasks (skew join)."""
-    left = login.select(*[F.col(c).alias(f"l_{c}") for c in JOINED_LOGIN])
-    right = perf.select(*[F.col(c).alias(f"p_{c}") for c in JOINED_PERFORMANCE])
+    splits a hot agent's partition across tasks (skew join). Both sides are
+    spread over the cluster's cores first: the output is far larger than the
+    input, so whichever side streams through the join must not sit in one
+    task."""
+    left = spread(login).select(*[F.col(c).alias(f"l_{c}") for c in JOINED_LOGIN])
+    right = spread(perf).select(*[F.col(c).alias(f"p_{c}") for c in JOINED_PERFORMANCE])
     return left.join(right, F.col("l_agent") == F.col("p_agent"), how)
 
 

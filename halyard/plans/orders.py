@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from halyard.functions.json_checks import is_json_type, is_single_json_object, member_path, member_type
 from halyard.operators.dedup import first_by_key
+from halyard.operators.filters import keep_rows
+from halyard.operators.partitioning import spread
 from halyard.operators.prefix import max_of_earlier
 
 VALUE_SUBJECT = "takeaway-orders-value"
@@ -79,29 +81,42 @@ def _payload(value: Column, header_bytes: int) -> Column:
 def check_messages(messages: DataFrame, schema: ValueSchema, header_bytes: int = FRAME_BYTES) -> DataFrame:
     """Add ``status`` ('valid' / 'rejected'), ``reason`` (first failing check:
     bad_frame, not_json_object, extra_field, wrong_type) and ``_parsed``
-    (the value as a variant) to messages with a non-NULL value."""
+    (the value as a variant) to messages with a non-NULL value.
+
+    The text, its parse and its member names are computed once as columns;
+    the checks then only read those columns."""
     payload = _payload(F.col("value"), header_bytes)
-    text = payload.cast("string")
+    staged = (spread(messages).where(F.col("value").isNotNull())
+              .withColumn("_text", payload.cast("string"))
+              .withColumn("_keys", F.json_object_keys("_text"))
+              .withColumn("_parsed", F.try_parse_json("_text")))
     if header_bytes:
         bad_frame = (F.octet_length("value") < header_bytes) | (F.substring("value", 1, 1) != F.unhex(F.lit("00")))
     else:
         bad_frame = F.lit(False)
-    not_object = ~(F.is_valid_utf8(text) & is_single_json_object(text))
+    text = F.col("_text")
+    not_object = ~(F.is_valid_utf8(text) & F.col("_keys").isNotNull() & is_single_json_object(text))
     names = F.array(*[F.lit(n) for n in schema.properties])
-    extra = F.exists(F.json_object_keys(text), lambda k: ~F.array_contains(names, k)) if schema.closed else F.lit(False)
-    parsed = F.try_parse_json(text)
+    extra = F.exists("_keys", lambda k: ~F.array_contains(names, k)) if schema.closed else F.lit(False)
     wrong = F.lit(False)
     for name, json_type in schema.properties.items():
-        t = member_type(parsed, name)
+        t = member_type(F.col("_parsed"), name)
         wrong = wrong | (t.isNotNull() & ~is_json_type(t, json_type))
     reason = (F.when(bad_frame, F.lit("bad_frame"))
               .when(not_object, F.lit("not_json_object"))
               .when(extra, F.lit("extra_field"))
               .when(wrong, F.lit("wrong_type")))
-    return (messages.where(F.col("value").isNotNull())
-            .withColumn("reason", reason)
-            .withColumn("status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
-            .withColumn("_parsed", F.when(F.col("reason").isNull(), parsed)))
+    checked = staged.withColumn("reason", reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
+    return checked.drop("_text", "_keys")
+
+
+def valid_messages(checked: DataFrame) -> DataFrame:
+    return keep_rows(checked, F.col("status") == "valid")
+
+
+def rejected_messages(checked: DataFrame) -> DataFrame:
+    return keep_rows(checked, F.col("status") == "rejected")
 
 
 def validation_report(checked: DataFrame) -> DataFrame:
@@ -112,7 +127,7 @@ def decode_valid(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The six typed order fields of every valid message."""
     fields = [F.variant_get("_parsed", member_path(member), sql_type).alias(col)
               for member, col, sql_type in ORDER_FIELDS]
-    return (checked.where(F.col("status") == "valid")
+    return (valid_messages(checked)
             .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"), *fields, *keep))
 
 

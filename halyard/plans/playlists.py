@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.operators.dedup import first_by_key
+from halyard.operators.filters import keep_rows
 from halyard.operators.graph import bfs_hops, connected_components
 from halyard.operators.models import fit_and_score
 from halyard.operators.ranking import top_k
@@ -126,8 +127,8 @@ def landing_file_ids(files: DataFrame) -> DataFrame:
 
 
 def bad_files(files: DataFrame) -> DataFrame:
-    return (files.select("path", "landed_at", bad_file_reason(F.col("path"), F.col("body")).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    checked = files.select("path", "landed_at", bad_file_reason(F.col("path"), F.col("body")).alias("reason"))
+    return keep_rows(checked, F.col("reason").isNotNull())
 
 
 def songs_missing_artist(song_rows: DataFrame, artist_rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from halyard.functions.numbers import is_bad_integer, is_bad_money, parse_integer, parse_money
 from halyard.operators.dedup import count_copies
+from halyard.operators.filters import keep_rows
+from halyard.operators.partitioning import spread
 from halyard.operators.ranking import dense_rank_desc, keep_group_max, top_k
 from halyard.sources.csv_lines import data_lines, field_count, split_fields
 
@@ -60,14 +62,14 @@ def _typed_field(name: str, sql_type: str):
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """Typed sales rows, one per data line of the landed files, identified by
     ``source_file`` and ``line_no``."""
-    body = data_lines(lines).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
+    body = data_lines(spread(lines)).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
     return body.select("source_file", "line_no", *[_typed_field(n, t) for n, t in SALES_COLUMNS])
 
 
 def reject_sales_lines(lines: DataFrame) -> DataFrame:
     """Data lines that are malformed, with the first reason that applies:
     ``field_count`` (not exactly 21 fields) or ``bad_number``."""
-    body = data_lines(lines).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
+    body = data_lines(spread(lines)).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
     types = dict(SALES_COLUMNS)
     bad_number = F.lit(False)
     for name in CHECKED_NUMBERS:
@@ -76,8 +78,8 @@ def reject_sales_lines(lines: DataFrame) -> DataFrame:
         bad_number = bad_number | check
     reason = (F.when(field_count(F.col("text")) != len(SALES_NAMES), F.lit("field_count"))
               .when(bad_number, F.lit("bad_number")))
-    return (body.select("source_file", "line_no", "line", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    checked = body.select("source_file", "line_no", "line", reason.alias("reason"))
+    return keep_rows(checked, F.col("reason").isNotNull())
 
 
 def sales_by_year(sales: DataFrame) -> DataFrame:

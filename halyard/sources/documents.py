@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halyard.functions.json_checks import is_single_json_object
+from halyard.operators.partitioning import spread
 
 # Only the fields the playlist jobs read; anything else in a document is skipped.
 PLAYLIST_DDL = """
@@ -42,7 +43,7 @@ def bad_file_reason(path: Column, body: Column) -> Column:
 def documents(files: DataFrame) -> DataFrame:
     """Landed files that are documents (``.json`` path, one JSON object),
     with the parsed document in ``doc`` and its id in ``playlist_id``."""
-    docs = files.where(bad_file_reason(F.col("path"), F.col("body")).isNull())
+    docs = spread(files).where(bad_file_reason(F.col("path"), F.col("body")).isNull())
     parsed = docs.select("path", "landed_at", F.from_json("body", PLAYLIST_DDL).alias("doc"))
     return parsed.withColumn("playlist_id", F.col("doc.id"))
 

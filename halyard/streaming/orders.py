@@ -17,7 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.plans.orders import FRAME_BYTES, ValueSchema, check_messages, decode_valid
+from halyard.operators.filters import keep_rows
+from halyard.plans.orders import FRAME_BYTES, ValueSchema, check_messages, decode_valid, rejected_messages
 
 
 def _run_available(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None],
@@ -41,7 +42,7 @@ def consume_and_count(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = check_messages(batch, schema, header_bytes).persist()
-        (checked.where(F.col("status") == "rejected")
+        (rejected_messages(checked)
          .select("topic", "partition", "offset", "key", "value", "reason")
          .write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}"))
         (decode_valid(checked).agg(F.count(F.lit(1)).alias("records"))
@@ -111,13 +112,16 @@ def daily_distinct_items(
     schema: ValueSchema,
     checkpoint: str,
     log: str,
-    rsd: float = 0.01,
+    rsd: float = 0.015,
 ) -> DataFrame:
     """Approximate distinct dishes per UTC day (a HyperLogLog++ sketch per
-    day held in the state store), late messages counted on their own day."""
-    agg = (decoded_stream(stream, schema)
-           .where(F.col("item_name").isNotNull())
-           .groupBy(F.to_date("timestamp").alias("day"))
+    day held in the state store), late messages counted on their own day.
+
+    ``rsd=0.015`` gives 8192 registers: about 1.2% standard error, so a 5%
+    bound sits beyond four standard errors, at half the sketch size (state
+    and shuffle per task and day) of ``rsd=0.01``."""
+    named = keep_rows(decoded_stream(stream, schema), F.col("item_name").isNotNull())
+    agg = (named.groupBy(F.to_date("timestamp").alias("day"))
            .agg(F.approx_count_distinct("item_name", rsd).alias("items")))
     _log_updates(agg, checkpoint, log)
     return latest_per_key(spark, log, ["day"], ["items"])
