@@ -74,9 +74,9 @@ def bfs_hops(source: DataFrame, membership: DataFrame, max_hops: int = 1_000) ->
     for hop in range(1, max_hops + 1):
         groups = frontier.join(members, "id").select("group").distinct()
         reached = groups.join(members, "group").select("id").distinct()
-        new = reached.join(visited, "id", "left_anti").select("id", F.lit(hop).alias("hops")).checkpoint()
-        if new.isEmpty():
-            return visited
+        new = reached.join(visited, "id", "left_anti").select("id", F.lit(hop).alias("hops"))
         visited = visited.unionByName(new).checkpoint()
-        frontier = new
+        frontier = visited.where(F.col("hops") == hop)
+        if frontier.isEmpty():
+            return visited
     raise RuntimeError("search did not finish within max_hops")

@@ -1,11 +1,12 @@
 """Supervised regression with Spark ML, trained and scored on the cluster.
 
-Gradient-boosted trees with absolute loss (the target metric is mean
-absolute error; trees need no feature scaling, and missing values become a
-sentinel they can split on). Weak features make boosted trees overfit, so
-the prediction is shrunk towards the training median:
+Random forests (trees need no feature scaling, missing values become a
+sentinel they can split on, and all trees of a forest grow level by level
+in the same passes over the data). Weak features still make trees overfit,
+so the prediction is shrunk towards the training median, the best constant
+under the absolute error the models are judged by:
 
-    prediction = median + alpha * (trees - median)
+    prediction = median + alpha * (forest - median)
 
 with ``alpha`` picked by k-fold cross-validation over the training rows
 (never the held-out rows). ``alpha = 0`` is the constant median, the best
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +28,10 @@ MISSING = -1.0
 SHRINK_GRID = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 
 
-def _gbt(seed: int) -> GBTRegressor:
-    return GBTRegressor(featuresCol="_features", labelCol="_label", predictionCol="_raw", lossType="absolute",
-                        maxIter=20, maxDepth=3, stepSize=0.1, minInstancesPerNode=20, subsamplingRate=0.8,
-                        seed=seed)
+def _forest(seed: int) -> RandomForestRegressor:
+    return RandomForestRegressor(featuresCol="_features", labelCol="_label", predictionCol="_raw",
+                                 numTrees=40, maxDepth=5, minInstancesPerNode=20, subsamplingRate=0.8,
+                                 seed=seed)
 
 
 def _shrunk(median: float, alpha: float):
@@ -63,7 +64,7 @@ def fit_and_score(
     totals = [0.0] * len(SHRINK_GRID)
     models = []
     for k in range(folds):
-        model = _gbt(seed + k).fit(train.where(F.col("_fold") != k))
+        model = _forest(seed + k).fit(train.where(F.col("_fold") != k))
         models.append(model)
         errors = model.transform(train.where(F.col("_fold") == k)).agg(*[
             F.sum(F.abs(F.col("_label") - _shrunk(median, a))).alias(f"e{i}")

@@ -37,9 +37,13 @@ def copy_table(spark: SparkSession, source: str, name: str, path: str, fmt: str
     return spark.table(name)
 
 
-def export_delimited(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as headerless comma text, NULL as \\N."""
-    df.write.mode("overwrite").options(**TEXT_EXPORT_OPTIONS).csv(path)
+def export_delimited(df: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Replace ``path`` with ``df`` as headerless comma text, NULL as \\N.
+
+    Files are gzip-compressed by default: row exports of many-to-many joins
+    are far larger than their inputs, and text compresses about tenfold;
+    every CSV reader (Spark's included) decompresses ``.csv.gz`` itself."""
+    df.write.mode("overwrite").options(**TEXT_EXPORT_OPTIONS).option("compression", compression).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, ddl: str) -> DataFrame:
