@@ -4,7 +4,7 @@ Random forests (trees need no feature scaling, missing values become a
 sentinel they can split on, and all trees of a forest grow level by level
 in the same passes over the data). Weak features still make trees overfit,
 so the prediction is shrunk towards the training median, the best constant
-under the absolute error the models are judged by:
+under absolute error, the measure both models are scored on:
 
     prediction = median + alpha * (forest - median)
 
