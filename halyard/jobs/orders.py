@@ -242,3 +242,25 @@ SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start,
        COUNT(*) AS messages, SUM(quantity) AS quantity
 FROM decoded GROUP BY 1, 2
 """
+
+
+def order_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.basket_sizes(plan.decode_valid(_checked(spark, data_dir)))
+
+
+ORDER_BASKET_SIZES_SQL = "WITH " + _CHECKED_CTE + """,
+decoded AS (
+  SELECT key, "partition", "offset",
+    CASE WHEN reason IS NULL THEN CAST(json_extract(txt, '$."Order Number"') AS DOUBLE) END AS order_number,
+    CASE WHEN reason IS NULL THEN json_extract_string(txt, '$."Item Name"') END AS item_name
+  FROM checked WHERE reason IS NULL
+),
+once AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY key ORDER BY "partition", "offset") AS rn FROM decoded)
+  WHERE rn = 1
+),
+per_order AS (
+  SELECT order_number, COUNT(DISTINCT item_name) AS dishes FROM once WHERE order_number IS NOT NULL GROUP BY 1
+)
+SELECT dishes, COUNT(*) AS orders FROM per_order GROUP BY dishes
+"""

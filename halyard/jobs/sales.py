@@ -184,3 +184,18 @@ SELECT * EXCLUDE (rn) FROM (
   WINDOW w AS (PARTITION BY ordernumber, orderlinenumber)
 ) WHERE rn = 1
 """
+
+
+def sales_yoy_growth_by_productline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan.sales_yoy_growth_by_productline(_sales(spark, data_dir))
+
+
+SALES_YOY_GROWTH_BY_PRODUCTLINE_SQL = """
+WITH y AS (
+  SELECT productline, year_id, CAST(SUM(sales) AS DECIMAL(22,2)) AS sales
+  FROM sales_order GROUP BY productline, year_id
+)
+SELECT y.productline, y.year_id, y.sales, p.sales AS prev_sales,
+       CASE WHEN p.sales <> 0 THEN CAST(y.sales AS DOUBLE) / CAST(p.sales AS DOUBLE) - 1 END AS growth
+FROM y LEFT JOIN y AS p ON p.productline IS NOT DISTINCT FROM y.productline AND p.year_id + 1 = y.year_id
+"""

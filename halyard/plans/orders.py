@@ -202,3 +202,12 @@ def revenue_by_item(decoded: DataFrame) -> DataFrame:
             .groupBy("item_name")
             .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
                  F.sum(F.col("quantity") * F.col("product_price")).alias("revenue")))
+
+
+def basket_sizes(decoded: DataFrame) -> DataFrame:
+    """How many orders hold 1, 2, 3, ... distinct dishes, each retried
+    message counted once; orders are grouped by their order number."""
+    once = first_by_key(decoded, "key", ["partition", "offset"], ["key", "order_number", "item_name"])
+    per_order = (once.where(F.col("order_number").isNotNull())
+                 .groupBy("order_number").agg(F.count_distinct("item_name").alias("dishes")))
+    return per_order.groupBy("dishes").agg(F.count(F.lit(1)).alias("orders"))

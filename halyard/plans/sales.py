@@ -164,3 +164,17 @@ def approx_top_products(sales: DataFrame, k: int = 10) -> DataFrame:
     counts = (sales.where(F.col("productcode").isNotNull())
               .groupBy("productcode").agg(F.count(F.lit(1)).alias("rows")))
     return top_k(counts, [F.col("rows").desc(), F.col("productcode").asc()], k)
+
+
+def sales_yoy_growth_by_productline(sales: DataFrame) -> DataFrame:
+    """Revenue per product line and year next to the previous calendar
+    year's revenue. The yearly totals are joined to themselves on
+    ``year_id + 1`` (after aggregation, so both sides are tiny); a missing
+    previous year gives NULL rather than the nearest earlier year."""
+    yearly = sales.groupBy("productline", "year_id").agg(F.sum("sales").alias("sales"))
+    prev = yearly.select(F.col("productline").alias("p_line"), (F.col("year_id") + 1).alias("p_year"),
+                         F.col("sales").alias("prev_sales"))
+    joined = yearly.join(prev, yearly["productline"].eqNullSafe(prev["p_line"])
+                         & (yearly["year_id"] == prev["p_year"]), "left")
+    growth = F.when(F.col("prev_sales") != 0, F.col("sales").cast("double") / F.col("prev_sales").cast("double") - 1)
+    return joined.select("productline", "year_id", "sales", "prev_sales", growth.alias("growth"))

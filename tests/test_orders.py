@@ -26,6 +26,7 @@ ORACLE_CASES = [
     ("order_fanout_counts", jobs.ORDER_FANOUT_COUNTS_SQL),
     ("order_revenue_by_item", jobs.ORDER_REVENUE_BY_ITEM_SQL),
     ("orders_per_hour_stream", jobs.ORDERS_PER_HOUR_STREAM_SQL),
+    ("order_basket_sizes", jobs.ORDER_BASKET_SIZES_SQL),
 ]
 
 

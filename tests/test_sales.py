@@ -27,6 +27,7 @@ ORACLE_CASES = [
     ("country_rank_per_year", jobs.COUNTRY_RANK_PER_YEAR_SQL),
     ("sales_running_total_by_month", jobs.SALES_RUNNING_TOTAL_BY_MONTH_SQL),
     ("sales_order_dedup", jobs.SALES_ORDER_DEDUP_SQL),
+    ("sales_yoy_growth_by_productline", jobs.SALES_YOY_GROWTH_BY_PRODUCTLINE_SQL),
 ]
 
 
