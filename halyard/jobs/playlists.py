@@ -127,18 +127,17 @@ def playlist_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_for_etl(spark: SparkSession, files: DataFrame, zone: str) -> DataFrame:
-    """Land every file of the table: documents into ``to_processed``, other
-    files into ``rejects``. Returns the manifest (file name, path, time)."""
-    named = files.select("path", "landed_at", "body",
-                         landing_name(F.col("path"), F.col("landed_at")).alias("file_name"),
-                         bad_file_reason(F.col("path"), F.col("body")).isNull().alias("is_doc"))
-    named.persist()
-    write_named_files(named.where("is_doc"), f"{zone}/to_processed").write.mode("overwrite").parquet(
-        f"{zone}/_written/docs")
-    write_named_files(named.where("not is_doc"), f"{zone}/rejects").write.mode("overwrite").parquet(
-        f"{zone}/_written/rejects")
-    named.select("file_name", "path", "landed_at", "is_doc").write.mode("overwrite").parquet(f"{zone}/_manifest")
-    named.unpersist()
+    """Land every file of the table in one pass: documents into
+    ``to_processed``, other files into ``rejects``. The writer's output is
+    saved as the manifest (file name, path, landing time, zone)."""
+    named = files.select(
+        "path", "landed_at", "body",
+        landing_name(F.col("path"), F.col("landed_at")).alias("file_name"),
+        F.when(bad_file_reason(F.col("path"), F.col("body")).isNull(), F.lit("to_processed"))
+        .otherwise(F.lit("rejects")).alias("zone"))
+    written = write_named_files(named, zone, zone="zone", carry=("path", "landed_at"))
+    written.withColumn("is_doc", F.col("zone") == "to_processed").write.mode("overwrite").parquet(
+        f"{zone}/_manifest")
     return spark.read.parquet(f"{zone}/_manifest")
 
 

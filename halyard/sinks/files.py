@@ -25,12 +25,22 @@ def landing_name(path: Column, landed_at: Column, prefix: str = "playlist_raw_")
     return F.concat(F.lit(prefix), stamp, F.lit("_"), F.substring(F.sha2(path, 256), 1, 16), suffix)
 
 
-def write_named_files(rows: DataFrame, folder: str, name: str = "file_name", body: str = "body") -> DataFrame:
-    """Lazily write each row's ``body`` (UTF-8) to ``<folder>/<name>``; the
-    result lists (file_name, bytes) and runs the writes when evaluated.
+def write_named_files(
+    rows: DataFrame,
+    folder: str,
+    name: str = "file_name",
+    body: str = "body",
+    zone: str | None = None,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """Lazily write each row's ``body`` (UTF-8) to ``<folder>/<name>``, or to
+    ``<folder>/<zone>/<name>`` when a ``zone`` column is given. The result
+    lists (file_name, [zone,] carried columns, bytes) and runs the writes
+    when evaluated, so it can be saved as the manifest of what was written.
 
     The task function is self-contained, so executors need only pandas and
     pyarrow, not this package."""
+    passed = [name] + ([zone] if zone else []) + list(carry)
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
@@ -43,14 +53,22 @@ def write_named_files(rows: DataFrame, folder: str, name: str = "file_name", bod
                 if base.startswith(scheme):
                     base = base[len(scheme):]
                     break
-        fs.create_dir(base, recursive=True)
+        made = set()
         for pdf in batches:
             sizes = []
-            for file_name, text in zip(pdf[name], pdf[body]):
+            zones = pdf[zone] if zone else [None] * len(pdf)
+            for file_name, text, where in zip(pdf[name], pdf[body], zones):
+                target = f"{base}/{where}" if where else base
+                if target not in made:
+                    fs.create_dir(target, recursive=True)
+                    made.add(target)
                 data = (text or "").encode("utf-8")
-                with fs.open_output_stream(f"{base}/{file_name}") as out:
+                with fs.open_output_stream(f"{target}/{file_name}") as out:
                     out.write(data)
                 sizes.append(len(data))
-            yield pd.DataFrame({"file_name": pdf[name], "bytes": pd.Series(sizes, dtype="int64")})
+            out_frame = pdf[passed].copy()
+            out_frame["bytes"] = pd.Series(sizes, dtype="int64", index=pdf.index)
+            yield out_frame
 
-    return rows.select(name, body).mapInPandas(write_batches, "file_name string, bytes bigint")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*passed).schema.fields)
+    return rows.select(*passed, body).mapInPandas(write_batches, f"{schema}, bytes bigint")
