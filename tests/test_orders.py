@@ -143,3 +143,38 @@ def test_late_messages_block_boundaries(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, v bigint")
     got = {r["offset"]: r["m"] for r in max_of_earlier(df, ["topic", "partition"], "offset", "v", "m", block=3).collect()}
     assert got == {0: None, 1: 5, 2: 5, 3: 9, 4: 9, 5: 9, 6: 9, 7: 10}
+
+
+def test_publish_routes_records_failing_an_older_schema(spark, sf01):
+    # version 1 of the subject lacks 'Total products', so records carrying it are rejected
+    versions = spark.read.parquet(f"{sf01}/schema_versions.parquet")
+    row = versions.where("subject = 'takeaway-orders-value' AND version = 1").first()
+    old = plan.parse_value_schema(row["schema_id"], row["schema_text"])
+    orders = spark.read.parquet(f"{sf01}/restaurant_orders.parquet").toDF(*plan.ORDER_FILE_COLUMNS)
+    checked = plan.publish_frame(orders.withColumn("_id", F.monotonically_increasing_id().cast("string")),
+                                 old, F.col("_id"))
+    counts = {r["reason"]: r["n"] for r in checked.groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()}
+    with_total = orders.where(F.col("total_products").isNotNull()).count()
+    assert counts.get("extra_field") == with_total
+    assert counts.get(None, 0) == orders.count() - with_total
+
+
+def test_hourly_stream_is_the_same_over_batches_and_restarts(spark, sf01):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    msgs = spark.read.parquet(f"{sf01}/order_messages.parquet")
+    # all partitions advance together, as when a consumer reads them in parallel in offset order
+    half = msgs.groupBy("partition").agg((F.max("offset") / 2).alias("half"))
+    split = msgs.join(half, "partition")
+    split.where(F.col("offset") <= F.col("half")).drop("half").coalesce(1).write.parquet(f"{folder}/a")
+    split.where(F.col("offset") > F.col("half")).drop("half").coalesce(1).write.parquet(f"{folder}/b")
+    schema = plan.latest_value_schema(spark.read.parquet(f"{sf01}/schema_versions.parquet"))
+    work = tempfile.mkdtemp(prefix="hourly-")
+
+    def run():
+        stream = message_stream(spark, fmt="parquet", folder=f"{folder}/*", options={"maxFilesPerTrigger": "1"})
+        return streams.hourly_order_counts(spark, stream, schema, f"{work}/ck", f"{work}/log")
+
+    first = sorted(tuple(r) for r in run().collect())
+    again = sorted(tuple(r) for r in run().collect())
+    assert first == again
+    assert_same_rows(run(), duck(sf01), jobs.ORDERS_PER_HOUR_STREAM_SQL)
