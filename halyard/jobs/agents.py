@@ -69,94 +69,117 @@ def agent_login_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_session_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's start, end (overnight logouts moved to the next day) and length."""
     return plan.session_spans(_login(spark, data_dir))
 
 
 def agent_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agent of every login row, as stored."""
     return plan.agent_names(_login_raw(spark, data_dir))
 
 
 def agent_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct non-NULL agent of the login sheet."""
     return plan.agent_roster(_login_raw(spark, data_dir))
 
 
 def ratings_below(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performance rows rated strictly below 3.5."""
     return plan.ratings_below(_perf_raw(spark, data_dir))
 
 
 def ratings_above(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Performance rows rated strictly above 4.5."""
     return plan.ratings_above(_perf_raw(spark, data_dir))
 
 
 def session_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour field of each session's duration timestamp (26:03:04 gives 2)."""
     return plan.session_hour(_login(spark, data_dir))
 
 
 def overall_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One mean of all non-NULL ratings."""
     return plan.overall_avg_rating(_perf_raw(spark, data_dir))
 
 
 def avg_rating_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean non-NULL rating per agent."""
     return plan.avg_rating_per_agent(_perf_raw(spark, data_dir))
 
 
 def sessions_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login rows per agent, unparseable rows included."""
     return plan.sessions_per_agent(_login_raw(spark, data_dir))
 
 
 def working_days_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct parsed login days per agent."""
     return plan.working_days_per_agent(_login(spark, data_dir))
 
 
 def chats_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats handled per agent."""
     return plan.chats_per_agent(_perf_raw(spark, data_dir))
 
 
 def feedback_per_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback received per agent."""
     return plan.feedback_per_agent(_perf_raw(spark, data_dir))
 
 
 def total_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback over all performance rows."""
     return plan.total_feedback(_perf_raw(spark, data_dir))
 
 
 def agents_in_rating_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents whose exact mean rating lies in [3.5, 4]."""
     return plan.agents_in_rating_band(_perf_raw(spark, data_dir))
 
 
 def high_rated_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of agents whose exact mean rating exceeds 4.5 (agent not shown)."""
     return plan.high_rated_row_counts(_perf_raw(spark, data_dir))
 
 
 def high_rated_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback of agents whose exact mean rating exceeds 4.5."""
     return plan.high_rated_feedback(_perf_raw(spark, data_dir))
 
 
 def response_epoch_over_7(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean response timestamp in epoch seconds per agent, divided by 7."""
     return plan.epoch_over_7(_perf(spark, data_dir), "response_time", "weekly_response_time")
 
 
 def resolution_epoch_over_7(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean resolution timestamp in epoch seconds per agent, divided by 7."""
     return plan.epoch_over_7(_perf(spark, data_dir), "resolution_time", "weekly_resolution_time")
 
 
 def weekly_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean response seconds per agent and Monday-started week."""
     return plan.weekly_mean_seconds(_perf(spark, data_dir), "response_time_s")
 
 
 def weekly_resolution_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean resolution seconds per agent and Monday-started week."""
     return plan.weekly_mean_seconds(_perf(spark, data_dir), "resolution_time_s")
 
 
 def weekly_contribution_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours logged per agent and Monday-started week."""
     return plan.weekly_contribution_hours(_login(spark, data_dir))
 
 
 def agent_weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, hours, chats, mean rating and feedback per agent and week."""
     return plan.agent_weekly_scorecard(_login(spark, data_dir), _perf(spark, data_dir))
 
 
 def approx_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily response seconds per agent."""
     return plan.response_time_quantiles(_perf(spark, data_dir))
 
 
@@ -173,14 +196,17 @@ def _export_agents(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
 
 
 def agents_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agents present in both sheets, exported as text."""
     return _export_agents(spark, data_dir, "inner")
 
 
 def agents_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login-sheet agent (NULL included), exported as text."""
     return _export_agents(spark, data_dir, "left")
 
 
 def agents_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Login-side agents of a right join: matches plus one NULL for unmatched rows."""
     return _export_agents(spark, data_dir, "right")
 
 
@@ -191,14 +217,17 @@ def _export_joined_rows(spark: SparkSession, data_dir: str, how: str) -> DataFra
 
 
 def joined_rows_inner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every matching (login, performance) row pair, exported as text."""
     return _export_joined_rows(spark, data_dir, "inner")
 
 
 def joined_rows_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login row with its matching performance rows, or NULLs, exported as text."""
     return _export_joined_rows(spark, data_dir, "left")
 
 
 def joined_rows_right(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every performance row with its matching login rows, or NULLs, exported as text."""
     return _export_joined_rows(spark, data_dir, "right")
 
 

@@ -72,10 +72,12 @@ def validate_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six typed order fields of every valid message."""
     return plan.decode_valid(_checked(spark, data_dir))
 
 
 def order_consume_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of decoded records, consumed as a stream from the earliest offset."""
     folder = run_folder(spark, "order_consume_count")
     return streams.consume_and_count(spark, _stream(spark, data_dir), _schema(spark, data_dir),
                                      f"{folder}/checkpoint", f"{folder}/out")
@@ -94,28 +96,34 @@ def order_fanout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and offset range of non-NULL messages per topic partition."""
     return plan.partition_counts(_messages(spark, data_dir))
 
 
 def order_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message key: first copy's position and the copy count."""
     return plan.message_dedup(_messages(spark, data_dir))
 
 
 def late_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages more than an hour behind the latest earlier timestamp of their partition."""
     return plan.late_messages(_messages(spark, data_dir))
 
 
 def order_revenue_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue per dish, each retried message once."""
     return plan.revenue_by_item(plan.decode_valid(_checked(spark, data_dir)))
 
 
 def orders_per_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid messages and units per one-hour event-time window, from the stream."""
     folder = run_folder(spark, "orders_per_hour_stream")
     return streams.hourly_order_counts(spark, _stream(spark, data_dir), _schema(spark, data_dir),
                                        f"{folder}/checkpoint", f"{folder}/updates")
 
 
 def approx_distinct_items_per_day_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct dishes per UTC day, from the stream."""
     folder = run_folder(spark, "approx_distinct_items_per_day_stream")
     return streams.daily_distinct_items(spark, _stream(spark, data_dir), _schema(spark, data_dir),
                                         f"{folder}/checkpoint", f"{folder}/updates")
@@ -245,6 +253,7 @@ FROM decoded GROUP BY 1, 2
 
 
 def order_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of orders by count of distinct dishes, each retried message once."""
     return plan.basket_sizes(plan.decode_valid(_checked(spark, data_dir)))
 
 

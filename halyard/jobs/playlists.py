@@ -36,73 +36,90 @@ def _items(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> Data
 
 
 def playlist_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per element of each document's track list, with its position."""
     return plan.playlist_items(_items(spark, data_dir))
 
 
 def playlist_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per album id, taken from its first item."""
     return plan.albums(_items(spark, data_dir))
 
 
 def playlist_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per song id, taken from its first item; artist_id is the album's first artist."""
     return plan.songs(_items(spark, data_dir))
 
 
 def playlist_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per track artist id, taken from its first credit."""
     return plan.artists(_items(spark, data_dir))
 
 
 def song_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song columns for every item, repeats across fetches kept."""
     return plan.song_occurrences(_items(spark, data_dir))
 
 
 def album_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Album release dates of year, month or day precision as dates."""
     return plan.album_release_dates(plan.albums(_items(spark, data_dir)))
 
 
 def song_added_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's first-added text as a UTC instant."""
     return plan.song_added_times(plan.songs(_items(spark, data_dir)))
 
 
 def landing_file_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File name of every landed path and playlist id from each document's URL."""
     return plan.landing_file_ids(_files(spark, data_dir))
 
 
 def songs_missing_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs whose album-artist id has no row among the track artists."""
     its = _items(spark, data_dir)
     return plan.songs_missing_artist(plan.songs(its), plan.artists(its))
 
 
 def playlist_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks added and removed between consecutive fetches of each playlist."""
     docs = _docs(spark, data_dir)
     return plan.daily_changes(docs, items(docs))
 
 
 def song_first_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest added time and number of playlists per song."""
     return plan.song_first_added(_items(spark, data_dir))
 
 
 def artist_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct songs crediting each artist."""
     return plan.artist_track_counts(_items(spark, data_dir))
 
 
 def album_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct tracks seen per album against its stated track count."""
     its = _items(spark, data_dir)
     return plan.album_coverage(plan.albums(its), its)
 
 
 def approx_distinct_songs_per_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct songs each playlist has held over its fetches."""
     return plan.approx_distinct_songs(_items(spark, data_dir, keep_empty=True))
 
 
 def artist_collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of artists credited together on a track."""
     return plan.collaboration_components(_items(spark, data_dir))
 
 
 def artist_degrees_of_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collaboration hops of every reachable artist from the most credited one."""
     return plan.degrees_of_separation(_items(spark, data_dir))
 
 
 def song_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted popularity for every song from its attributes."""
     return plan.popularity_model(_items(spark, data_dir))
 
 

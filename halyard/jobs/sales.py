@@ -29,6 +29,7 @@ def load_landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sales lines loaded into the managed table; returns the ORC copy."""
     return load_landed_sales(spark, data_dir)
 
 
@@ -46,58 +47,72 @@ def landed_sales_peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue per year; NULL years form one group."""
     return plan.sales_by_year(_sales(spark, data_dir))
 
 
 def sales_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue per (quarter, year)."""
     return plan.sales_by_quarter(_sales(spark, data_dir))
 
 
 def sales_by_city_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact revenue per (city, quarter) with the years pooled."""
     return plan.sales_by_city_quarter(_sales(spark, data_dir))
 
 
 def peak_month_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's month(s) with the most units sold, ties kept."""
     return plan.peak_month_per_year(_sales(spark, data_dir))
 
 
 def top_product_by_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product code with the most units; ties to the smallest code."""
     return plan.top_product_by_quantity(_sales(spark, data_dir))
 
 
 def top_product_by_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product code on the most distinct orders; ties to the smallest code."""
     return plan.top_product_by_orders(_sales(spark, data_dir))
 
 
 def lowest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter with the least revenue over all years; a NULL total counts as least."""
     return plan.lowest_quarter(_sales(spark, data_dir))
 
 
 def top_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country with the most revenue; ties to the smallest name."""
     return plan.top_country(_sales(spark, data_dir))
 
 
 def bottom_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country with the least revenue; a NULL total counts as least."""
     return plan.bottom_country(_sales(spark, data_dir))
 
 
 def country_rank_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense rank of countries by revenue within each year, NULL totals last."""
     return plan.country_rank_per_year(_sales(spark, data_dir))
 
 
 def sales_running_total_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month and its running total within the year."""
     return plan.sales_running_total_by_month(_sales(spark, data_dir))
 
 
 def sales_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per order line with the number of copies loaded."""
     return plan.sales_order_dedup(_sales(spark, data_dir))
 
 
 def approx_distinct_customers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct phone numbers per country."""
     return plan.approx_distinct_customers_per_country(_sales(spark, data_dir))
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent product codes with their row counts."""
     return plan.approx_top_products(_sales(spark, data_dir))
 
 
@@ -187,6 +202,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def sales_yoy_growth_by_productline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per product line and year against the previous calendar year."""
     return plan.sales_yoy_growth_by_productline(_sales(spark, data_dir))
 
 
