@@ -99,13 +99,13 @@ def _brute_components(pairs_by_track):
     for start in sorted(adj):
         if start in comp:
             continue
-        seen, todo = {start}, [start]
-        while todo:
-            n = todo.pop()
+        seen, pending = {start}, [start]
+        while pending:
+            n = pending.pop()
             for m in adj[n]:
                 if m not in seen:
                     seen.add(m)
-                    todo.append(m)
+                    pending.append(m)
         for n in seen:
             comp[n] = min(seen)
     return comp, adj
