@@ -273,3 +273,13 @@ per_order AS (
 )
 SELECT dishes, COUNT(*) AS orders FROM per_order GROUP BY dishes
 """
+
+
+def order_stream_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded records of the topic appended to headed CSV files as a stream."""
+    folder = run_folder(spark, "order_stream_to_csv")
+    return streams.decoded_to_csv(spark, _stream(spark, data_dir), _schema(spark, data_dir),
+                                  f"{folder}/csv", f"{folder}/checkpoint")
+
+
+ORDER_STREAM_TO_CSV_SQL = DECODE_ORDER_MESSAGES_SQL

@@ -125,3 +125,25 @@ def daily_distinct_items(
            .agg(F.approx_count_distinct("item_name", rsd).alias("items")))
     _log_updates(agg, checkpoint, log)
     return latest_per_key(spark, log, ["day"], ["items"])
+
+
+def decoded_to_csv(
+    spark: SparkSession,
+    stream: DataFrame,
+    schema: ValueSchema,
+    folder: str,
+    checkpoint: str,
+    header_bytes: int = FRAME_BYTES,
+) -> DataFrame:
+    """Append decoded records to headed CSV files under ``folder``, columns
+    in schema order. The file sink commits each micro-batch once (its log
+    and the checkpoint agree), so a restart adds no rows. Returns the files
+    read back with the decoded schema."""
+    decoded = decode_valid(check_messages(stream, schema, header_bytes))
+    query = (decoded.writeStream.format("csv").option("header", "true")
+             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+             .option("path", folder).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in decoded.schema.fields)
+    return spark.read.schema(ddl).option("header", "true").csv(folder)

@@ -27,6 +27,7 @@ ORACLE_CASES = [
     ("order_revenue_by_item", jobs.ORDER_REVENUE_BY_ITEM_SQL),
     ("orders_per_hour_stream", jobs.ORDERS_PER_HOUR_STREAM_SQL),
     ("order_basket_sizes", jobs.ORDER_BASKET_SIZES_SQL),
+    ("order_stream_to_csv", jobs.ORDER_STREAM_TO_CSV_SQL),
 ]
 
 
@@ -178,3 +179,14 @@ def test_hourly_stream_is_the_same_over_batches_and_restarts(spark, sf01):
     again = sorted(tuple(r) for r in run().collect())
     assert first == again
     assert_same_rows(run(), duck(sf01), jobs.ORDERS_PER_HOUR_STREAM_SQL)
+
+
+def test_stream_to_csv_restart_adds_no_rows(spark, sf01):
+    schema = plan.latest_value_schema(spark.read.parquet(f"{sf01}/schema_versions.parquet"))
+    work = tempfile.mkdtemp(prefix="csv-")
+
+    def run():
+        stream = message_stream(spark, fmt="parquet", folder=sf01, glob="order_messages.parquet")
+        return streams.decoded_to_csv(spark, stream, schema, f"{work}/csv", f"{work}/ck").count()
+
+    assert run() == run() == duck(sf01).execute(jobs.ORDER_CONSUME_COUNT_SQL).fetchall()[0][0]

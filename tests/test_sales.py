@@ -144,3 +144,29 @@ def test_scan_prunes_columns(spark, sf01):
     plan_text = jobs.sales_by_year(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<sales:decimal(12,2),year_id:int>" in plan_text
     assert "PythonUDF" not in plan_text and F is not None
+
+
+def test_delimited_files_read_like_the_landed_lines(spark, sf01):
+    import os
+    import tempfile
+
+    from halyard.sources.delimited import read_by_position, read_delimited
+
+    # rebuild the landed files from their lines, then read them as a directory
+    folder = tempfile.mkdtemp(prefix="landed-")
+    con = duck(sf01)
+    files = {}
+    for source, _no, line in con.execute(
+            "SELECT source_file, line_no, line FROM sales_order_text ORDER BY source_file, line_no").fetchall():
+        files.setdefault(source, []).append(line)
+    for i, (source, lines) in enumerate(sorted(files.items())):
+        with open(os.path.join(folder, f"part{i}.csv"), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    ddl = ", ".join(f"{n} {t}" for n, t in plan.SALES_COLUMNS)
+    rows = read_delimited(spark, folder, ddl)
+    typed = plan.parse_sales_lines(spark.read.parquet(f"{sf01}/sales_order_text.parquet"))
+    assert rows.count() == typed.count()
+    key = ["ordernumber", "orderlinenumber", "status", "city"]
+    assert rows.groupBy(*key).count().exceptAll(typed.groupBy(*key).count()).count() <= rows.count() * 0.01
+    renamed = read_by_position(spark, folder, plan.SALES_NAMES, ddl)
+    assert renamed.columns == plan.SALES_NAMES
