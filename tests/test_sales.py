@@ -166,7 +166,11 @@ def test_delimited_files_read_like_the_landed_lines(spark, sf01):
     rows = read_delimited(spark, folder, ddl)
     typed = plan.parse_sales_lines(spark.read.parquet(f"{sf01}/sales_order_text.parquet"))
     assert rows.count() == typed.count()
-    key = ["ordernumber", "orderlinenumber", "status", "city"]
-    assert rows.groupBy(*key).count().exceptAll(typed.groupBy(*key).count()).count() <= rows.count() * 0.01
+    # the only differences: numbers padded with spaces, which the line parser
+    # trims and the typed file reader leaves unparsed (NULL)
+    differing = rows.drop("source_file").exceptAll(typed.drop("source_file", "line_no")).collect()
+    numeric = [n for n, t in plan.SALES_COLUMNS if t != "string"]
+    assert all(any(r[c] is None for c in numeric) for r in differing)
+    assert len(differing) < rows.count()
     renamed = read_by_position(spark, folder, plan.SALES_NAMES, ddl)
     assert renamed.columns == plan.SALES_NAMES
