@@ -58,7 +58,7 @@ def test_expensive_parse_is_evaluated_once(spark, sf01):
     text = _plan(plan.reject_sales_lines(lines))
     assert text.count("from_csv") <= 2
     checked = _plan(orders.decode_order_messages(spark, sf01))
-    assert checked.count("try_parse_json") <= 1
+    assert checked.count("parseJson") == 1
 
 
 def test_dedup_aggregates_partially(spark, sf01):
