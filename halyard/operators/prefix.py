@@ -32,7 +32,8 @@ def max_of_earlier(
 ) -> DataFrame:
     """Add ``name``: the largest ``value`` among rows of the same ``group``
     with a smaller ``seq`` (NULL for the first row of a group)."""
-    keyed = df.withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
+    # integral division: exact for any bigint sequence number (offsets are >= 0)
+    keyed = df.withColumn("_block", F.expr(f"`{seq}` div {int(block)}"))
     blocks = keyed.groupBy(*group, "_block").agg(F.max(value).alias("_block_max"))
     earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = blocks.select(*group, "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block"))
