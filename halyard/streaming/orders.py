@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,9 +57,9 @@ def consume_and_count(
 def total_count(spark: SparkSession, counts: str) -> DataFrame:
     """Sum of the per-batch counts written so far (0 before any batch)."""
     try:
-        logged = spark.read.parquet(counts)
-    except Exception as exc:  # no batch has committed output yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        logged = spark.read.schema("records bigint").parquet(counts)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.range(1).select(F.lit(0).cast("bigint").alias("records"))
     return logged.agg(F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"))
