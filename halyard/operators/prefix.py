@@ -42,3 +42,29 @@ def max_of_earlier(
     joined = within.join(prefix, [*group, "_block"], "left")
     return joined.withColumn(name, F.greatest("_before_block", "_before_row")).drop(
         "_block", "_before_block", "_before_row")
+
+
+def previous_in_order(
+    df: DataFrame,
+    group: Sequence[str],
+    bucket: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the previous row of the same ``group`` under
+    ``order`` (NULL for the first). ``bucket`` must be non-decreasing along
+    ``order`` (for example the day of a timestamp that leads the order).
+
+    Rows are ordered inside each (group, bucket) only; the last row of every
+    bucket is found by an aggregate, and a window over those per-bucket rows
+    links each bucket to the one before. A group holding a large share of
+    the rows is thus spread over its buckets instead of one task."""
+    rank = F.struct(*[F.col(c) for c in order])
+    inside = Window.partitionBy(*group, bucket).orderBy(*order)
+    with_prev = df.withColumn("_prev_inside", F.lag(value).over(inside))
+    last = df.groupBy(*group, bucket).agg(F.max_by(F.col(value), rank).alias("_last"))
+    across = Window.partitionBy(*group).orderBy(bucket)
+    linked = last.select(*group, bucket, F.lag("_last").over(across).alias("_prev_bucket"))
+    joined = with_prev.join(linked, [*group, bucket], "left")
+    return joined.withColumn(name, F.coalesce("_prev_inside", "_prev_bucket")).drop("_prev_inside", "_prev_bucket")

@@ -9,13 +9,14 @@ the final aggregation as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halyard.operators.dedup import first_by_key
 from halyard.operators.filters import keep_rows
 from halyard.operators.graph import bfs_hops, connected_components
 from halyard.operators.models import fit_and_score
+from halyard.operators.prefix import previous_in_order
 from halyard.operators.ranking import top_k
 from halyard.functions.json_checks import is_single_json_object
 from halyard.sources.documents import bad_file_reason
@@ -140,12 +141,14 @@ def songs_missing_artist(song_rows: DataFrame, artist_rows: DataFrame) -> DataFr
 def daily_changes(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Track ids added and removed between consecutive fetches of a playlist.
 
-    Each document is paired with the previous fetch of its playlist by a
-    window over document rows only (not items); the set differences are
-    anti-joins on (document, track id)."""
-    fetches = docs.where(F.col("playlist_id").isNotNull()).select("playlist_id", "path", "landed_at")
-    w = Window.partitionBy("playlist_id").orderBy("landed_at", "path")
-    pairs = fetches.withColumn("prev_path", F.lag("path").over(w)).where(F.col("prev_path").isNotNull())
+    Each document is paired with the previous fetch of its playlist (ordered
+    within days, linked across days, so a playlist fetched very often is not
+    ordered in one task); the set differences are anti-joins on (document,
+    track id)."""
+    fetches = (docs.where(F.col("playlist_id").isNotNull()).select("playlist_id", "path", "landed_at")
+               .withColumn("_day", F.to_date("landed_at")))
+    paired = previous_in_order(fetches, ["playlist_id"], "_day", ["landed_at", "path"], "path", "prev_path")
+    pairs = paired.where(F.col("prev_path").isNotNull()).drop("_day")
     tracks = items.where(F.col("item.track.id").isNotNull()).select(
         "path", F.col("item.track.id").alias("track_id")).distinct()
     current = pairs.join(tracks, "path")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from halyard.operators.dedup import count_copies, first_by_key
 from halyard.operators.filters import keep_rows
 from halyard.operators.partitioning import spread
+from halyard.operators.prefix import previous_in_order
 from halyard.operators.ranking import dense_rank_desc, keep_group_max, top_k
 
 
@@ -55,3 +56,10 @@ def test_ranking_operators(spark):
     assert {r["k"] for r in keep_group_max(df, ["g"], "v").collect()} == {"a", "b"}
     ranks = {r["k"]: r["rank"] for r in dense_rank_desc(df, ["g"], "v").collect()}
     assert ranks == {"a": 1, "b": 1, "c": 2, "d": 1}
+
+
+def test_previous_in_order_links_across_buckets(spark):
+    rows = [("p", 1, 10, "a"), ("p", 1, 11, "b"), ("p", 3, 30, "c"), ("p", 3, 30, "d"), ("q", 2, 20, "e")]
+    df = spark.createDataFrame(rows, "g string, day int, t int, v string")
+    got = {r["v"]: r["prev"] for r in previous_in_order(df, ["g"], "day", ["t", "v"], "v", "prev").collect()}
+    assert got == {"a": None, "b": "a", "c": "b", "d": "c", "e": None}
