@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halyard.llm.words import by_portion, mix, split_words, stored
+from halyard.llm.words import by_portion, mix, split_words, stored, texts_of
 
 #: Bands with more documents than this are linked through a hub instead of in pairs.
 PAIRED_BAND = 24
@@ -133,7 +133,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85, ba
     words are alone. With the defaults, two documents at the threshold share
     no band once in 10^20 cases.
     """
-    sketches = stored(docs.select("doc_id", "text").mapInPandas(_sketches(width, bands, rows), "doc_id long, n_shingles long, mark binary, signature binary, bands array<long>"), "sketches")
+    sketches = stored(texts_of(docs).mapInPandas(_sketches(width, bands, rows), "doc_id long, n_shingles long, mark binary, signature binary, bands array<long>"), "sketches")
     same = sketches.where("mark IS NOT NULL").groupBy("mark").agg(F.min("doc_id").alias("chief"))
     chiefs = sketches.join(same.select(F.col("chief").alias("doc_id")), "doc_id", "left_semi")
     hub, doc = (chiefs.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("signature").alias(f"s_{x}")) for x in ("hub", "doc"))
@@ -145,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85, ba
         return pd.DataFrame({"doc_id": pdf.doc_id, "shingles": [s.view(np.int64) for s in shingle_sets(list(pdf.text), width)]})
 
     asked = likely.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()
-    full = stored(docs.select("doc_id", "text").join(asked, "doc_id", "left_semi").mapInPandas(by_portion(sets), "doc_id long, shingles array<long>"), "sets")
+    full = stored(texts_of(docs).join(asked, "doc_id", "left_semi").mapInPandas(by_portion(sets), "doc_id long, shingles array<long>"), "sets")
     pairs = likely.join(full.toDF("hub", "x"), "hub").join(full.toDF("doc", "y"), "doc")
     shared = F.size(F.array_intersect("x", "y"))
     links = pairs.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select(F.col("hub").alias("a"), F.col("doc").alias("b"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halyard.llm.repeats import Reading, sliding_min, verdicts_by_window
-from halyard.llm.words import mix, split_words
+from halyard.llm.words import mix, split_words, texts_of
 
 #: Longest run of one word that becomes a single symbol; longer runs stay single words.
 _RUN = 2
@@ -112,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
             rows.append((doc, b - a, b - a - len(left), hashlib.sha256(kept).hexdigest(), kept.decode()))
         return pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    data = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    data = texts_of(docs).select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
     return verdicts_by_window(data, length, read, judge, apply, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halyard.llm.repeats import Reading, sliding_min, spread, verdicts_by_window
-from halyard.llm.words import mix
+from halyard.llm.words import mix, texts_of
 
 _GRAM = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -28,8 +28,12 @@ def _words(text: np.ndarray, n: int) -> np.ndarray:
     return np.ndarray((n,), ">u8", text, strides=(1,)).astype(np.uint64)
 
 
-def suffix_order(body: bytes, depth: int) -> np.ndarray:
-    """Suffixes of ``body`` ordered by their first ``depth`` bytes at least."""
+def suffix_order(body: bytes, depth: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Suffixes of ``body`` that start in the given ranges, ordered by ``depth`` bytes at least.
+
+    A few suffixes past each range, from which its last ones follow, are
+    also returned.
+    """
     n = len(body)
     if n == 0:
         return np.empty(0, np.int64)
@@ -39,26 +43,32 @@ def suffix_order(body: bytes, depth: int) -> np.ndarray:
     unlike = np.minimum.accumulate(unlike[::-1])[::-1]
     rising = text[unlike] < text[unlike + 1]
     rising[unlike == n - 1] = False
-    direct = np.flatnonzero(rising)
+    settled = np.where(rising, np.arange(n), n - 1)
+    settled = np.minimum.accumulate(settled[::-1])[::-1]
+    edges = np.zeros(n + 1, np.int32)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, settled[ends - 1] + 1, -1)
+    wanted = np.cumsum(edges[:-1]) > 0
+    direct = np.flatnonzero(rising & wanted)
     words = _words(text, n + depth)
     direct = direct[np.lexsort([words[direct + k] for k in range((depth - 1) // 8 * 8, -1, -8)])]
     cuts = np.searchsorted(own[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
-    waiting[own[-1]].append(np.array([n - 1]))
+    if wanted[-1]:
+        waiting[own[-1]].append(np.array([n - 1]))
     out = []
     for c in np.flatnonzero(np.bincount(own, minlength=256)).tolist():
         wave = np.concatenate([*waiting[c], np.empty(0, np.int64)])
         while len(wave):
             out.append(wave)
-            if len(done := wave[wave > 0] - 1):
-                up = own[done] > c
-                _deal(done[up], own, waiting)
-                done = done[own[done] == c]
-            wave = done
+            before = wave[wave > 0] - 1
+            before = before[wanted[before]]
+            _deal(before[own[before] > c], own, waiting)
+            wave = before[own[before] == c]
         last = direct[cuts[c] : cuts[c + 1]]
         out.append(last)
         before = last[last > 0] - 1
-        _deal(before[own[before] > c], own, waiting)
+        _deal(before[wanted[before] & (own[before] > c)], own, waiting)
     return np.concatenate(out)
 
 
@@ -110,10 +120,11 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         body = b"".join(texts)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         windows = sizes - length + 1
-        starts = spread(np.cumsum(sizes) - sizes, windows)
+        begins = np.cumsum(sizes) - sizes
+        starts = spread(begins, windows)
         number = np.full(len(body), -1)
         number[starts] = np.arange(len(starts))
-        order = suffix_order(body, length)
+        order = suffix_order(body, length, begins, begins + windows)
         order = order[number[order] >= 0]
         heads = np.flatnonzero(np.append(True, ~same_prefix(body, order[1:], order[:-1], length)))
         owner = np.repeat(smallest, windows)[number[order]]
@@ -136,6 +147,6 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
             rows.append((doc, b - a, b - a - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
         return pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    data = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
+    data = texts_of(docs).select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return verdicts_by_window(data, length, read, judge, apply, schema)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from halyard.runtime import run_folder
 
@@ -73,6 +73,11 @@ def by_portion(work: Callable[[pd.DataFrame], pd.DataFrame], column: str = "text
     return run
 
 
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """The columns every text operator reads; rows without a doc_id are left out."""
+    return docs.select("doc_id", "text", *more).where("doc_id IS NOT NULL")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a result to the shared folder and read it back, so later steps don't depend on executors."""
     spark: SparkSession = df.sparkSession

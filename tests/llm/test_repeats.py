@@ -80,8 +80,9 @@ def test_suffix_order_is_the_sorted_order():
     rng = random.Random(1)
     for alphabet in (b"ab", b"abcdefgh", bytes(range(256))):
         body = bytes(rng.choice(alphabet) for _ in range(700)) + b"a" * 80
-        want = sorted(range(len(body)), key=lambda i: body[i:])
-        got = suffix_order(body, 50)
-        assert sorted(got) == sorted(want)
-        prefixes = [(body + bytes(60))[i : i + 50] for i in got]
-        assert prefixes == sorted(prefixes) and np.array_equal(np.sort(got), np.arange(len(body)))
+        starts, ends = np.array([0, 100, 400]), np.array([60, 300, len(body)])
+        asked = {i for a, b in zip(starts, ends) for i in range(a, b)}
+        got = suffix_order(body, 50, starts, ends).tolist()
+        assert asked <= set(got) and len(set(got)) == len(got)
+        prefixes = [(body + bytes(60))[i : i + 50] for i in got if i in asked]
+        assert prefixes == sorted(prefixes)
