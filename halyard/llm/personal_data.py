@@ -66,6 +66,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_MARK = re.compile("[0-9@]")
 _TOKEN = re.compile(r"[\w@.%+:/-]*\w|\S")
 _NEAR = 4
 
@@ -84,7 +85,11 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return out
 
 
-def _passes_luhn(digits: str) -> bool:
+def _is_card(text: str) -> bool:
+    """12 to 19 digits that pass the Luhn check."""
+    digits = "".join(_DIGIT.findall(text))
+    if not 12 <= len(digits) <= 19:
+        return False
     double = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
     return sum(double[int(d)] if i % 2 else int(d) for i, d in enumerate(reversed(digits))) % 10 == 0
 
@@ -94,10 +99,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     out = [(a, 0, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
         out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
-        for m in _CARD.finditer(text):
-            digits = m[0].replace(" ", "").replace("-", "")
-            if 12 <= len(digits) <= 19 and _passes_luhn(digits):
-                out.append((m.start(), 2, m.end()))
+        out += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if _is_card(m[0])]
         if "+" in text:
             out += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15]
     return sorted(out)
@@ -204,12 +206,12 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
 
 def _suspects(text: str) -> list[list[re.Match]]:
     """Words around those that hold a digit or @; only these can be personal data here."""
-    out = []
-    if not _DIGIT.search(text) and "@" not in text:
-        return out
-    for line in re.finditer(r"[^\n]*[0-9@][^\n]*", text):
-        words = list(_TOKEN.finditer(text, line.start(), line.end()))
-        marked = [i for i, w in enumerate(words) if "@" in w[0] or _DIGIT.search(w[0])]
+    out, stop = [], 0
+    while mark := _MARK.search(text, stop):
+        start, stop = text.rfind("\n", 0, mark.start()) + 1, text.find("\n", mark.start())
+        stop = len(text) if stop < 0 else stop
+        words = list(_TOKEN.finditer(text, start, stop))
+        marked = [i for i, w in enumerate(words) if _MARK.search(w[0])]
         start = end = None
         for i in marked:
             if end is None or i - _NEAR > end:
@@ -231,7 +233,7 @@ def all_spans(texts: list[str], tagger: ShapeTagger) -> list[tuple[list, list]]:
         cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(words)]
         for a, b in zip(cuts, cuts[1:]):
             start, end = words[a].start(), words[b - 1].end()
-            if labels[a] and _DIGIT.search(texts[i], start, end) and all(end <= s or e <= start for s, _, e in base[i]):
+            if labels[a] and _DIGIT.search(texts[i], start, end) and (KINDS[labels[a] - 1] != "card" or _is_card(texts[i][start:end])) and all(end <= s or e <= start for s, _, e in base[i]):
                 more[i].append((start, int(labels[a]) - 1, end))
     return [(b, sorted(b + m)) for b, m in zip(base, more)]
 
