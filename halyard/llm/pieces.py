@@ -25,8 +25,8 @@ from halyard.llm.words import by_portion, texts_of
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Encoded words kept between batches of one task.
-KEPT_WORDS = 400_000
+#: Encoded words, and pairs of pieces, that a worker process keeps between batches.
+KEPT_WORDS = 1_000_000
 
 
 @dataclass
@@ -59,9 +59,14 @@ class PieceVocabulary:
 
 
 class PieceEncoder:
+    """Encodes batches of texts, remembering words and pairs of pieces between them."""
+
     def __init__(self, vocabulary: PieceVocabulary) -> None:
         self.v = vocabulary
-        self.longest = max(map(len, vocabulary.ids), default=1)
+        tails: dict[str, set[int]] = {}
+        for piece in vocabulary.ids:
+            tails.setdefault(piece[-2:], {1}).add(len(piece))
+        self.tails = {tail: sorted(sizes, reverse=True) for tail, sizes in tails.items()}
         self.fits: dict[tuple[str, str], bool] = {}
         self._forget()
 
@@ -72,25 +77,29 @@ class PieceEncoder:
 
     def _merged(self, text: str) -> list[str]:
         """Join the best-scored neighbours until none is a piece; the leftmost goes first."""
-        parts, scores = list(text), self.v.scores
-        while len(parts) > 1:
-            best, at = max(((scores.get(parts[i] + parts[i + 1], -np.inf), -i) for i in range(len(parts) - 1)))
-            if best == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score, none = list(text), self.v.scores.get, -np.inf
+        gains = [score(a + b, none) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) != none:
+            at = gains.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            if at:
+                gains[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(gains):
+                gains[at] = score(parts[at] + parts[at + 1], none)
         return parts
 
     def _fit(self, left: str, right: str) -> bool:
         key = (left, right)
         if key not in self.fits:
-            if len(self.fits) > 4 * KEPT_WORDS:
+            if len(self.fits) > KEPT_WORDS:
                 self.fits.clear()
             self.fits[key] = self._merged(left + right) == [p for p in key if p]
         return self.fits[key]
 
     def learn(self, words: list[str]) -> None:
         """Encode sorted distinct words, reusing the states of shared prefixes."""
-        ids, longest, byte_ids, fit, fits = self.v.ids, self.longest, self.v.byte_ids, self._fit, self.fits
+        ids, tails, byte_ids, fit, known = self.v.ids, self.tails, self.v.byte_ids, self._fit, self.fits.get
         last: list[str] = [""]
         before, out, sizes = "", [], []
         for word in words:
@@ -101,11 +110,12 @@ class PieceEncoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(end - longest, 0), end):
-                    piece = word[start:end]
-                    if piece in ids or end - start == 1:
-                        ok = fits.get((last[start], piece))
-                        if fit(last[start], piece) if ok is None else ok:
+                for size in tails.get(word[max(end - 2, 0) : end], (1,)):
+                    piece = word[end - size : end] if size <= end else ""
+                    if piece in ids or size == 1:
+                        left = last[end - size]
+                        ok = known((left, piece))
+                        if fit(left, piece) if ok is None else ok:
                             last.append(piece)
                             break
             path, end = [], len(word)
@@ -143,6 +153,17 @@ class PieceEncoder:
         return b"".join(map(self.v.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+_ENCODERS: dict[str, PieceEncoder] = {}
+
+
+def _encoder(name: str, vocabulary: PieceVocabulary) -> PieceEncoder:
+    """The encoder that this worker process keeps for a vocabulary from task to task."""
+    if name not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[name] = PieceEncoder(vocabulary)
+    return _ENCODERS[name]
+
+
 def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Encode every whole text and decode it again.
 
@@ -153,9 +174,10 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
     """
     vocabulary = PieceVocabulary.load(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    name = hashlib.sha256(repr((vocabulary.texts, list(vocabulary.scores.items()))).encode()).hexdigest()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(vocabulary)
+        encoder = _encoder(name, vocabulary)
 
         def work(pdf: pd.DataFrame) -> pd.DataFrame:
             pieces = encoder.encode(list(pdf.text))

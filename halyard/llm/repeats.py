@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -139,8 +140,9 @@ def _sizes(texts: list[bytes]) -> np.ndarray:
     return np.fromiter(map(len, texts), np.uint32, len(texts))
 
 
-def split_texts(sizes: bytes, body: bytes) -> list[bytes]:
+def _split_texts(sizes: bytes, packed: bytes) -> list[bytes]:
     ends = np.cumsum(np.frombuffer(sizes, np.uint32), dtype=np.int64).tolist()
+    body = pa.decompress(packed, ends[-1], "zstd", asbytes=True)
     return [body[a:b] for a, b in zip([0, *ends], ends)]
 
 
@@ -191,12 +193,12 @@ def verdicts_by_window(
         for b, own in sent:
             out = [piece.texts[i] for i in own.tolist()]
             owners = np.stack([piece.docs[own], piece.counts[own]]).astype(np.int64)
-            rows.append((pdf.block.iloc[0], b, 1, _sizes(out).tobytes(), owners.tobytes(), b"".join(out)))
+            rows.append((pdf.block.iloc[0], b, 1, _sizes(out).tobytes(), owners.tobytes(), pa.compress(b"".join(out), "zstd", asbytes=True)))
         return _notes(rows)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         seen: dict[bytes, int] = {}
-        which = [np.array([seen.setdefault(t, len(seen)) for t in split_texts(s, b)]) for s, b in zip(pdf.sizes, pdf.body)]
+        which = [np.array([seen.setdefault(t, len(seen)) for t in _split_texts(s, b)]) for s, b in zip(pdf.sizes, pdf.body)]
         owners = [np.frombuffer(x, np.int64).reshape(2, -1) for x in pdf.owners]
         smallest, count = np.full(len(seen), np.iinfo(np.int64).max), np.zeros(len(seen), np.int64)
         for own, (doc, copies) in zip(which, owners):
