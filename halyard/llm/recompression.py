@@ -26,6 +26,7 @@ _RUN = 2
 #: after a round of runs and two rounds of pairs.
 _CONTEXT = 8
 _EXTENT = 4 * _RUN
+_REST = np.uint64((1 << 44) - 1)
 
 
 def _name_runs(names: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +64,19 @@ def symbols(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return names, at
 
 
+def surroundings(names: np.ndarray) -> np.ndarray:
+    """A name for the words around each word that lie in every window whose key it can set."""
+    out, run, span = np.zeros(len(names), np.uint64), names, 1
+    before = run
+    while span < 2 * _CONTEXT and len(run) > span:
+        before, run = run, mix(run[:-span] * np.uint64(3) + run[span:])
+        span *= 2
+    if span == 2 * _CONTEXT:
+        after = run[_CONTEXT:]
+        out[_CONTEXT : _CONTEXT + len(after)] = mix(before[: len(after)] * np.uint64(5) + after)
+    return out
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     """Cut every ``length``-word window whose words also start anywhere else.
 
@@ -78,9 +92,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
 
     def read(texts: list[bytes]) -> Reading:
         words = split_words(texts)
-        names, at = symbols(words.names())
+        plain = words.names()
+        names, at = symbols(plain)
         named = np.full(len(words.begins), np.iinfo(np.uint64).max)
-        named[at] = names
+        # The symbol decides which one is smallest; the rest tells common symbols apart.
+        named[at] = (names & ~_REST) | (surroundings(plain)[at] & _REST)
         low = sliding_min(named[_CONTEXT:], inside)
         keys = np.zeros(len(words.begins), np.uint64)
         keys[: len(low)] = low
