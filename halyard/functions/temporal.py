@@ -47,8 +47,10 @@ def duration_seconds(text: Column) -> Column:
 
 def at_seconds(day: Column, seconds: Column) -> Column:
     """``timestamp_ntz`` at midnight of ``day`` plus ``seconds`` (may run past
-    the day); NULL if either part is NULL."""
-    return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
+    the day); NULL if either part is NULL or the sum lies past the last
+    timestamp."""
+    fits = F.abs(seconds) < 9_000_000_000_000
+    return F.when(fits, F.timestamp_add("SECOND", F.when(fits, seconds), day.cast("timestamp_ntz")))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -26,6 +26,8 @@ MESSAGES = "order_messages"
 
 def _schema(spark: SparkSession, data_dir: str) -> plan.ValueSchema:
     use_utc(spark)
+    # A message may repeat a member; its last value counts, as in most JSON readers.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return plan.latest_value_schema(read_table(spark, data_dir, "schema_versions"))
 
 
@@ -35,7 +37,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return message_stream(spark, fmt="parquet", folder=data_dir, glob=f"{MESSAGES}.parquet")
+    # A pattern, so that the topic may be one file or a folder of part files.
+    return message_stream(spark, fmt="parquet", folder=f"{table_path(data_dir, MESSAGES)[:-1]}[t]")
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:

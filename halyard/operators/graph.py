@@ -14,6 +14,8 @@ shared checkpoint folder to cut the lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,25 +46,23 @@ def _same(x: DataFrame, y: DataFrame) -> bool:
     return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes`` (column ``id``) and undirected ``edges`` (``a``, ``b``) ->
     (``id``, ``component_id``): the smallest node id of each component."""
     shared_root(nodes.sparkSession)
     current = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         if _same(current, nxt):
             break
         current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     # at convergence every non-minimal node has exactly one edge, to its minimum
     labels = current.groupBy("a").agg(F.min("b").alias("component_id"))
     labelled = nodes.join(labels, nodes["id"] == labels["a"], "left")
     return labelled.select("id", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def bfs_hops(source: DataFrame, membership: DataFrame, max_hops: int = 1_000) -> DataFrame:
+def bfs_hops(source: DataFrame, membership: DataFrame) -> DataFrame:
     """Hops from ``source`` (one row, column ``id``) to every node reachable
     through shared groups. ``membership`` lists (``id``, ``group``): two nodes
     are linked when they share a group, so the node-to-node edges are never
@@ -71,12 +71,12 @@ def bfs_hops(source: DataFrame, membership: DataFrame, max_hops: int = 1_000) ->
     members = membership.select("id", "group").distinct()
     visited = source.select("id", F.lit(0).alias("hops")).checkpoint()
     frontier = visited
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         groups = frontier.join(members, "id").select("group").distinct()
         reached = groups.join(members, "group").select("id").distinct()
         new = reached.join(visited, "id", "left_anti").select("id", F.lit(hop).alias("hops"))
         visited = visited.unionByName(new).checkpoint()
         frontier = visited.where(F.col("hops") == hop)
         if frontier.isEmpty():
-            return visited
-    raise RuntimeError("search did not finish within max_hops")
+            break
+    return visited

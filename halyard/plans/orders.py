@@ -75,7 +75,7 @@ def latest_value_schema(schema_versions: DataFrame, subject: str = VALUE_SUBJECT
 
 
 def _payload(value: Column, header_bytes: int) -> Column:
-    return F.substring(value, header_bytes + 1, 1 << 30) if header_bytes else value
+    return F.substr(value, F.lit(header_bytes + 1)) if header_bytes else value
 
 
 def check_messages(messages: DataFrame, schema: ValueSchema, header_bytes: int = FRAME_BYTES) -> DataFrame:

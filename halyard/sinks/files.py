@@ -22,7 +22,7 @@ def landing_name(path: Column, landed_at: Column, prefix: str = "playlist_raw_")
     stamp = F.date_format(landed_at, "yyyy-MM-dd'T'HH-mm-ss.SSSSSS")
     suffix = F.when(path.endswith(".json"), F.lit(".json")).otherwise(
         F.concat(F.lit("."), F.translate(F.substring_index(path, ".", -1), ": /", "--_")))
-    return F.concat(F.lit(prefix), stamp, F.lit("_"), F.substring(F.sha2(path, 256), 1, 16), suffix)
+    return F.concat(F.lit(prefix), stamp, F.lit("_"), F.sha2(path, 256), suffix)
 
 
 def write_named_files(

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 TEXT_EXPORT_OPTIONS = {
     "header": "false",
     "nullValue": "\\N",
+    "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -48,7 +50,7 @@ def export_delimited(df: DataFrame, path: str, compression: str = "gzip") -> Non
 
 def read_delimited(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read an export written by :func:`export_delimited` with its schema."""
-    return spark.read.schema(ddl).options(**TEXT_EXPORT_OPTIONS).csv(path)
+    return spark.read.schema(ddl).options(**TEXT_EXPORT_OPTIONS).option("multiLine", "true").csv(path)
 
 
 def write_partitioned(
@@ -86,6 +88,7 @@ def write_dated_csv(df: DataFrame, folder: str, entity: str, run_date: str, batc
         target = f"{target}/batch={batch}"
     (df.write.mode("overwrite")
      .option("header", "true")
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .csv(target))

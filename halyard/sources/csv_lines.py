@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 # Quoted field, with doubled quotes inside: removing these leaves only the
 # delimiting commas, which gives the field count.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# A quote inside an unquoted field is an ordinary character.
+_QUOTED_FIELD = r'(^|,)"([^"]|"")*"'
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
@@ -27,7 +28,7 @@ def strip_one_cr(text: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of comma-separated fields, commas inside quotes excluded."""
-    bare = F.regexp_replace(text, _QUOTED_FIELD, "")
+    bare = F.regexp_replace(text, _QUOTED_FIELD, "$1")
     return (F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1).cast("int")
 
 

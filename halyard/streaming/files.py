@@ -54,7 +54,7 @@ def written_entities(spark: SparkSession, out: str, run_date: str) -> DataFrame:
     ddl = {"album": plan.ALBUM_DDL, "song": plan.SONG_DDL, "artist": plan.ARTIST_DDL}
     frames = []
     for entity in ENTITIES:
-        rows = spark.read.schema(ddl[entity]).option("header", "true").option("recursiveFileLookup", "true").csv(
+        rows = spark.read.schema(ddl[entity]).option("header", "true").option("multiLine", "true").option("escape", '"').option("recursiveFileLookup", "true").csv(
             f"{out}/{entity}/{entity}_transformed_{run_date}")
         frames.append(rows.select(F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"),
                                   F.lit(run_date).cast("date").alias("run_date")))
@@ -66,7 +66,7 @@ def load_new_csv_files(spark: SparkSession, folder: str, ddl: str, table: str, l
     """Append every new headed CSV file under ``folder`` to ``table`` (read
     with the declared schema, never inferred); returns the table."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet LOCATION '{location}'")
-    stream = (spark.readStream.schema(ddl).option("header", "true").option("recursiveFileLookup", "true")
+    stream = (spark.readStream.schema(ddl).option("header", "true").option("multiLine", "true").option("escape", '"').option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.csv").csv(folder))
     query = (stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
              .toTable(table))

@@ -190,3 +190,23 @@ def test_stream_to_csv_restart_adds_no_rows(spark, sf01):
         return streams.decoded_to_csv(spark, stream, schema, f"{work}/csv", f"{work}/ck").count()
 
     assert run() == run() == duck(sf01).execute(jobs.ORDER_CONSUME_COUNT_SQL).fetchall()[0][0]
+
+
+def test_streams_read_a_folder_of_part_files(spark, sf001):
+    """The topic stored as several part files gives the same counts as one file."""
+    folder = tempfile.mkdtemp(prefix="halyard-parts-")
+    for name, parts in (("order_messages", 3), ("schema_versions", 1)):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(parts).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.order_consume_count, jobs.order_fanout_counts, jobs.orders_per_hour_stream):
+        want = sorted(map(tuple, job(spark, sf001).collect()))
+        assert want and sorted(map(tuple, job(spark, folder).collect())) == want
+
+
+def test_repeated_member_is_checked_and_decoded(spark, sf001):
+    """Made-up messages that name one member twice: the last value counts."""
+    schema = jobs._schema(spark, sf001)
+    rows = [(b"k", _framed(text), "t", 0, i) for i, text in enumerate([b'{"Quantity": "x", "Quantity": 2}', b'{"Quantity": 1, "Quantity": "x"}'])]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+    checked = plan.check_messages(messages, schema)
+    assert [r.reason for r in checked.orderBy("offset").collect()] == [None, "wrong_type"]
+    assert plan.decode_valid(checked).first().quantity == 2
