@@ -178,6 +178,11 @@ def agent_weekly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.agent_weekly_scorecard(_login(spark, data_dir), _perf(spark, data_dir))
 
 
+def agent_chat_load_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chats handled per logged hour for each agent and week."""
+    return plan.chat_load_per_hour(_login(spark, data_dir), _perf(spark, data_dir))
+
+
 def approx_response_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of daily response seconds per agent."""
     return plan.response_time_quantiles(_perf(spark, data_dir))

@@ -216,6 +216,13 @@ def agent_weekly_scorecard(login: DataFrame, perf: DataFrame) -> DataFrame:
     return joined.select("agent", "week_start", "sessions", "hours", "total_chats", "avg_rating", "feedback")
 
 
+def chat_load_per_hour(login: DataFrame, perf: DataFrame) -> DataFrame:
+    """Chats handled per logged hour, per agent and week, from the scorecard's
+    weekly sums; NULL where either side is missing or no time was logged."""
+    week = agent_weekly_scorecard(login, perf).select("agent", "week_start", "total_chats", "hours")
+    return week.withColumn("chats_per_hour", F.try_divide("total_chats", "hours"))
+
+
 def response_time_quantiles(perf: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of daily response seconds per
     agent (Greenwald-Khanna summaries, merged across tasks; rank error is at

@@ -114,3 +114,13 @@ def test_response_quantiles_within_rank_bounds(spark, sf01):
             exact_rank = math.ceil(q * n)
             allowed = set(vs[max(0, exact_rank - 1 - slack): exact_rank + slack])
             assert got[agent][col] in allowed
+
+
+def test_chat_load_divides_the_weekly_sums(spark, sf001):
+    load = {(r.agent, r.week_start): r for r in jobs.agent_chat_load_per_hour(spark, sf001).collect()}
+    card = jobs.agent_weekly_scorecard(spark, sf001).collect()
+    assert len(card) == len(load) > 0
+    for r in card:
+        want = r.total_chats / r.hours if r.hours and r.total_chats is not None else None
+        got = load[r.agent, r.week_start].chats_per_hour
+        assert got == want or abs(got - want) < 1e-9
