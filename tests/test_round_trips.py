@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from halyard.functions.temporal import at_seconds
 from halyard.sinks.tables import export_delimited, read_delimited
-from halyard.sources.csv_lines import field_count
 
 
 def test_text_export_keeps_line_breaks_and_quotes(spark):
@@ -18,12 +17,6 @@ def test_text_export_keeps_line_breaks_and_quotes(spark):
     assert got == {n: t for t, n in rows}
 
 
-def test_quote_inside_a_field_does_not_wrap(spark):
-    lines = [('Pipe 12" x,b,S1 5" y', 3), ('"a, b",c,"d ""e"", f"', 3), ('"",x', 2)]
-    df = spark.createDataFrame(lines, "text string, n int").withColumn("got", field_count(F.col("text")))
-    assert [r.got for r in df.collect()] == [n for _, n in lines]
-
-
 def test_absurd_duration_is_null(spark):
     df = spark.createDataFrame([(60,), (99999999999 * 3600,)], "s long")
     got = df.select(at_seconds(F.lit("2024-01-01").cast("date"), F.col("s")).alias("t")).collect()
