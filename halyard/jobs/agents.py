@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halyard.plans import agents as plan
 from halyard.runtime import run_folder, table_name, table_path, use_utc
-from halyard.sinks.tables import append_table, columns_last, export_delimited, read_delimited, write_partitioned
+from halyard.sinks.tables import columns_last, export_delimited, load_table, read_delimited, write_partitioned
 
 
 def _login_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,21 +36,17 @@ def _perf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_login_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed login rows to the typed login table."""
-    folder = run_folder(spark, "agent_login_load")
-    return append_table(_login(spark, data_dir), table_name("agent_login"), f"{folder}/agent_login")
+    return load_table(_login(spark, data_dir), "agent_login")
 
 
 def agent_performance_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the typed performance rows to the typed performance table."""
-    folder = run_folder(spark, "agent_performance_load")
-    return append_table(_perf(spark, data_dir), table_name("agent_performance"), f"{folder}/agent_performance")
+    return load_table(_perf(spark, data_dir), "agent_performance")
 
 
 def agent_login_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unparseable login rows in a table apart from typed rows."""
-    folder = run_folder(spark, "agent_login_bad_rows")
-    bad = plan.login_bad_rows(_login_raw(spark, data_dir))
-    return append_table(bad, table_name("agent_login_quarantine"), f"{folder}/quarantine")
+    return load_table(plan.login_bad_rows(_login_raw(spark, data_dir)), "agent_login_quarantine")
 
 
 def agent_login_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from halyard.plans import playlists as plan
 from halyard.runtime import run_folder, table_name, use_utc
 from halyard.sinks.files import landing_name, write_named_files
-from halyard.sinks.tables import append_table
+from halyard.sinks.tables import load_table
 from halyard.sources.documents import bad_file_reason, documents, is_json_file, items
 from halyard.sources.tables import read_table
 from halyard.streaming.files import load_new_csv_files, run_playlist_etl, written_entities
@@ -83,8 +83,7 @@ def songs_missing_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks added and removed between consecutive fetches of each playlist."""
-    docs = _docs(spark, data_dir)
-    return plan.daily_changes(docs, items(docs))
+    return plan.daily_changes(_docs(spark, data_dir))
 
 
 def song_first_added(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +124,7 @@ def song_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def playlist_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landing-zone files the ETL must not process, kept in a quarantine table."""
-    folder = run_folder(spark, "playlist_bad_files")
-    return append_table(plan.bad_files(_files(spark, data_dir)), table_name("playlist_quarantine"),
-                        f"{folder}/quarantine")
+    return load_table(plan.bad_files(_files(spark, data_dir)), "playlist_quarantine")
 
 
 def playlist_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from halyard.plans import sales as plan
-from halyard.runtime import run_folder, table_name, use_utc
-from halyard.sinks.tables import append_table, copy_table
+from halyard.runtime import use_utc
+from halyard.sinks.tables import load_table
 from halyard.sources.tables import read_table
 
 
@@ -18,14 +18,11 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the landed sales CSV lines, append them to a managed sales table
-    and store a columnar (ORC) copy of it; returns the ORC table."""
+    """Parse the landed sales CSV lines, append them to the managed sales table
+    and to its columnar (ORC) copy; returns this load's rows from the copy."""
     use_utc(spark)
     typed = plan.parse_sales_lines(read_table(spark, data_dir, "sales_order_text"))
-    folder = run_folder(spark, "sales_csv_load")
-    name = table_name("sales_order")
-    append_table(typed, name, f"{folder}/sales_order")
-    return copy_table(spark, name, f"{name}_orc", f"{folder}/sales_order_orc", "orc")
+    return load_table(load_table(typed, "sales_order"), "sales_order_orc", "orc")
 
 
 def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +34,7 @@ def sales_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed landed sales lines, written to their own quarantine table."""
     use_utc(spark)
     rejects = plan.reject_sales_lines(read_table(spark, data_dir, "sales_order_text"))
-    folder = run_folder(spark, "sales_csv_rejects")
-    return append_table(rejects, table_name("sales_order_rejects"), f"{folder}/rejects")
+    return load_table(rejects, "sales_order_rejects")
 
 
 def landed_sales_peak_month(spark: SparkSession, data_dir: str) -> DataFrame:

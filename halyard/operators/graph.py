@@ -19,7 +19,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halyard.runtime import shared_root
+from halyard.runtime import run_folder, shared_root
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -67,16 +67,15 @@ def bfs_hops(source: DataFrame, membership: DataFrame) -> DataFrame:
     through shared groups. ``membership`` lists (``id``, ``group``): two nodes
     are linked when they share a group, so the node-to-node edges are never
     materialised, only node -> group -> node expansions of the frontier."""
-    shared_root(source.sparkSession)
-    members = membership.select("id", "group").distinct()
-    visited = source.select("id", F.lit(0).alias("hops")).checkpoint()
-    frontier = visited
+    spark = source.sparkSession
+    shared_root(spark)
+    members = membership.select("id", "group").distinct().checkpoint()
+    folder = run_folder(spark, "hops")
+    source.select("id").write.parquet(f"{folder}/hops=0")
     for hop in count(1):
-        groups = frontier.join(members, "id").select("group").distinct()
+        visited = spark.read.parquet(folder)
+        groups = visited.where(F.col("hops") == hop - 1).join(members, "id").select("group").distinct()
         reached = groups.join(members, "group").select("id").distinct()
-        new = reached.join(visited, "id", "left_anti").select("id", F.lit(hop).alias("hops"))
-        visited = visited.unionByName(new).checkpoint()
-        frontier = visited.where(F.col("hops") == hop)
-        if frontier.isEmpty():
-            break
-    return visited
+        reached.join(visited, "id", "left_anti").write.parquet(f"{folder}/hops={hop}")
+        if spark.read.schema(source.select("id").schema).parquet(f"{folder}/hops={hop}").isEmpty():
+            return visited

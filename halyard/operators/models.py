@@ -31,7 +31,7 @@ SHRINK_GRID = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 def _forest(seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="_features", labelCol="_label", predictionCol="_raw",
                                  numTrees=40, maxDepth=5, minInstancesPerNode=20, subsamplingRate=0.8,
-                                 seed=seed)
+                                 featureSubsetStrategy="all", seed=seed)
 
 
 def _shrunk(median: float, alpha: float):

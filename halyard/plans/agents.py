@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halyard.operators.filters import keep_rows
-from halyard.operators.partitioning import spread
 from halyard.operators.models import fit_and_score
 from halyard.functions.temporal import (
     LOGIN_DATE_FORMAT,
@@ -142,8 +141,8 @@ def total_feedback(perf: DataFrame) -> DataFrame:
 
 
 def _exact_rating(col: str = "rating") -> Column:
-    # ratings have at most two decimals; as decimals their sums are exact
-    return F.col(col).cast("decimal(12,2)")
+    # with all the digits that a double holds, sums of decimals are exact
+    return F.col(col).cast("decimal(18,15)")
 
 
 def _rating_stats(perf: DataFrame) -> DataFrame:
@@ -157,15 +156,15 @@ def _rating_stats(perf: DataFrame) -> DataFrame:
 
 
 def _mean_at_least(x: float) -> Column:
-    return F.col("_rating_sum") >= F.col("_rated") * F.lit(x).cast("decimal(12,2)")
+    return F.col("_rating_sum") >= F.col("_rated").cast("decimal(19,0)") * F.lit(x).cast("decimal(5,2)")
 
 
 def _mean_at_most(x: float) -> Column:
-    return F.col("_rating_sum") <= F.col("_rated") * F.lit(x).cast("decimal(12,2)")
+    return F.col("_rating_sum") <= F.col("_rated").cast("decimal(19,0)") * F.lit(x).cast("decimal(5,2)")
 
 
 def _mean_above(x: float) -> Column:
-    return F.col("_rating_sum") > F.col("_rated") * F.lit(x).cast("decimal(12,2)")
+    return F.col("_rating_sum") > F.col("_rated").cast("decimal(19,0)") * F.lit(x).cast("decimal(5,2)")
 
 
 def agents_in_rating_band(perf: DataFrame, low: float = 3.5, high: float = 4.0) -> DataFrame:
@@ -260,16 +259,36 @@ JOINED_DDL = ("l_slno bigint, l_agent string, l_date date, l_login_time timestam
               "p_response_time timestamp_ntz, p_resolution_time timestamp_ntz, p_rating double, p_feedback int")
 
 
-def joined_rows(login: DataFrame, perf: DataFrame, how: str) -> DataFrame:
+def joined_rows(login: DataFrame, perf: DataFrame, how: str, piece: int = 1_000) -> DataFrame:
     """Whole typed rows of both sheets paired on equal agent, columns prefixed
-    ``l_`` and ``p_``. Pairs multiply per agent by design; adaptive execution
-    splits a hot agent's partition across tasks (skew join). Both sides are
-    spread over the cluster's cores first: the output is far larger than the
-    input, so whichever side streams through the join must not sit in one
-    task."""
-    left = spread(login).select(*[F.col(c).alias(f"l_{c}") for c in JOINED_LOGIN])
-    right = spread(perf).select(*[F.col(c).alias(f"p_{c}") for c in JOINED_PERFORMANCE])
-    return left.join(right, F.col("l_agent") == F.col("p_agent"), how)
+    ``l_`` and ``p_``. Pairs multiply per agent by design.
+
+    An agent's rows on each side are dealt into pieces of about ``piece`` rows,
+    and each piece meets each piece of the other side in a group of its own, so
+    that the pairs of one busy agent are made by many tasks. The number of
+    groups per task is fixed beforehand: the output is far larger than the
+    input, by whose size adaptive execution would merge them again."""
+    left = login.select(*[F.col(c).alias(f"l_{c}") for c in JOINED_LOGIN])
+    right = perf.select(*[F.col(c).alias(f"p_{c}") for c in JOINED_PERFORMANCE])
+    sizes = [side.groupBy(F.col(agent).alias("_agent")).agg(F.ceil(F.count(F.lit(1)) / piece).alias(name))
+             for side, agent, name in ((left, "l_agent", "_left"), (right, "p_agent", "_right"))]
+    pieces = sizes[0].join(sizes[1], "_agent")
+
+    def dealt(side: DataFrame, agent: str, own: str, other: str) -> DataFrame:
+        numbered = side.withColumn("_row", F.xxhash64(F.monotonically_increasing_id()))
+        return numbered.join(pieces, F.col(agent) == F.col("_agent")).select(
+            "_agent", *side.columns, F.pmod("_row", own).alias(f"{own}_piece"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_piece"))
+
+    group = ["_agent", "_left_piece", "_right_piece"]
+    tasks = int(login.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (dealt(left, "l_agent", "_left", "_right").repartition(tasks, *group)
+             .join(dealt(right, "p_agent", "_right", "_left"), group).drop(*group))
+    if how == "inner":
+        return pairs
+    kept, other = (left, right) if how == "left" else (right, left)
+    alone = kept.join(other, F.col("l_agent") == F.col("p_agent"), "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)
 
 
 def rating_model(perf: DataFrame) -> DataFrame:

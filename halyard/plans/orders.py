@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from halyard.functions.json_checks import is_json_type, is_single_json_object, member_path, member_type
 from halyard.operators.dedup import first_by_key
 from halyard.operators.filters import keep_rows
-from halyard.operators.partitioning import spread
 from halyard.operators.prefix import max_of_earlier
 
 VALUE_SUBJECT = "takeaway-orders-value"
@@ -86,7 +85,7 @@ def check_messages(messages: DataFrame, schema: ValueSchema, header_bytes: int =
     The text, its parse and its member names are computed once as columns;
     the checks then only read those columns."""
     payload = _payload(F.col("value"), header_bytes)
-    staged = (spread(messages).where(F.col("value").isNotNull())
+    staged = (messages.where(F.col("value").isNotNull())
               .withColumn("_text", payload.cast("string"))
               .withColumn("_keys", F.json_object_keys("_text"))
               .withColumn("_parsed", F.try_parse_json("_text")))

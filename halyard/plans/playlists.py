@@ -19,6 +19,7 @@ from halyard.operators.models import fit_and_score
 from halyard.operators.prefix import previous_in_order
 from halyard.operators.ranking import top_k
 from halyard.functions.json_checks import is_single_json_object
+from halyard.runtime import shared_root
 from halyard.sources.documents import bad_file_reason
 
 ITEM_ORDER = ["landed_at", "path", "position"]
@@ -138,26 +139,29 @@ def songs_missing_artist(song_rows: DataFrame, artist_rows: DataFrame) -> DataFr
     return candidates.join(known, "artist_id", "left_anti").select("song_id", "artist_id")
 
 
-def daily_changes(docs: DataFrame, items: DataFrame) -> DataFrame:
+def daily_changes(docs: DataFrame) -> DataFrame:
     """Track ids added and removed between consecutive fetches of a playlist.
 
-    Each document is paired with the previous fetch of its playlist (ordered
-    within days, linked across days, so a playlist fetched very often is not
-    ordered in one task); the set differences are anti-joins on (document,
-    track id)."""
-    fetches = (docs.where(F.col("playlist_id").isNotNull()).select("playlist_id", "path", "landed_at")
-               .withColumn("_day", F.to_date("landed_at")))
-    paired = previous_in_order(fetches, ["playlist_id"], "_day", ["landed_at", "path"], "path", "prev_path")
-    pairs = paired.where(F.col("prev_path").isNotNull()).drop("_day")
-    tracks = items.where(F.col("item.track.id").isNotNull()).select(
-        "path", F.col("item.track.id").alias("track_id")).distinct()
-    current = pairs.join(tracks, "path")
-    previous = pairs.join(tracks.withColumnRenamed("path", "prev_path"), "prev_path")
-    added = current.join(previous.select("path", "track_id"), ["path", "track_id"], "left_anti")
-    removed = previous.join(current.select("path", "track_id"), ["path", "track_id"], "left_anti")
-    cols = ["playlist_id", "path", "landed_at", "track_id"]
-    return (added.select(*cols, F.lit("added").alias("change"))
-            .unionByName(removed.select(*cols, F.lit("removed").alias("change"))))
+    Each document's track set is stored once, so that no document is parsed
+    again. Each document is then paired with the previous fetch of its playlist
+    (ordered within days, linked across days, so a playlist fetched very often
+    is not ordered in one task), and a track id that only one of the two holds
+    is a change."""
+    shared_root(docs.sparkSession)
+    ids = F.filter(F.transform("doc.tracks.items", lambda i: i["track"]["id"]), lambda x: x.isNotNull())
+    fetches = docs.select("playlist_id", "path", "landed_at", F.array_distinct(ids).alias("tracks")).checkpoint()
+    days = (fetches.where(F.col("playlist_id").isNotNull()).select("playlist_id", "path", "landed_at")
+            .withColumn("_day", F.to_date("landed_at")))
+    paired = previous_in_order(days, ["playlist_id"], "_day", ["landed_at", "path"], "path", "prev_path").where(
+        F.col("prev_path").isNotNull())
+    change = ["playlist_id", "path", "landed_at"]
+    both = paired.select(*change, F.explode(F.array(
+        F.struct(F.col("path").alias("at"), F.lit("added").alias("change")),
+        F.struct(F.col("prev_path").alias("at"), F.lit("removed").alias("change")))).alias("side"))
+    held = fetches.select(F.col("path").alias("at"), F.explode("tracks").alias("track_id"))
+    return (both.select(*change, "side.*").join(held, "at").groupBy(*change, "track_id")
+            .agg(F.min("change").alias("change"), F.max("change").alias("_last"))
+            .where(F.col("change") == F.col("_last")).drop("_last"))
 
 
 def song_first_added(items: DataFrame) -> DataFrame:
@@ -213,9 +217,8 @@ def degrees_of_separation(items: DataFrame) -> DataFrame:
     reachable through shared tracks (breadth-first over artist -> item -> artist)."""
     counts = artist_track_counts(items)
     source = top_k(counts, [F.col("songs").desc(), F.col("artist_id").asc()]).select(F.col("artist_id").alias("id"))
-    lists = _artist_lists(items)
-    membership = lists.select(F.explode("ids").alias("id"),
-                              F.concat_ws("#", "path", F.col("position").cast("string")).alias("group"))
+    groups = _artist_lists(items).select(F.array_sort(F.array_distinct("ids")).alias("group")).distinct()
+    membership = groups.select(F.explode("group").alias("id"), "group")
     hops = bfs_hops(source, membership)
     return hops.select(F.col("id").alias("artist_id"), F.col("hops").cast("int"))
 

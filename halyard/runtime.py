@@ -2,8 +2,8 @@
 
 Jobs that write (tables, exports, stream checkpoints) need a folder every
 executor can reach. The cluster names one in ``spark.checkpoint.dir``; we
-read it from the session and only create a local folder when it is unset,
-as happens in unit tests on a laptop.
+read it from the session. Only a local session may go without: it gets a
+folder of its own, while on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_SCRATCH_CONF} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="halyard-")
         spark.conf.set(_SCRATCH_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -44,6 +46,15 @@ def table_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
+def lasting_table(spark: SparkSession, label: str) -> str:
+    """The name of a managed table that every run of a job appends to. A
+    session without a metastore forgets its tables when the application ends,
+    while their files stay, so there the name carries the application's id."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+        return label
+    return f"{label}_{spark.sparkContext.applicationId}".replace("-", "_")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -9,13 +9,54 @@ cluster; rewriting a file on a retried task gives the same bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Spark's names of file systems, and Arrow's for the same ones.
+ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def _hadoop(spark: SparkSession, path: str):
+    """Spark's file system for a path, and the path in its terms."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, place = _hadoop(spark, path)
+    return fs.exists(place)
+
+
+def waiting_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a landing folder."""
+    fs, place = _hadoop(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(place) if f.isFile()]
+
+
+def move_files(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Rename files from one folder into another of the same file system."""
+    fs, place = _hadoop(spark, target)
+    fs.mkdirs(place)
+    for name in names:
+        if not fs.rename(_hadoop(spark, f"{source}/{name}")[1], _hadoop(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """Where Spark would put ``folder``, as a URI for Arrow: a path without a
+    scheme goes to the session's default file system. Raises ValueError for a
+    file system that Arrow does not know."""
+    fs, place = _hadoop(spark, folder)
+    scheme, rest = str(fs.makeQualified(place).toString()).split(":", 1)
+    if scheme not in ARROW_SCHEMES:
+        raise ValueError(f"cannot write single files to {scheme}: ({folder})")
+    return f"{ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def landing_name(path: Column, landed_at: Column, prefix: str = "playlist_raw_") -> Column:
     """``<prefix><landed_at to the microsecond>_<path hash><suffix>``: no ':'
     or space, distinct per path, and the original extension kept."""
@@ -40,19 +81,16 @@ def write_named_files(
 
     The task function is self-contained, so executors need only pandas and
     pyarrow, not this package."""
+    uri = arrow_uri(rows.sparkSession, folder)
     passed = [name] + ([zone] if zone else []) + list(carry)
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.fs as pafs
 
-        if "://" in folder and not folder.startswith("file://"):
-            fs, base = pafs.FileSystem.from_uri(folder)
+        if uri.startswith("file:"):
+            fs, base = pafs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
         else:
-            fs, base = pafs.LocalFileSystem(), folder
-            for scheme in ("file://", "file:"):
-                if base.startswith(scheme):
-                    base = base[len(scheme):]
-                    break
+            fs, base = pafs.FileSystem.from_uri(uri)
         made = set()
         for pdf in batches:
             sizes = []

@@ -1,21 +1,24 @@
 """Table and file sinks.
 
-Catalog tables are created with an explicit location under the shared
-folder, so the data lands where every executor (and the next job) can read
-it, not in a warehouse folder on the machine that happens to run the driver.
-Writes are by column name: ``saveAsTable`` in append mode resolves columns by
+Loads append to managed tables in the warehouse. Tables made anew by each run
+have an explicit location under the shared folder. Writes are by column name: ``saveAsTable`` in append mode resolves columns by
 name, never by position.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from halyard.runtime import lasting_table
 
 # Text exports keep values byte for byte: no whitespace trimming, and NULL
-# written as \N so that it stays distinct from an empty string.
+# written as \N so that it stays distinct from an empty string. Backslashes
+# are doubled, so a text that reads \N stays distinct from NULL.
 TEXT_EXPORT_OPTIONS = {
     "header": "false",
     "nullValue": "\\N",
@@ -26,17 +29,18 @@ TEXT_EXPORT_OPTIONS = {
 }
 
 
-def append_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Append ``df`` to catalog table ``name`` stored at ``path`` (created on
-    first use); a rerun appends the rows again. Returns the table."""
-    df.write.mode("append").format(fmt).option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+def load_table(df: DataFrame, label: str, fmt: str = "parquet") -> DataFrame:
+    """Append ``df`` to the managed table ``label`` (created on first use) and
+    return the rows of this load. Each load is a partition of its own, so
+    reading one back does not scan the others; a rerun appends again."""
+    name, load = lasting_table(df.sparkSession, label), f"load_{uuid.uuid4().hex}"
+    df.withColumn("load_id", F.lit(load)).write.mode("append").format(fmt).partitionBy("load_id").saveAsTable(name)
+    return df.sparkSession.table(name).where(F.col("load_id") == load).drop("load_id")
 
 
-def copy_table(spark: SparkSession, source: str, name: str, path: str, fmt: str = "orc") -> DataFrame:
-    """Store a copy of a catalog table in another format (e.g. ORC)."""
-    spark.table(source).write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
-    return spark.table(name)
+def _each_text(df: DataFrame, change) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
 
 
 def export_delimited(df: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -45,12 +49,25 @@ def export_delimited(df: DataFrame, path: str, compression: str = "gzip") -> Non
     Files are gzip-compressed by default: row exports of many-to-many joins
     are far larger than their inputs, and text compresses about tenfold;
     every CSV reader (Spark's included) decompresses ``.csv.gz`` itself."""
-    df.write.mode("overwrite").options(**TEXT_EXPORT_OPTIONS).option("compression", compression).csv(path)
+    escaped = _each_text(df, lambda c: F.replace(c, F.lit("\\"), F.lit("\\\\")))
+    escaped.write.mode("overwrite").options(**TEXT_EXPORT_OPTIONS).option("compression", compression).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read an export written by :func:`export_delimited` with its schema."""
-    return spark.read.schema(ddl).options(**TEXT_EXPORT_OPTIONS).option("multiLine", "true").csv(path)
+    rows = spark.read.schema(ddl).options(**TEXT_EXPORT_OPTIONS).option("multiLine", "true").csv(path)
+    return _each_text(rows, lambda c: F.replace(c, F.lit("\\\\"), F.lit("\\")))
+
+
+def _partition_text(value: Column) -> Column:
+    """A text as a partition value. Folder names cannot tell an empty text from
+    NULL, so that one, and any that starts with a backslash or with the name
+    of the NULL partition, gets a backslash in front."""
+    return F.when((value == "") | value.rlike(r"^(\\|__HIVE_DEFAULT)"), F.concat(F.lit("\\"), value)).otherwise(value)
+
+
+def _text_of_partition(value: Column) -> Column:
+    return F.when(value.startswith("\\"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
 
 
 def write_partitioned(
@@ -68,14 +85,21 @@ def write_partitioned(
     The rows are rebalanced on the partition column first: with adaptive
     execution on, a rebalance splits a partition value that holds a large
     share of the rows over several tasks instead of sending it all to one,
-    while still keeping the number of files per partition small.
+    while still keeping the number of files per partition small. The partition
+    column holds texts, which the returned table gives as they were; filters
+    on it still select folders.
     """
-    balanced = df.hint("rebalance", partition_by)
+    keyed = df.withColumn(partition_by, _partition_text(F.col(partition_by)))
+    balanced = keyed.hint("rebalance", partition_by)
     writer = balanced.write.mode("append").format(fmt).option("path", path).partitionBy(partition_by)
     if bucket_by is not None:
         writer = writer.bucketBy(buckets, bucket_by)
     writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.table(name).withColumn(partition_by, _text_of_partition(F.col(partition_by)))
+
+
+def dated_folder(folder: str, entity: str, run_date: str) -> str:
+    return f"{folder}/{entity}/{entity}_transformed_{run_date}"
 
 
 def write_dated_csv(df: DataFrame, folder: str, entity: str, run_date: str, batch: int | None = None) -> str:
@@ -83,7 +107,7 @@ def write_dated_csv(df: DataFrame, folder: str, entity: str, run_date: str, batc
     ``<folder>/<entity>/<entity>_transformed_<run_date>/``; with ``batch``
     the rows go to a per-batch subfolder, so a replayed batch replaces its
     own output instead of duplicating it. Returns the folder written."""
-    target = f"{folder}/{entity}/{entity}_transformed_{run_date}"
+    target = dated_folder(folder, entity, run_date)
     if batch is not None:
         target = f"{target}/batch={batch}"
     (df.write.mode("overwrite")

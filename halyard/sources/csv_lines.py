@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Quoted field, with doubled quotes inside: removing these leaves only the
-# delimiting commas, which gives the field count.
-_QUOTED_FIELD = r'"([^"]|"")*"'
+# delimiting commas, which gives the field count. A quote further inside a
+# field is plain text.
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halyard.functions.json_checks import is_single_json_object
-from halyard.operators.partitioning import spread
 
 # Only the fields the playlist jobs read; anything else in a document is skipped.
 PLAYLIST_DDL = """
@@ -43,15 +42,16 @@ def bad_file_reason(path: Column, body: Column) -> Column:
 def documents(files: DataFrame) -> DataFrame:
     """Landed files that are documents (``.json`` path, one JSON object),
     with the parsed document in ``doc`` and its id in ``playlist_id``."""
-    docs = spread(files).where(bad_file_reason(F.col("path"), F.col("body")).isNull())
+    docs = files.where(bad_file_reason(F.col("path"), F.col("body")).isNull())
     parsed = docs.select("path", "landed_at", F.from_json("body", PLAYLIST_DDL).alias("doc"))
     return parsed.withColumn("playlist_id", F.col("doc.id"))
 
 
 def items(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per element of ``tracks.items`` with its 0-based position;
-    with ``keep_empty`` a document without items keeps one row of NULLs."""
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    return docs.select("path", "landed_at", "playlist_id",
-                       explode("doc.tracks.items").alias("position", "item")).withColumn(
-        "position", F.col("position").cast("int"))
+    with ``keep_empty`` a document without items keeps one row of NULLs.
+    Otherwise those rows are dropped afterwards: a plain ``posexplode`` makes
+    Spark test the list for emptiness first, which parses each document again."""
+    rows = docs.select("path", "landed_at", "playlist_id",
+                       F.posexplode_outer("doc.tracks.items").alias("position", "item"))
+    return rows if keep_empty else rows.where(F.col("position").isNotNull())

@@ -3,8 +3,8 @@ warehouse load of its CSV output.
 
 Both use the file stream source with ``trigger(availableNow=True)``: the
 checkpoint records which files were processed, so a restart neither skips
-nor repeats a file, and ``cleanSource=archive`` moves processed landing
-files to the processed zone.
+nor repeats a file. Processed landing files move to the processed zone once
+their batch is committed.
 """
 
 from __future__ import annotations
@@ -13,10 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.plans import playlists as plan
-from halyard.sinks.tables import write_dated_csv
+from halyard.sinks.files import exists, move_files, waiting_files
+from halyard.sinks.tables import dated_folder, write_dated_csv
 from halyard.sources.documents import documents, items
 
-ENTITIES = ("album", "song", "artist")
+DDL = {"album": plan.ALBUM_DDL, "song": plan.SONG_DDL, "artist": plan.ARTIST_DDL}
+
+
+def _csv(spark: SparkSession, ddl: str, folder: str) -> DataFrame:
+    """An entity's headed CSV batches, with the number of each in ``batch``."""
+    return spark.read.schema(ddl).option("header", "true").option("multiLine", "true").option("escape", '"').csv(folder)
 
 
 def run_playlist_etl(
@@ -30,10 +36,15 @@ def run_playlist_etl(
 ) -> None:
     """Turn newly landed ``.json`` documents into album, song and artist CSV
     folders dated ``run_date``; ``manifest`` maps landed file names to the
-    source path and landing time, which order the items."""
+    source path and landing time, which order the items. An entity that an
+    earlier batch wrote for the same date is not written again.
+
+    Each batch lists its files before it commits. Files move at the end of a
+    run, when every batch is committed; if a run stops before that, the next
+    one moves what it left."""
+    done = f"{checkpoint.rstrip('/')}_files"
     stream = (spark.readStream.format("text").option("wholetext", "true")
               .option("pathGlobFilter", "*.json")
-              .option("cleanSource", "archive").option("sourceArchiveDir", processed)
               .load(landing)
               .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")))
 
@@ -41,23 +52,30 @@ def run_playlist_etl(
         files = batch.join(manifest.select("file_name", "path", "landed_at"), "file_name")
         its = items(documents(files)).persist()
         for entity, frame in (("album", plan.albums(its)), ("song", plan.songs(its)), ("artist", plan.artists(its))):
+            folder = dated_folder(out, entity, run_date)
+            if exists(spark, folder):
+                key = f"{entity}_id"
+                earlier = _csv(spark, DDL[entity], folder).where(F.col("batch") != batch_id).select(F.col(key).alias("_id"))
+                frame = frame.join(earlier, F.col(key).eqNullSafe(F.col("_id")), "left_anti")
             write_dated_csv(frame, out, entity, run_date, batch_id)
         its.unpersist()
+        batch.select("file_name").write.mode("overwrite").parquet(f"{done}/batch={batch_id}")
 
     query = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    names = waiting_files(spark, landing)
+    if names and exists(spark, done):
+        waiting = spark.createDataFrame([(n,) for n in names], "file_name string")
+        finished = waiting.join(spark.read.parquet(done), "file_name", "left_semi")
+        move_files(spark, (r.file_name for r in finished.toLocalIterator()), landing, processed)
 
 
 def written_entities(spark: SparkSession, out: str, run_date: str) -> DataFrame:
     """What an ETL run wrote: (entity, entity_id, run_date) per CSV row."""
-    ddl = {"album": plan.ALBUM_DDL, "song": plan.SONG_DDL, "artist": plan.ARTIST_DDL}
-    frames = []
-    for entity in ENTITIES:
-        rows = spark.read.schema(ddl[entity]).option("header", "true").option("multiLine", "true").option("escape", '"').option("recursiveFileLookup", "true").csv(
-            f"{out}/{entity}/{entity}_transformed_{run_date}")
-        frames.append(rows.select(F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"),
-                                  F.lit(run_date).cast("date").alias("run_date")))
+    frames = [_csv(spark, ddl, dated_folder(out, entity, run_date)).select(
+        F.lit(entity).alias("entity"), F.col(f"{entity}_id").alias("entity_id"), F.lit(run_date).cast("date").alias("run_date"))
+        for entity, ddl in DDL.items()]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from halyard.jobs import agents as jobs
 from halyard.plans import agents as plan
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
     ("agent_login_load", jobs.AGENT_LOGIN_LOAD_SQL),
@@ -124,3 +124,22 @@ def test_chat_load_divides_the_weekly_sums(spark, sf001):
         want = r.total_chats / r.hours if r.hours and r.total_chats is not None else None
         got = load[r.agent, r.week_start].chats_per_hour
         assert got == want or abs(got - want) < 1e-9
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_pairs_of_one_busy_agent_are_made_by_many_tasks(spark, how):
+    def sheet(ddl, agents):
+        rows = spark.createDataFrame(list(enumerate(agents)), "slno long, agent string")
+        columns = [c.split() for c in ddl.split(", ")]
+        return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in columns])
+
+    login = sheet("slno long, agent string, date date, login_time timestamp_ntz, logout_time timestamp_ntz, duration timestamp_ntz",
+                  ["busy"] * 90 + ["calm", "left only", None])
+    perf = sheet("slno long, date date, agent string, total_chats int, response_time timestamp_ntz, resolution_time timestamp_ntz, "
+                 "rating double, feedback int", ["busy"] * 70 + ["calm", "right only", None, None])
+    pairs = plan.joined_rows(login, perf, how, piece=10)
+    plain = login.alias("l").join(perf.alias("p"), F.col("l.agent") == F.col("p.agent"), how)
+    want = plain.select("l.slno", "l.agent", "p.slno", "p.agent").collect()
+    assert normalized(pairs.select("l_slno", "l_agent", "p_slno", "p_agent").collect()) == normalized(want)
+    per_task = pairs.where("l_agent = 'busy'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 6 and max(r["count"] for r in per_task) < 0.5 * 90 * 70

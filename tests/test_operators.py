@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from halyard.operators.dedup import count_copies, first_by_key
 from halyard.operators.filters import keep_rows
-from halyard.operators.partitioning import spread
+from halyard.operators.graph import bfs_hops
+from halyard.operators.models import fit_and_score
 from halyard.operators.prefix import previous_in_order
 from halyard.operators.ranking import dense_rank_desc, keep_group_max, top_k
 
@@ -26,11 +27,19 @@ def test_keep_rows_does_not_copy_the_condition_below_the_projection(spark):
     assert kept.count() == 1
 
 
-def test_spread_only_when_too_few_partitions(spark):
-    small = spark.range(10).coalesce(1)
-    assert spread(small, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(8)
-    assert spread(wide, 4) is wide
+def test_forest_follows_a_clear_signal(spark):
+    rows = spark.range(600).select("id", (F.col("id") % 40).alias("chats"), (F.xxhash64("id") % 9).alias("noise"))
+    rows = rows.withColumn("rating", 1 + F.col("chats") / 10).withColumn("held", F.col("id") % 5 == 0)
+    got = fit_and_score(rows, ["chats", "noise"], "rating", "held", "id", 1.0, 5.0).where("held")
+    errors = got.agg(F.avg(F.abs(F.col("prediction") - F.col("rating"))), F.avg(F.abs(F.col("rating") - 2.95))).first()
+    assert errors[0] < 0.25 * errors[1]
+
+
+def test_hops_follow_a_long_chain(spark):
+    chain = [(str(i), g) for i in range(6) for g in (i, i + 1)]
+    source = spark.createDataFrame([("0",)], "id string")
+    got = bfs_hops(source, spark.createDataFrame([*chain, ("x", 99)], "id string, group int"))
+    assert {r.id: r.hops for r in got.collect()} == {str(i): i for i in range(6)}
 
 
 def test_first_by_key_follows_the_order_and_groups_null_keys(spark):

@@ -61,6 +61,12 @@ def test_expensive_parse_is_evaluated_once(spark, sf01):
     assert checked.count("parseJson") == 1
 
 
+def test_each_document_is_parsed_once(spark, sf01):
+    for job in (playlists.playlist_items, playlists.song_occurrences, playlists.playlist_songs):
+        assert _plan(job(spark, sf01)).count("from_json(") == 1
+    assert "from_json(" not in _plan(playlists.playlist_daily_changes(spark, sf01))
+
+
 def test_dedup_aggregates_partially(spark, sf01):
     text = _plan(playlists.playlist_albums(spark, sf01))
     assert "partial_min_by" in text or "min_by" in text

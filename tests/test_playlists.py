@@ -17,7 +17,7 @@ from halyard.operators.graph import bfs_hops, connected_components
 from halyard.plans import playlists as plan
 from halyard.sources.documents import documents, items
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
     ("playlist_items", jobs.PLAYLIST_ITEMS_SQL),
@@ -211,7 +211,7 @@ def test_etl_writes_dated_entities_once(spark, sf01):
 
 
 def test_file_streams_resume_without_repeats(spark, sf01):
-    from halyard.streaming.files import load_new_csv_files, run_playlist_etl
+    from halyard.streaming.files import load_new_csv_files, run_playlist_etl, written_entities
 
     root = tempfile.mkdtemp(prefix="etl-")
     files = spark.read.parquet(f"{sf01}/playlist_files.parquet")
@@ -233,6 +233,11 @@ def test_file_streams_resume_without_repeats(spark, sf01):
     run_playlist_etl(spark, *args)
     batches = os.listdir(f"{root}/out/song/song_transformed_2025-04-01")
     assert sorted(b for b in batches if b.startswith("batch=")) == ["batch=0", "batch=1"]
+    assert not [n for n in os.listdir(landing) if n.endswith(".json")]
+    assert {n for n in os.listdir(f"{root}/processed") if n.endswith(".json")} == {n for n in os.listdir(docs_dir) if n.endswith(".json")}
+    both_runs = written_entities(spark, f"{root}/out", "2025-04-01")
+    at_once = jobs.playlist_etl(spark, sf01, run_date="2025-04-01")
+    assert normalized(both_runs.collect()) == normalized(at_once.collect())
     table = load_new_csv_files(spark, f"{root}/out/song", plan.SONG_DDL, "songs_resume_test",
                                f"{root}/wh", f"{root}/wh_ck")
     n = table.count()

@@ -3,14 +3,18 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from halyard.functions.temporal import at_seconds
-from halyard.sinks.tables import export_delimited, read_delimited
+from halyard.jobs import agents, sales
+from halyard.sinks.files import arrow_uri
+from halyard.sinks.tables import export_delimited, load_table, read_delimited, write_partitioned
+from halyard.sources.csv_lines import field_count
 
 
 def test_text_export_keeps_line_breaks_and_quotes(spark):
-    rows = [("a\nb", 1), ('say "hi", then\r\nleave', 2), ("", 3), (None, 4), ("back\\slash", 5)]
+    rows = [("a\nb", 1), ('say "hi", then\r\nleave', 2), ("", 3), (None, 4), ("back\\slash", 5), ("\\N", 6), ("\\\\N", 7)]
     path = tempfile.mkdtemp(prefix="halyard-export-")
     export_delimited(spark.createDataFrame(rows, "t string, n int"), path)
     got = {r.n: r.t for r in read_delimited(spark, path, "t string, n int").collect()}
@@ -21,3 +25,39 @@ def test_absurd_duration_is_null(spark):
     df = spark.createDataFrame([(60,), (99999999999 * 3600,)], "s long")
     got = df.select(at_seconds(F.lit("2024-01-01").cast("date"), F.col("s")).alias("t")).collect()
     assert [r.t for r in got] == [dt.datetime(2024, 1, 1, 0, 1), None]
+
+
+def test_partition_values_read_back_unchanged(spark):
+    texts = ["", None, "\\", "\\x", "a/b=c", " ", "__HIVE_DEFAULT_PARTITION__", "007", "line\nbreak"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, agent string")
+    path = tempfile.mkdtemp(prefix="halyard-partitions-") + "/table"
+    got = write_partitioned(rows, "partition_round_trip", path, "agent")
+    assert {r.n: r.agent for r in got.collect()} == dict(enumerate(texts))
+    assert "PartitionFilters: []" not in got.where("agent = 'a/b=c'")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_loads_append_to_one_table_and_return_their_own_rows(spark, sf001):
+    def tables():
+        return {t.name: spark.table(t.name).count() for t in spark.catalog.listTables() if not t.isTemporary}
+
+    for job, label in ((agents.agent_login_load, "agent_login_local"), (agents.agent_performance_load, "agent_performance_local"),
+                       (sales.sales_csv_load, "sales_order_local"), (sales.sales_csv_load, "sales_order_orc_local")):
+        first = job(spark, sf001).count()
+        name, = (n for n in tables() if n.startswith(label))
+        before = spark.table(name).count()
+        assert job(spark, sf001).count() == first > 0
+        assert spark.table(name).count() == before + first
+        assert spark.catalog.getTable(name).tableType == "MANAGED"
+
+
+def test_quotes_inside_a_field_do_not_wrap_it(spark):
+    lines = {'Pipe 12" x,S1 5" y,3': 3, '"a,b",c': 2, 'a,"b ""c"", d",e': 3, "": 1, '"",","': 2}
+    got = spark.createDataFrame([(t,) for t in lines], "t string").select("t", field_count(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in got.collect()} == lines
+
+
+def test_landing_folders_resolve_as_spark_resolves_them(spark):
+    assert arrow_uri(spark, "/some/folder").startswith("file:/")
+    with pytest.raises(ValueError, match="viewfs"):
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.here.link./data", "file:///tmp")
+        arrow_uri(spark, "viewfs://here/data/x")
