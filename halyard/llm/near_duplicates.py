@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halyard.llm.words import by_portion, mix, split_words, stored, texts_of
+from halyard.operators.filters import keep_rows
 
 #: Bands with more documents than this are linked through a hub instead of in pairs.
 PAIRED_BAND = 24
+#: Bits that say which documents may be compared in full: 8 MB, whatever the input.
+ASKED_BITS = 1 << 26
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -93,6 +96,19 @@ def _candidates(sketches: DataFrame) -> DataFrame:
     return pairs.unionAll(spokes).distinct()
 
 
+def _perhaps_asked(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose doc_id is not in ``asked``, so that few texts are shuffled.
+
+    Ids are hashed to places in a bitmap of fixed size, which every task gets.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ASKED_BITS)) + 1
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
+    maps = asked.select(bucket, bit).repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.select("*", bucket, bit).join(F.broadcast(maps), "bucket")
+    return keep_rows(found, F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _agreement(hashes: int):
     @F.pandas_udf("double")
     def share(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -145,7 +161,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 85, ba
         return pd.DataFrame({"doc_id": pdf.doc_id, "shingles": [s.view(np.int64) for s in shingle_sets(list(pdf.text), width)]})
 
     asked = likely.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()
-    full = stored(texts_of(docs).join(asked, "doc_id", "left_semi").mapInPandas(by_portion(sets), "doc_id long, shingles array<long>"), "sets")
+    full = stored(_perhaps_asked(texts_of(docs), asked).join(asked, "doc_id").mapInPandas(by_portion(sets), "doc_id long, shingles array<long>"), "sets")
     pairs = likely.join(full.toDF("hub", "x"), "hub").join(full.toDF("doc", "y"), "doc")
     shared = F.size(F.array_intersect("x", "y"))
     links = pairs.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select(F.col("hub").alias("a"), F.col("doc").alias("b"))
