@@ -77,6 +77,17 @@ def surroundings(names: np.ndarray) -> np.ndarray:
     return out
 
 
+def window_names(names: np.ndarray, length: int) -> np.ndarray:
+    """A name for the ``length`` words from each word on; the last ones, cut short, are 0."""
+    out, run, span = np.zeros(len(names), np.uint64), names, 1
+    while span < length and len(run):
+        step = min(span, length - span)
+        run = mix(run[:-step] * np.uint64(3) + run[step:])
+        span += step
+    out[: len(run)] = run
+    return out
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     """Cut every ``length``-word window whose words also start anywhere else.
 
@@ -100,7 +111,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
         low = sliding_min(named[_CONTEXT:], inside)
         keys = np.zeros(len(words.begins), np.uint64)
         keys[: len(low)] = low
-        return Reading(words.body, words.begins, words.ends, words.first, keys)
+        return Reading(words.body, words.begins, words.ends, words.first, keys, window_names(plain, length))
 
     def judge(texts: list[bytes], smallest: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seen: dict[bytes, int] = {}

@@ -39,7 +39,9 @@ class Reading:
 
     Unit ``i`` covers ``body[begins[i]:ends[i]]``; ``first`` holds each
     document's first unit and, at the end, the number of units. ``keys[i]``
-    is the content key of the window that starts at unit ``i``.
+    is the content key of the window that starts at unit ``i``. ``whole[i]``
+    names all of that window; it is given where a repeat in the same document
+    counts.
     """
 
     body: bytes
@@ -47,6 +49,7 @@ class Reading:
     ends: np.ndarray
     first: np.ndarray
     keys: np.ndarray
+    whole: np.ndarray | None = None
 
 
 @dataclass
@@ -114,8 +117,18 @@ def _notes(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["block", "bucket", "kind", "sizes", "owners", "body"])
 
 
+def _repeat_inside(whole: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether each run holds a window twice, as a phrase said over and over does."""
+    run, names = np.repeat(np.arange(len(at)), size), whole[spread(at, size)]
+    order = np.argsort(names, kind="stable")
+    names, run = names[order], run[order]
+    out = np.zeros(len(at), bool)
+    out[run[1:][(names[1:] == names[:-1]) & (run[1:] == run[:-1])]] = True
+    return out
+
+
 def _pieces(r: Reading, ids: np.ndarray, shared: np.ndarray, window: int) -> tuple[Piece, np.ndarray]:
-    """Distinct pieces under keys that other blocks or several places here hold."""
+    """Distinct pieces under keys that other blocks or several places here hold, or that repeat inside."""
     at, size, keys = _runs(r, window)
     order = np.argsort(keys, kind="stable")
     again = np.zeros(len(keys), bool)
@@ -123,6 +136,8 @@ def _pieces(r: Reading, ids: np.ndarray, shared: np.ndarray, window: int) -> tup
     again[order[1:][same]] = again[order[:-1][same]] = True
     if len(shared):
         again |= shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
+    if r.whole is not None:
+        again |= _repeat_inside(r.whole, at, size)
     at, size, keys = at[again], size[again], keys[again]
     seen: dict[bytes, int] = {}
     lo, hi, body = r.begins[at].tolist(), r.ends[at + size + window - 2].tolist(), r.body

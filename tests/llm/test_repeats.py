@@ -69,6 +69,18 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == _cut_words(rows, 35)
 
 
+def test_phrases_repeated_back_to_back_in_one_document(spark):
+    """Made-up texts whose only repeats lie inside one stretch, with periods of 1 to 14 words."""
+    texts = []
+    for period in range(1, 15):
+        for n in (35, 36, 42, 60, 98, 99):
+            phrase = [f"w{period}x{n}x{k}" for k in range(period)]
+            texts.append(" ".join(["start", *(phrase * n)[:n], "end"]))
+    rows, df = _frame(spark, [*texts, "word " * 36])
+    got = {r[0]: tuple(r[1:4]) for r in remove_repeated_passages(df).collect()}
+    assert got == _cut_words(rows, 35)
+
+
 def test_empty_and_all_null_tables(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert remove_earlier_strings(df).count() == remove_repeated_passages(df).count() == 0
