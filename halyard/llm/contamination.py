@@ -1,10 +1,9 @@
 """Find benchmark items that stand, perhaps slightly edited, inside documents.
 
-Word windows are embedded by a random walk (after Chakraborty, Goldenberg and
-Koucky): at each step the current word is written out, and a random bit that
-depends on the step and the word says whether to move on. Few edits between
-two windows then mean few places where their embeddings differ, so samples of
-those places agree often. Every agreement is checked by exact edit distance.
+An item that may have k edited words is cut into k + 1 pieces. At least one of
+them then stands unedited wherever the item does, so looking up all pieces
+misses nothing. The words around every piece found are compared with the item
+by exact edit distance.
 """
 
 from __future__ import annotations
@@ -16,42 +15,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halyard.llm.repeats import spread
 from halyard.llm.words import by_portion, mix, split_words, texts_of
 
-#: Documents are embedded from every fourth word, items from every word.
-STRIDE = 4
-_STEPS = 20
-_SAMPLE = 6
-_WALKS, _SAMPLES = 3, 4
 #: Benchmark text that one pass over the documents carries to the tasks.
 ITEM_BYTES = 8 << 20
+#: Words that are compared with an item at a time.
+_COMPARED = 1 << 18
 
 
-def _embed(names: np.ndarray, starts: np.ndarray, walk: int) -> list[np.ndarray]:
-    """Keys of sampled embedding places for the windows at ``starts``; names must run on past them."""
-    rng = np.random.default_rng(100 + walk)
-    at, out = starts.copy(), []
-    for step in range(_STEPS):
-        name = names[at]
-        out.append(name)
-        at += ((name >> np.uint64((step * 3 + walk * 7) % 61)) & np.uint64(1)).astype(np.int64)
-    keys = []
-    for s in range(_SAMPLES):
-        key = np.full(len(starts), walk * _SAMPLES + s + 1, np.uint64)
-        for step in np.sort(rng.choice(_STEPS, _SAMPLE, replace=False)):
-            key = (key ^ out[step]) * np.uint64(0x9E3779B97F4A7C15)
-            key ^= key >> np.uint64(29)
-        keys.append(key)
-    return keys
-
-
-def edits_inside(item: np.ndarray, text: np.ndarray) -> int:
-    """Fewest word edits between ``item`` and any stretch of ``text``."""
-    row, at = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1)
+def edits_inside(item: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Fewest word edits between ``item`` and any stretch of ``text``, or of each row of it."""
+    at = np.arange(text.shape[-1] + 1)
+    row = np.zeros((*text.shape[:-1], len(at)), np.int64)
     for i, name in enumerate(item):
-        new = np.concatenate([[i + 1], np.minimum(row[1:] + 1, row[:-1] + (text != name))])
-        row = np.minimum.accumulate(new - at) + at
-    return int(row.min())
+        new = np.empty_like(row)
+        new[..., 0] = i + 1
+        new[..., 1:] = np.minimum(row[..., 1:] + 1, row[..., :-1] + (text != name))
+        row = np.minimum.accumulate(new - at, axis=-1) + at
+    return row.min(axis=-1)
 
 
 def _lower(texts: list[str | None]):
@@ -62,11 +44,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 2
     """Pairs (doc_id, item_id) where a document holds an item with at most ``percent`` % word edits.
 
     Takes docs (doc_id, text) and benchmark (item_id, text); letter case A-Z
-    and white space don't matter. Null or empty texts match nothing. Items of
-    fewer than eight words are only found unedited. Returns doc_id, item_id
-    and edits, the fewest word edits, one row per pair. A benchmark of more
-    than ITEM_BYTES is searched in several passes.
+    and white space don't matter. Null or empty texts match nothing. All such
+    pairs are found, whatever the item's length; one of fewer than five words
+    has no room for an edit at 20 %. Returns doc_id, item_id and edits, the
+    fewest word edits, one row per pair. A benchmark of more than ITEM_BYTES
+    is searched in several passes. ``percent`` must be below 100.
     """
+    if not 0 <= percent < 100:
+        raise ValueError("percent must be at least 0 and below 100")
     items = benchmark.select("item_id", "text").dropna().dropDuplicates(["item_id", "text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // ITEM_BYTES + 1
@@ -78,66 +63,59 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, percent: int = 2
     return found.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
+def _runs(names: np.ndarray, lengths: list[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the ascending lengths, a name for the words from each word on."""
+    run = np.zeros(len(names), np.uint64)
+    for k in range(lengths[-1] if lengths else 0):
+        run = run[: max(len(names) - k, 0)]
+        run = mix(run * np.uint64(3) + names[k:])
+        if k + 1 in lengths:
+            yield k + 1, run
+
+
 def _search(docs: DataFrame, item_ids: list[int], texts: list[str], percent: int) -> DataFrame:
     words = _lower(texts)
-    names = words.names()
-    items = [names[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
-    # Past its end an item is followed by names that no word has; the last starts are left out.
-    tail = mix(np.arange(1, _STEPS + 1, dtype=np.uint64))
-    padded = np.concatenate([x for item in items for x in (item, tail)] or [tail])
-    begin = np.cumsum([0, *(len(x) + _STEPS for x in items)])
-    least = _STEPS // 2 + 2
-    offsets = [np.arange(max(len(x) - least + 1, min(len(x), STRIDE))) for x in items]
-    start = np.concatenate([b + o for b, o in zip(begin, offsets)] or [np.empty(0)]).astype(np.int64)
-    owner = np.repeat(np.arange(len(items)), [len(o) for o in offsets])
-    offset = start - begin[owner]
-    tables = []
-    for walk in range(_WALKS):
-        for key in _embed(padded, start, walk):
-            order = np.argsort(key, kind="stable")
-            tables.append((key[order], order))
-    short = {}
+    names, first = words.names(), words.first
+    items = [names[a:b] for a, b in zip(first[:-1], first[1:])]
+    cuts: dict[int, list[tuple[int, int]]] = {}
     for i, item in enumerate(items):
-        if 0 < len(item) < least + STRIDE:
-            short.setdefault(len(item), []).append(i)
+        n, parts = len(item), len(item) * percent // 100 + 1
+        for a, b in ((n * k // parts, n * (k + 1) // parts) for k in range(parts if n else 0)):
+            cuts.setdefault(b - a, []).append((i, a))
+    lengths, pieces = sorted(cuts), {}
+    for length, run in _runs(names, lengths):
+        owner, offset = np.array(cuts[length]).T
+        keys = run[first[owner] + offset]
+        order = np.argsort(keys, kind="stable")
+        pieces[length] = keys[order], owner[order], offset[order]
 
     def search(pdf: pd.DataFrame) -> pd.DataFrame:
         words = _lower(list(pdf.text))
-        names, first = np.concatenate([words.names(), tail]), words.first
-        windows = np.arange(0, len(names) - len(tail), STRIDE)
-        pairs = []
-        for walk in range(_WALKS):
-            for (keys, order), key in zip(tables[walk * _SAMPLES :], _embed(names, windows, walk)):
-                if not len(keys):
-                    continue
-                lo = np.searchsorted(keys, key)
-                hit = np.flatnonzero(keys[np.minimum(lo, len(keys) - 1)] == key)
-                hi = np.searchsorted(keys, key[hit], side="right")
-                for w, a, b in zip(windows[hit].tolist(), lo[hit].tolist(), hi.tolist()):
-                    pairs += [(owner[x], w - offset[x], w) for x in order[a:b].tolist()]
-        for n, group in short.items():
-            run = np.zeros(max(len(names) - len(tail) - n + 1, 0), np.uint64)
-            for k in range(n):
-                run = mix(run * np.uint64(3) + names[k : k + len(run)])
-            for i in group:
-                whole = np.zeros(1, np.uint64)
-                for name in items[i]:
-                    whole = mix(whole * np.uint64(3) + name)
-                pairs += [(i, w, w) for w in np.flatnonzero(run == whole).tolist()]
-        best: dict[tuple[int, int], int] = {}
-        seen = set()
-        for i, w, met in pairs:
-            item, doc = items[i], int(np.searchsorted(first, met, side="right")) - 1
-            slack = len(item) * percent // 100 + 1
-            near = (i, doc, w // max(slack, 1))
-            if near in seen or best.get((i, doc)) == 0:
-                continue
-            seen.add(near)
-            a, b = max(w - 2 * slack, first[doc]), min(w + len(item) + 2 * slack, first[doc + 1])
-            edits = edits_inside(item, names[a:b])
-            if 100 * edits <= percent * len(item):
-                best[i, doc] = min(edits, best.get((i, doc), edits))
-        rows = [(pdf.doc_id.iloc[doc], item_ids[i], edits) for (i, doc), edits in best.items()]
+        names, first = words.names(), words.first
+        found = [np.empty((3, 0), np.int64)]
+        for length, run in _runs(names, lengths):
+            keys, owner, offset = pieces[length]
+            lo = np.searchsorted(keys, run)
+            met = np.flatnonzero(keys[np.minimum(lo, len(keys) - 1)] == run)
+            lo, copies = lo[met], np.searchsorted(keys, run[met], side="right") - lo[met]
+            piece, met = spread(lo, copies), np.repeat(met, copies)
+            found.append(np.stack([owner[piece], np.searchsorted(first, met, side="right") - 1, met - offset[piece]]))
+        item, doc, start = np.unique(np.concatenate(found, axis=1), axis=1)
+        heads = np.flatnonzero(np.diff(item, prepend=-1))
+        rows = []
+        for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(item)]):
+            own = items[item[a]]
+            slack = len(own) * percent // 100
+            around = np.arange(-slack, len(own) + slack)
+            step = max(_COMPARED // len(around), 1)
+            for c in range(a, b, step):
+                part = slice(c, min(c + step, b))
+                at, of = start[part, None] + around, doc[part, None]
+                inside = (at >= first[of]) & (at < first[of + 1])
+                # Words of other documents count as 0, a name that no word has.
+                edits = edits_inside(own, np.where(inside, names[np.clip(at, 0, len(names) - 1)], np.uint64(0)))
+                near = np.flatnonzero(edits <= slack)
+                rows += [(pdf.doc_id.iloc[d], item_ids[item[a]], e) for d, e in zip(doc[part][near].tolist(), edits[near].tolist())]
         return pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
 
     return texts_of(docs).mapInPandas(by_portion(search), "doc_id long, item_id long, edits int")

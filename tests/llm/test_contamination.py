@@ -42,6 +42,26 @@ def test_planted_passages_are_found(spark):
     assert find_benchmark_items(df, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_all_items_are_found_at_the_threshold(spark):
+    """Made-up items of 1 to 30 words with as many words replaced, dropped or added as 20 % allow, and one more."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    items = [[word() for _ in range(n)] for n in range(1, 31) for _ in range(4)]
+    docs, want = [], {}
+    for i, item in enumerate(items):
+        for changes in (len(item) // 5, len(item) // 5, len(item) // 5 + 1):
+            copy = list(item)
+            for at in sorted(rng.sample(range(len(copy)), changes), reverse=True):
+                copy[at : at + 1] = rng.choice([[word()], [], [copy[at], word()]])
+            docs.append((len(docs), " ".join([word() for _ in range(rng.randrange(9))] + copy + [word() for _ in range(rng.randrange(9))])))
+            edits = _edits(item, docs[-1][1].split())
+            if 100 * edits <= 20 * len(item):
+                want[docs[-1][0], i] = edits
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    assert {(r[0], r[1]): r[2] for r in find_benchmark_items(df, bench).collect()} == want
+
+
 def test_edits_inside():
     rng = np.random.default_rng(2)
     for _ in range(50):
