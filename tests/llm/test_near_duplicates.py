@@ -2,10 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halyard.llm.near_duplicates import near_duplicate_groups
+from halyard.llm import near_duplicates
+from halyard.llm.near_duplicates import near_duplicate_groups, overlaps, spanning_pairs
 
 
 def _expected(rows, percent=85):
@@ -53,6 +55,41 @@ def test_groups_match_all_pairs(spark):
     assert got == _expected(rows)
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 20000])
+def test_links_between_documents_that_are_not_near_the_hub(spark, monkeypatch, block):
+    """Made-up pages with one long common part: only those with the shortest own part are near all others."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
+    rows = []
+    for site in range(8):
+        common = [f"s{site}c{k}" for k in range(304)]
+        for page in range(70):
+            own = 22 if page % 35 == 7 else 28
+            rows.append((len(rows), " ".join(common + [f"s{site}p{page}w{k}" for k in range(own)])))
+    got = {r[0]: tuple(r[1:]) for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == _expected(rows)
+
+
+def test_overlaps_and_spanning_pairs():
+    rng = np.random.default_rng(4)
+    for top in (30, 400, 5000):
+        x, y = ([np.unique(rng.integers(0, top, rng.integers(0, 60))) for _ in range(n)] for n in (40, 30))
+        shared = overlaps(x, y)
+        assert shared.tolist() == [[len(np.intersect1d(a, b)) for b in y] for a in x]
+        near = shared > np.quantile(shared, 0.97)
+        pairs = spanning_pairs(near)
+        assert len(pairs) < 70 and all(near[p] for p in pairs)
+        reach = lambda cells: _expected_roots([(a, 40 + b) for a, b in cells], 70)
+        assert reach(pairs) == reach(np.argwhere(near).tolist())
+
+
+def _expected_roots(pairs, n):
+    root = list(range(n))
+    for _ in range(n):
+        for a, b in pairs:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
 @pytest.mark.parametrize("rows", [[], [(4, None), (5, "")]])
 def test_tables_without_words(spark, rows):
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
