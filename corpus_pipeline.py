@@ -26,8 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return docs.join(near_duplicate_groups(docs).where("kept"), "doc_id", "left_semi")
+    """Keep one document of each group of near copies, which share 80 % of their shingles or more."""
+    return docs.join(near_duplicate_groups(docs, percent=80).where("kept"), "doc_id", "left_semi")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
