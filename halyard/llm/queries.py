@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halyard.llm.alignment import align_tokens
 from halyard.llm.archives import archived_pages
 from halyard.llm.code_search import nearest_codes, sign_code
 from halyard.llm.contamination import find_benchmark_items
@@ -12,7 +13,9 @@ from halyard.llm.language import predict_language, train_language_model
 from halyard.llm.near_duplicates import near_duplicate_groups
 from halyard.llm.personal_data import find_personal_data
 from halyard.llm.pieces import encode_pieces
+from halyard.llm.quality import score_quality, train_quality_model
 from halyard.llm.recompression import remove_repeated_passages
+from halyard.llm.spelling import group_spellings, word_counts
 from halyard.llm.suffix_dedup import remove_earlier_strings
 from halyard.llm.training_order import write_training_order
 from halyard.runtime import run_folder, table_path
@@ -23,7 +26,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Documents that the language model never learns from: a quarter, by a hash of the id."""
+    """Documents that no model learns from: a quarter, by a hash of the id."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
@@ -78,3 +81,20 @@ def documents_in_training_order(spark: SparkSession, data_dir: str) -> DataFrame
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding gives the text back."""
     return encode_pieces(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, whether it was held out of training, and the verdict at 0.7."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    found = score_quality(docs, train_quality_model(docs, labels.where(~held_out()), ["n_chars"]))
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent words of all documents, a letter lost in about one of 97, led back to the likely spelling."""
+    return group_spellings(word_counts(_table(spark, data_dir, "documents"), slip_in=97))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers overlap in each document."""
+    return align_tokens(_table(spark, data_dir, "documents"))
