@@ -7,19 +7,17 @@ weights at zero) and calibrated by one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halyard.llm.words import by_portion, texts_of
+from halyard.llm.words import by_portion, text_column, texts_of
 
 FEATURES = 1 << 13
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +84,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 400) -> Langua
 
     Document frequencies are counted over all rows. The classifier is fitted
     on about ``per_language`` rows of each language, chosen by a hash of the
-    id. Raises ValueError without any labelled text.
+    id. Without any labelled text the model knows no language.
     """
     rows = labelled.select("doc_id", "text", "lang").dropna()
 
@@ -103,7 +101,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 400) -> Langua
         docs[r[0]] = r[1]
     sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)))
     idf = np.log((1 + docs[-1]) / (1 + docs[:-1])) + 1
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     draw = (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) + 0.5) / (1 << 20)
@@ -117,20 +115,29 @@ def train_language_model(labelled: DataFrame, per_language: int = 400) -> Langua
     return fit([r[1:] for r in drawn], idf)
 
 
-def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Language of every whole text: doc_id, lang_pred and score (0 to 1).
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """The language of a whole text as a struct of lang_pred and score (0 to 1).
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is
+    every text if the model knows no language.
     """
 
     def predict(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for doc, text in zip(pdf.doc_id, pdf.text):
-            if text is None or not _LETTER.search(text):
-                out.append((doc, "und", 0.0))
+        for text in pdf.text:
+            if not text or not model.languages or not any(map(str.isalpha, text)):
+                out.append(("und", 0.0))
                 continue
             p = model.probabilities(*ngram_counts(text))
-            out.append((doc, model.languages[int(p.argmax())], float(p.max())))
-        return pd.DataFrame(out, columns=["doc_id", "lang_pred", "score"])
+            out.append((model.languages[int(p.argmax())], float(p.max())))
+        return pd.DataFrame(out, columns=["lang_pred", "score"])
+
+    return text_column(predict, "lang_pred string, score double")(text)
+
 
-    return texts_of(docs).mapInPandas(by_portion(predict), "doc_id long, lang_pred string, score double")
+def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Language of every whole text: doc_id, lang_pred and score, as :func:`language_of` gives them.
+
+    Other columns of ``docs`` are ignored; repeated rows are returned each time.
+    """
+    return texts_of(docs).select("doc_id", language_of(F.col("text"), model).alias("found")).select("doc_id", "found.*")

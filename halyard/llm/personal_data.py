@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import re
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from halyard.llm.words import by_portion, texts_of
+from halyard.llm.words import text_column, texts_of
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
@@ -98,14 +99,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of what the fixed patterns find, in order."""
     out = [(a, 0, b) for a, b in _emails(text)]
     if _DIGIT.search(text):
-        out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
         out += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if _is_card(m[0])]
         if "+" in text:
             out += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 9 <= len(_DIGIT.findall(m[0])) <= 15]
     return sorted(out)
 
 
-@cache
 def _shape(word: str) -> tuple[str, ...]:
     """Word-shape features: character classes, their order and the length."""
     runs = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "x", re.sub(r"\d", "9", word)))
@@ -116,6 +116,11 @@ def _shape(word: str) -> tuple[str, ...]:
     return (f"runs {changes}", f"size {size} {kind}", f"digits {kind}")
 
 
+#: Shapes of short words are kept; longer ones are rare and each is looked at anew.
+_kept_shape = lru_cache(maxsize=50_000)(_shape)
+_SHORT = 80
+
+
 class ShapeTagger:
     """A linear-chain conditional random field; label 0 means no personal data."""
 
@@ -123,7 +128,7 @@ class ShapeTagger:
         self.features: dict[str, int] = {}
 
     def _ids(self, words: list[str], learn: bool = False) -> np.ndarray:
-        shapes = [_shape(w if len(w) < 80 else w[:80]) for w in words]
+        shapes = [_kept_shape(w) if len(w) < _SHORT else _shape(w) for w in words]
         rows = []
         for i, own in enumerate(shapes):
             left, right = (shapes[j][1] if 0 <= j < len(words) else "edge" for j in (i - 1, i + 1))
@@ -233,7 +238,7 @@ def all_spans(texts: list[str], tagger: ShapeTagger) -> list[tuple[list, list]]:
         cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(words)]
         for a, b in zip(cuts, cuts[1:]):
             start, end = words[a].start(), words[b - 1].end()
-            if labels[a] and _DIGIT.search(texts[i], start, end) and (KINDS[labels[a] - 1] != "card" or _is_card(texts[i][start:end])) and all(end <= s or e <= start for s, _, e in base[i]):
+            if labels[a] and _MARK.search(texts[i], start, end) and (KINDS[labels[a] - 1] != "card" or _is_card(texts[i][start:end])) and all(end <= s or e <= start for s, _, e in base[i]):
                 more[i].append((start, int(labels[a]) - 1, end))
     return [(b, sorted(b + m)) for b, m in zip(base, more)]
 
@@ -242,27 +247,34 @@ def _written(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Personal data in every whole text (doc_id, text); a null text has none.
+def personal_data_of(text: Column) -> Column:
+    """Personal data in a whole text, as a struct; a null text has none.
 
-    Returns doc_id; n_email, n_ip, n_card and n_phone, the counts of pattern
-    matches; base_sha256, the digest of these as kind:start:end; spans, all
-    matches in that form, with the tagger's; and masked, the text with each
-    span replaced by its kind in brackets (null stays null).
+    n_email, n_ip, n_card and n_phone count pattern matches; base_sha256 is the
+    digest of these as kind:start:end; spans has all matches in that form, with
+    the tagger's; masked is the text with each span replaced by its kind in
+    brackets (null stays null).
     """
     tagger = ShapeTagger().fit(LABELLED_LINES)
 
     def work(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
-        for doc, text, (base, spans) in zip(pdf.doc_id, pdf.text, all_spans([t or "" for t in pdf.text], tagger)):
+        for text, (base, spans) in zip(pdf.text, all_spans([t or "" for t in pdf.text], tagger)):
             counts = [sum(k == i for _, k, _ in base) for i in range(4)]
             masked, at = [], 0
             for a, k, b in spans:
                 if a >= at:
                     masked += [text[at:a], f"[{KINDS[k]}]"]
                 at = max(at, b)
-            rows.append((doc, *counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans), text and "".join([*masked, text[at:]])))
-        return pd.DataFrame(rows, columns=["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "masked"])
+            rows.append((*counts, hashlib.sha256(_written(base).encode()).hexdigest(), _written(spans), text and "".join([*masked, text[at:]])))
+        return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans", "masked"])
+
+    return text_column(work, "n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, masked string")(text)
 
-    schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, masked string"
-    return texts_of(docs).mapInPandas(by_portion(work), schema)
+
+def find_personal_data(docs: DataFrame) -> DataFrame:
+    """Personal data in every whole text: doc_id and the fields of :func:`personal_data_of`.
+
+    Other columns of ``docs`` are ignored; repeated rows are returned each time.
+    """
+    return texts_of(docs).select("doc_id", personal_data_of(F.col("text")).alias("found")).select("doc_id", "found.*")

@@ -25,8 +25,11 @@ from halyard.llm.words import by_portion, texts_of
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Encoded words, and pairs of pieces, that a worker process keeps between batches.
-KEPT_WORDS = 1_000_000
+#: Bytes of encoded words that a worker process keeps between batches, about; and pairs of pieces.
+KEPT_BYTES = 48 << 20
+KEPT_PAIRS = 250_000
+#: Memory of a kept word besides its letters: its text object, its place in the index and its ids.
+_WORD_BYTES = 180
 
 
 @dataclass
@@ -68,12 +71,23 @@ class PieceEncoder:
             tails.setdefault(piece[-2:], {1}).add(len(piece))
         self.tails = {tail: sorted(sizes, reverse=True) for tail, sizes in tails.items()}
         self.fits: dict[tuple[str, str], bool] = {}
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.flat: list[np.ndarray] = [np.empty(0, np.int32)]
         self.sizes: list[np.ndarray] = [np.empty(0, np.int64)]
+        self.uses = np.empty(0, np.int64)
+        self.held = 0
+
+    def _forget(self) -> None:
+        """Keep the most used words, up to half the bytes allowed; the rest is encoded anew when it comes again."""
+        words, sizes = list(self.index), self.sizes[0]
+        room = np.array([len(w) for w in words]) + _WORD_BYTES
+        order = np.argsort(-self.uses, kind="stable")
+        order = order[np.cumsum(room[order]) <= KEPT_BYTES // 2]
+        begins = np.cumsum(sizes) - sizes
+        self.flat = [self.flat[0][spread(begins[order], sizes[order])]]
+        self.sizes, self.uses = [sizes[order]], self.uses[order] // 2
+        self.index = {words[i]: at for at, i in enumerate(order.tolist())}
+        self.held = int(room[order].sum())
 
     def _merged(self, text: str) -> list[str]:
         """Join the best-scored neighbours until none is a piece; the leftmost goes first."""
@@ -92,7 +106,7 @@ class PieceEncoder:
     def _fit(self, left: str, right: str) -> bool:
         key = (left, right)
         if key not in self.fits:
-            if len(self.fits) > KEPT_WORDS:
+            if len(self.fits) > KEPT_PAIRS:
                 self.fits.clear()
             self.fits[key] = self._merged(left + right) == [p for p in key if p]
         return self.fits[key]
@@ -127,6 +141,7 @@ class PieceEncoder:
                 else:
                     path += [byte_ids[b] for b in reversed(piece.encode())]
             self.index[word] = len(self.index)
+            self.held += len(word) + _WORD_BYTES
             out += reversed(path)
             sizes.append(len(path))
             before = word
@@ -135,16 +150,18 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Piece ids of each text; none for a null or empty one."""
-        if len(self.index) > KEPT_WORDS:
+        if self.held > KEPT_BYTES:
             self._forget()
         split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn(sorted({w for words in split for w in words} - self.index.keys()))
         self.flat, self.sizes = [np.concatenate(self.flat)], [np.concatenate(self.sizes)]
         flat, sizes = self.flat[0], self.sizes[0]
         begins, find = np.cumsum(sizes) - sizes, self.index.__getitem__
+        self.uses = np.append(self.uses, np.zeros(len(sizes) - len(self.uses), np.int64))
         out = []
         for words in split:
             at = np.fromiter(map(find, words), np.int64, len(words))
+            np.add.at(self.uses, at, 1)
             out.append(flat[spread(begins[at], sizes[at])])
         return out
 

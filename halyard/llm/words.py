@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halyard.runtime import run_folder
 
@@ -73,6 +74,25 @@ def by_portion(work: Callable[[pd.DataFrame], pd.DataFrame], column: str = "text
     return run
 
 
+def text_column(work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Callable[[Column], Column]:
+    """A struct column that ``work`` makes from a text column, about two
+    megabytes at a time; it sees a frame with the column ``text``. Other columns
+    of the table stay where they are. It runs once a row, wherever it is used."""
+
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.concat(by_portion(work)([texts.to_frame("text")]), ignore_index=True)
+
+    return F.pandas_udf(run, schema).asNondeterministic()
+
+
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     """The columns every text operator reads; rows without a doc_id are left out."""
     return docs.select("doc_id", "text", *more).where("doc_id IS NOT NULL")

@@ -23,7 +23,7 @@ def _expected(text):
     for rank, (kind, pattern) in enumerate(PLAIN.items()):
         for m in re.finditer(pattern, text or ""):
             digits = re.sub(r"\D", "", m[0])
-            if kind == "ip" and any(int(p) > 255 for p in m[0].split(".")):
+            if kind == "ip" and any(float(p) > 255 for p in m[0].split(".")):
                 continue
             if kind == "card" and not (12 <= len(digits) <= 19 and _luhn(digits)):
                 continue
@@ -37,7 +37,7 @@ def test_patterns_match_plain_expressions(spark):
     """Random strings made up of the characters that the patterns care about."""
     rng = random.Random(9)
     pieces = ["@", ".", "a", "-", "+", " ", "1", "255.", "4556737586899855", "+1 (212) 555-0147", "x.y@z.example", "é", "\n", "%", "00"]
-    texts = [None, "", "9" * 8_000, "a" * 8_000 + "@", "1." * 2_000] + ["".join(rng.choice(pieces) for _ in range(rng.randrange(40))) for _ in range(400)]
+    texts = [None, "", "9" * 8_000, "a" * 8_000 + "@", "1." * 2_000, "0" * 5_000 + "1.2.3.4"] + ["".join(rng.choice(pieces) for _ in range(rng.randrange(40))) for _ in range(400)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in find_personal_data(rows).collect():
         want = _expected(texts[r.doc_id])

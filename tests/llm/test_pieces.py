@@ -4,7 +4,8 @@ import os
 
 from sentencepiece import SentencePieceProcessor
 
-from halyard.llm.pieces import encode_pieces
+from halyard.llm import pieces
+from halyard.llm.pieces import PieceEncoder, PieceVocabulary, encode_pieces
 
 
 def test_same_ids_as_the_library(spark, sf001):
@@ -17,3 +18,14 @@ def test_same_ids_as_the_library(spark, sf001):
         text = texts[r.doc_id]
         assert r.pieces == (model.encode(text) if text else []), text
         assert r.n_pieces == len(r.pieces) and r.exact == ("▁" not in (text or ""))
+
+
+def test_forgetting_words_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(pieces, "KEPT_BYTES", 40_000)
+    monkeypatch.setattr(pieces, "KEPT_PAIRS", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, encoder = SentencePieceProcessor(model_file=path), PieceEncoder(PieceVocabulary.load(path))
+    for i in range(30):
+        texts = [" ".join(f"word{i * k} and{k}" for k in range(60)), None, "and and and"]
+        assert [list(p) for p in encoder.encode(texts)] == [model.encode(t) if t else [] for t in texts]
+    assert len(encoder.index) < 400

@@ -22,3 +22,16 @@ def test_stages_take_effect(spark, sf001):
     assert 9004 not in kept["benchmark"] and 9005 in kept["benchmark"]
     assert kept["personal data"][9005] == 'Thand of the reth, write to [email] and token = "[secret]" then.'
     assert corpus_pipeline.encode_documents(spark, docs, sf001).count() == len(kept["personal data"])
+
+
+def test_empty_tables_and_clashing_columns(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    for name in ("score", "lang_pred", "masked", "found", "kept", "pieces"):
+        docs = docs.withColumn(name, F.lit("x"))
+    for some in (docs.limit(0), docs.where("doc_id < 40")):
+        rows = some
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            rows = corpus_pipeline.stored(stage(spark, rows, sf001), "test")
+            assert rows.columns == docs.columns
+        assert (rows.count() == 0) == (some.count() == 0)
+        assert corpus_pipeline.encode_documents(spark, rows, sf001).count() == rows.count()
