@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.llm.contamination import find_benchmark_items
-from halyard.llm.language import predict_language, train_language_model
+from halyard.llm.language import language_of, train_language_model
 from halyard.llm.near_duplicates import near_duplicate_groups
-from halyard.llm.personal_data import find_personal_data
+from halyard.llm.personal_data import personal_data_of
 from halyard.llm.pieces import encode_pieces
 from halyard.llm.queries import held_out
-from halyard.llm.words import stored
+from halyard.llm.words import stored, unused_name
 from halyard.runtime import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without text in any language; a missing language is filled in."""
-    found = predict_language(docs, train_language_model(docs.where(~held_out()))).where("lang_pred <> 'und'")
-    return docs.join(found, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = unused_name(docs, "found")
+    tagged = docs.withColumn(found, language_of(F.col("text"), train_language_model(docs.where(~held_out()))))
+    known = tagged.where(F.col(found).lang_pred != "und")
+    return known.withColumn("lang", F.coalesce("lang", F.col(found).lang_pred)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +40,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    masked = find_personal_data(docs).select("doc_id", "masked")
-    changed = docs.drop("text", "n_chars").join(masked, "doc_id").withColumnRenamed("masked", "text")
+    found = unused_name(docs, "found")
+    changed = docs.withColumn(found, personal_data_of(F.col("text"))).withColumn("text", F.col(found).masked)
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
