@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # Accepted shapes after trimming spaces: optional sign, digits, and for money
 # at most two decimal places.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+MONEY_TEXT = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _trimmed(text: Column) -> Column:

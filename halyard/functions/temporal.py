@@ -9,6 +9,8 @@ Formats are parameters; the defaults are the sheets' formats.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,15 +19,22 @@ PERFORMANCE_DATE_FORMAT = "M/d/yyyy"
 
 # A clock time HH:mm:ss with hours 0-23, and a duration H:mm:ss whose hours
 # may be any number of digits.
-CLOCK_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
-DURATION_TEXT = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
+CLOCK_TEXT = r"^([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+DURATION_TEXT = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\z"
 
 _EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
+# Text that each part of a date format takes.
+_PART_TEXT = {"d": "[0-9]{1,2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "MM": "[0-9]{2}", "MMM": "[A-Za-z]{3}",
+              "yy": "[0-9]{2}", "yyyy": "[0-9]{4}"}
+
+
 def parse_date(text: Column, fmt: str) -> Column:
-    """Date from text in ``fmt``; NULL for other shapes or impossible dates."""
-    return F.try_to_date(text, fmt)
+    """Date from text in ``fmt``; NULL for other shapes or impossible dates.
+    Spark's parser alone also takes more digits and a sign."""
+    shape = re.sub("[A-Za-z]+", lambda part: _PART_TEXT[part[0]], fmt)
+    return F.when(text.rlike(rf"^{shape}\z"), F.try_to_date(text, fmt))
 
 
 def _hms_seconds(text: Column, pattern: str) -> Column:

@@ -415,3 +415,22 @@ JOINED_ROWS_LEFT_SQL = ("WITH " + _LOGIN_CTE + "," + _PERF_CTE + _JOINED_SELECT
 
 JOINED_ROWS_RIGHT_SQL = ("WITH " + _LOGIN_CTE + "," + _PERF_CTE + _JOINED_SELECT +
                          " FROM login AS l RIGHT JOIN perf AS p ON l.agent = p.agent")
+
+
+def agent_staffing_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct agents logged in during each clock hour, and their hours together."""
+    return plan.staffing_per_hour(plan.session_spans(_login(spark, data_dir)))
+
+
+# Every covered second of every agent, counted once.
+AGENT_STAFFING_PER_HOUR_SQL = "WITH " + _LOGIN_CTE + """,
+spans AS (
+  SELECT agent, CAST(epoch(login_time) AS BIGINT) AS s,
+    CAST(epoch(CASE WHEN logout_time < login_time THEN logout_time + INTERVAL 1 DAY ELSE logout_time END) AS BIGINT) AS e
+  FROM login WHERE agent IS NOT NULL AND login_time IS NOT NULL AND logout_time IS NOT NULL
+),
+seconds AS (SELECT DISTINCT agent, unnest(range(s, e)) AS second FROM spans)
+SELECT make_timestamp(second // 3600 * 3600000000) AS hour_start, COUNT(DISTINCT agent) AS agents,
+       COUNT(*) / 3600.0 AS agent_hours
+FROM seconds GROUP BY second // 3600
+"""

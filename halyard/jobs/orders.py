@@ -286,3 +286,34 @@ def order_stream_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_STREAM_TO_CSV_SQL = DECODE_ORDER_MESSAGES_SQL
+
+
+def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, data_dir, "restaurant_orders")
+
+
+def dishes_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of dishes that share orders, with support and lift."""
+    return plan.dishes_together(_order_lines(spark, data_dir))
+
+
+DISHES_ORDERED_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT order_number, item_name FROM restaurant_orders
+  WHERE order_number IS NOT NULL AND item_name IS NOT NULL
+),
+n AS (SELECT COUNT(DISTINCT order_number) AS n FROM baskets),
+dish AS (SELECT item_name, COUNT(*) AS n FROM baskets GROUP BY item_name),
+pairs AS (
+  SELECT a.item_name AS dish_a, b.item_name AS dish_b, COUNT(*) AS orders
+  FROM baskets AS a JOIN baskets AS b ON a.order_number = b.order_number AND a.item_name < b.item_name GROUP BY 1, 2
+)
+SELECT dish_a, dish_b, orders, orders / n.n AS support, orders / n.n / ((x.n / n.n) * (y.n / n.n)) AS lift
+FROM pairs JOIN dish AS x ON x.item_name = dish_a JOIN dish AS y ON y.item_name = dish_b, n
+"""
+
+
+def dish_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each dish over the last 28 days beside what the days before let expect."""
+    return plan.demand_forecast(_order_lines(spark, data_dir))

@@ -86,6 +86,11 @@ def playlist_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.daily_changes(_docs(spark, data_dir))
 
 
+def playlist_track_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many consecutive fetches each track stayed in each playlist."""
+    return plan.track_tenure(_docs(spark, data_dir))
+
+
 def song_first_added(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest added time and number of playlists per song."""
     return plan.song_first_added(_items(spark, data_dir))
@@ -135,9 +140,11 @@ def playlist_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = run_folder(spark, "playlist_raw_landing")
     written = write_named_files(named, f"{zone}/raw")
     written.write.mode("overwrite").parquet(f"{zone}/written")
-    stored = spark.read.option("wholetext", "true").text(f"{zone}/raw").select(
+    stored = spark.read.text(f"{zone}/raw", wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
-    return named.select("path", "file_name").join(stored, "file_name").select("path", "file_name", "body")
+    # An empty file gives no row.
+    return named.select("path", "file_name").join(stored, "file_name", "left").select(
+        "path", "file_name", F.coalesce("body", F.lit("")).alias("body"))
 
 
 def land_for_etl(spark: SparkSession, files: DataFrame, zone: str) -> DataFrame:
@@ -345,3 +352,23 @@ seen AS (
 SELECT a.album_id, COALESCE(s.songs_seen, 0) AS songs_seen, a.album_total_tracks AS total_tracks
 FROM albums AS a LEFT JOIN seen AS s USING (album_id) WHERE a.album_id IS NOT NULL
 """
+
+PLAYLIST_TRACK_TENURE_SQL = "WITH " + _ITEMS_CTE + """,
+fetches AS (
+  SELECT playlist_id, path, ROW_NUMBER() OVER (PARTITION BY playlist_id ORDER BY landed_at, path) AS nth,
+         COUNT(*) OVER (PARTITION BY playlist_id) AS latest
+  FROM docs WHERE playlist_id IS NOT NULL
+),
+held AS (
+  SELECT DISTINCT f.playlist_id, json_extract_string(i.item, '$.track.id') AS track_id, nth, latest
+  FROM items AS i JOIN fetches AS f USING (path) WHERE json_extract_string(i.item, '$.track.id') IS NOT NULL
+),
+runs AS (
+  SELECT *, nth - ROW_NUMBER() OVER (PARTITION BY playlist_id, track_id ORDER BY nth) AS run FROM held
+),
+stays AS (
+  SELECT playlist_id, track_id, COUNT(*) AS n, MAX(nth) = MAX(latest) AS current FROM runs GROUP BY playlist_id, track_id, run
+)
+SELECT playlist_id, track_id, COUNT(*) AS stays, MAX(n) AS longest_stay, MAX(CASE WHEN current THEN n ELSE 0 END) AS current_stay
+FROM stays GROUP BY playlist_id, track_id
+"""

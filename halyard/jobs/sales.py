@@ -211,3 +211,25 @@ SELECT y.productline, y.year_id, y.sales, p.sales AS prev_sales,
        CASE WHEN p.sales <> 0 THEN CAST(y.sales AS DOUBLE) / CAST(p.sales AS DOUBLE) - 1 END AS growth
 FROM y LEFT JOIN y AS p ON p.productline IS NOT DISTINCT FROM y.productline AND p.year_id + 1 = y.year_id
 """
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each customer bought."""
+    return plan.customer_scores(plan.sales_order_dedup(_sales(spark, data_dir)))
+
+
+CUSTOMER_RFM_SCORES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (ordernumber, orderlinenumber) * FROM sales_order
+),
+customers AS (
+  SELECT phone, COUNT(DISTINCT ordernumber) AS orders, CAST(SUM(sales) AS DECIMAL(22,2)) AS revenue,
+    MAX(CASE WHEN year_id IS NOT NULL AND month_id IS NOT NULL THEN year_id * 100 + month_id END) AS ym
+  FROM lines WHERE phone IS NOT NULL GROUP BY phone
+)
+SELECT phone, CAST(ym // 100 AS INT) AS last_year, CAST(ym % 100 AS INT) AS last_month, orders, revenue,
+  CAST(ceil(5 * CAST(SUM(1) OVER (ORDER BY ym NULLS FIRST RANGE UNBOUNDED PRECEDING) AS BIGINT) / COUNT(*) OVER ()) AS INT),
+  CAST(ceil(5 * CAST(SUM(1) OVER (ORDER BY orders RANGE UNBOUNDED PRECEDING) AS BIGINT) / COUNT(*) OVER ()) AS INT),
+  CAST(ceil(5 * CAST(SUM(1) OVER (ORDER BY revenue NULLS FIRST RANGE UNBOUNDED PRECEDING) AS BIGINT) / COUNT(*) OVER ()) AS INT)
+FROM customers
+"""

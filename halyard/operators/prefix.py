@@ -68,3 +68,29 @@ def previous_in_order(
     linked = last.select(*group, bucket, F.lag("_last").over(across).alias("_prev_bucket"))
     joined = with_prev.join(linked, [*group, bucket], "left")
     return joined.withColumn(name, F.coalesce("_prev_inside", "_prev_bucket")).drop("_prev_inside", "_prev_bucket")
+
+
+def number_in_order(df: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], name: str) -> DataFrame:
+    """Add ``name``: the 0-based place of each row in its ``group`` under
+    ``order``, without gaps. ``bucket`` is as in :func:`previous_in_order`: rows
+    are numbered inside buckets, and the sizes of earlier buckets are added."""
+    inside = Window.partitionBy(*group, bucket).orderBy(*order)
+    earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = df.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("_size"))
+    before = sizes.select(*group, bucket, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    numbered = df.withColumn("_inside", F.row_number().over(inside) - 1).join(before, [*group, bucket])
+    return numbered.withColumn(name, F.col("_inside") + F.col("_before")).drop("_inside", "_before")
+
+
+def unbroken_runs(df: DataFrame, group: Sequence[str], seq: str, block: int = 4096) -> DataFrame:
+    """The runs of consecutive ``seq`` numbers in each ``group``: its columns,
+    ``first`` and ``last``. Numbers must not repeat within a group. Runs are
+    found inside blocks of numbers, and those that touch are then joined."""
+    blocks = df.select(*group, seq, F.expr(f"`{seq}` div {int(block)}").alias("_block"))
+    inside = Window.partitionBy(*group, "_block").orderBy(seq)
+    pieces = (blocks.withColumn("_run", F.col(seq) - F.row_number().over(inside))
+              .groupBy(*group, "_block", "_run").agg(F.min(seq).alias("first"), F.max(seq).alias("last")))
+    across = Window.partitionBy(*group).orderBy("first")
+    begins = F.coalesce(F.col("first") != F.lag("last").over(across) + 1, F.lit(True))
+    return (pieces.withColumn("_begins", begins.cast("int")).withColumn("_run", F.sum("_begins").over(across))
+            .groupBy(*group, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run"))

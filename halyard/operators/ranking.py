@@ -40,3 +40,21 @@ def dense_rank_desc(df: DataFrame, group: Sequence[str], value: str, name: str =
     last, as an int column."""
     w = Window.partitionBy(*group).orderBy(F.col(value).desc_nulls_last())
     return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+
+
+def rows_not_larger(df: DataFrame, value: str, name: str) -> DataFrame:
+    """For each distinct ``value`` (NULL is the smallest), how many rows have
+    one that is not larger, as ``name``.
+
+    The distinct values are sorted over many tasks by range. Each task adds up
+    its own counts, and one row per task carries the sums of earlier ranges, so
+    no task orders all values. Needs the session's checkpoint folder."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows")).repartitionByRange(F.col(value).asc_nulls_first())
+    # Stored, because another run of the same plan may draw other ranges.
+    ranged = counts.withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("_range").agg(F.sum("_rows").alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_range").orderBy(F.col(value).asc_nulls_first())
+    return ranged.withColumn("_inside", F.sum("_rows").over(inside)).join(sums, "_range").select(
+        value, (F.col("_inside") + F.col("_before")).alias(name))

@@ -9,7 +9,7 @@ hot agent is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.operators.filters import keep_rows
@@ -299,3 +299,22 @@ def rating_model(perf: DataFrame) -> DataFrame:
     features = ["total_chats", "response_time_s", "resolution_time_s", "feedback"]
     scored = fit_and_score(examples, features, "rating", "_holdout", "slno", 1.0, 5.0)
     return scored.select("slno", "prediction")
+
+
+def staffing_per_hour(spans: DataFrame) -> DataFrame:
+    """Agents logged in during each clock hour, and their hours together.
+
+    A session is cut at the full hours. In an agent's hour, sessions that start
+    in the same second count as the longest of them, which leaves at most 3,600
+    to be ordered; each then adds what earlier ones do not cover."""
+    known = spans.where(F.col("agent").isNotNull()).select(
+        "agent", epoch_seconds(F.col("session_start")).alias("start"), epoch_seconds(F.col("session_end")).alias("end"))
+    hour_of = lambda seconds: F.floor(seconds / 3600).cast("bigint")
+    cut = known.where("start < end").select("agent", "start", "end", F.explode(F.sequence(hour_of(F.col("start")), hour_of(F.col("end") - 1))).alias("hour"))
+    parts = cut.groupBy("agent", "hour", F.greatest("start", F.col("hour") * 3600).alias("start")).agg(
+        F.max(F.least("end", (F.col("hour") + 1) * 3600)).alias("end"))
+    earlier = Window.partitionBy("agent", "hour").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    per_agent = parts.withColumn("fresh", fresh).groupBy("hour", "agent").agg(F.sum("fresh").alias("seconds"))
+    hours = per_agent.groupBy("hour").agg(F.count(F.lit(1)).alias("agents"), (F.sum("seconds") / 3600).alias("agent_hours"))
+    return hours.select(at_seconds(F.lit("1970-01-01").cast("date"), F.col("hour") * 3600).alias("hour_start"), "agents", "agent_hours")

@@ -11,13 +11,14 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.functions.json_checks import is_json_type, is_single_json_object, member_path, member_type
 from halyard.operators.dedup import first_by_key
 from halyard.operators.filters import keep_rows
 from halyard.operators.prefix import max_of_earlier
+from halyard.runtime import shared_root
 
 VALUE_SUBJECT = "takeaway-orders-value"
 TOPIC = "takeaway-orders"
@@ -210,3 +211,57 @@ def basket_sizes(decoded: DataFrame) -> DataFrame:
     per_order = (once.where(F.col("order_number").isNotNull())
                  .groupBy("order_number").agg(F.count_distinct("item_name").alias("dishes")))
     return per_order.groupBy("dishes").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def dishes_together(orders: DataFrame, basket_part: int = 256) -> DataFrame:
+    """Pairs of dishes in the same order, how often, and how much more often
+    than by chance. An order with more than ``basket_part`` dishes is paired
+    part by part, so that its pairs are spread over several tasks."""
+    shared_root(orders.sparkSession)
+    baskets = orders.select("order_number", "item_name").dropna().distinct().checkpoint()
+    per_dish = baskets.groupBy("item_name").agg(F.count(F.lit(1)).alias("n"))
+    sizes = baskets.groupBy("order_number").agg(F.count(F.lit(1)).alias("dishes"))
+    n = sizes.count()
+    parts = F.ceil(F.col("dishes") / basket_part).cast("int")
+    sized = baskets.join(sizes, "order_number").withColumn("parts", parts)
+    a = sized.select("order_number", F.col("item_name").alias("dish_a"), F.pmod(F.xxhash64("item_name"), "parts").cast("int").alias("part"))
+    b = sized.select("order_number", F.col("item_name").alias("dish_b"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = a.join(b, ["order_number", "part"]).where("dish_a < dish_b").groupBy("dish_a", "dish_b").agg(F.count(F.lit(1)).alias("orders"))
+    both = (pairs.join(per_dish.select(F.col("item_name").alias("dish_a"), F.col("n").alias("n_a")), "dish_a")
+            .join(per_dish.select(F.col("item_name").alias("dish_b"), F.col("n").alias("n_b")), "dish_b"))
+    support = F.col("orders") / F.lit(float(max(n, 1)))
+    return both.select("dish_a", "dish_b", "orders", support.alias("support"),
+                       (support / (F.col("n_a") / float(max(n, 1)) * (F.col("n_b") / float(max(n, 1))))).alias("lift"))
+
+
+def demand_forecast(orders: DataFrame, horizon: int = 28) -> DataFrame:
+    """Units of each dish over the last ``horizon`` days, forecast from the days before.
+
+    The forecast lies between the dish's mean over all training days and its
+    latest ``horizon`` days of them. How far it leans to the latter is learnt by
+    least squares from every earlier period of that length, each forecast from
+    the days before it, so no day is used before it has passed."""
+    shared_root(orders.sparkSession)
+    day = F.to_date(F.try_to_timestamp("order_date", F.lit("dd/MM/yyyy HH:mm")))
+    rows = orders.where(F.col("item_name").isNotNull()).select("item_name", day.alias("day"), F.coalesce("quantity", F.lit(0)).alias("units"))
+    daily = rows.where(F.col("day").isNotNull()).groupBy("item_name", "day").agg(F.sum("units").alias("units")).checkpoint()
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    days = (last - first).days + 1 - horizon if last else 0
+    # Period 0 is the one to forecast, period 1 the latest before it, and so on.
+    period = F.expr(f"date_diff(date'{last or '1970-01-01'}', day) div {horizon}")
+    sums = daily.groupBy("item_name", period.alias("period")).agg(F.sum("units").alias("units"))
+    dishes = sums.groupBy("item_name").agg(F.max("period").alias("oldest")).where("oldest >= 1").select(
+        "item_name", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(max(days, 0) // horizon + 1).cast("bigint"))).alias("period"))
+    older = Window.partitionBy("item_name").orderBy(F.col("period").desc())
+    known = dishes.join(sums, ["item_name", "period"], "left").withColumn("units", F.coalesce("units", F.lit(0)))
+    before = F.lit(days) - F.col("period") * horizon
+    seen = known.select(
+        "item_name", "period", "units", F.lag("units").over(older).alias("latest"),
+        (F.sum("units").over(older.rowsBetween(Window.unboundedPreceding, -1)) * horizon / F.greatest(before, F.lit(1))).alias("mean"),
+        before.alias("before")).checkpoint()
+    drift = F.col("latest") - F.col("mean")
+    top, bottom = seen.where((F.col("period") > 0) & (F.col("before") >= horizon)).agg(
+        F.sum((F.col("units") - F.col("mean")) * drift), F.sum(drift * drift)).first()
+    lean = min(max(top / bottom, 0.0), 1.0) if bottom else 0.0
+    return seen.where("period = 0").select("item_name", F.col("units").cast("bigint").alias("actual_units"),
+                                           (F.col("mean") + drift * lean).cast("double").alias("forecast_units"))

@@ -16,9 +16,9 @@ from halyard.operators.dedup import first_by_key
 from halyard.operators.filters import keep_rows
 from halyard.operators.graph import bfs_hops, connected_components
 from halyard.operators.models import fit_and_score
-from halyard.operators.prefix import previous_in_order
+from halyard.operators.prefix import number_in_order, previous_in_order, unbroken_runs
 from halyard.operators.ranking import top_k
-from halyard.functions.json_checks import is_single_json_object
+from halyard.functions.json_checks import STRING_TYPE, is_single_json_object, member_type
 from halyard.runtime import shared_root
 from halyard.sources.documents import bad_file_reason
 
@@ -35,9 +35,9 @@ ALBUM_DDL = ("album_id string, album_name string, album_release_date string, alb
 ARTIST_DDL = "artist_id string, artist_name string, external_url string"
 
 # Shapes of a release date by precision: year, year-month, full date.
-YEAR_TEXT = r"^[0-9]{4}$"
-MONTH_TEXT = r"^[0-9]{4}-[0-9]{2}$"
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+YEAR_TEXT = r"^[0-9]{4}\z"
+MONTH_TEXT = r"^[0-9]{4}-[0-9]{2}\z"
+DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def playlist_items(items: DataFrame) -> DataFrame:
@@ -122,7 +122,8 @@ def song_added_times(song_rows: DataFrame) -> DataFrame:
 
 
 def landing_file_ids(files: DataFrame) -> DataFrame:
-    web = F.get_json_object("body", "$.external_urls.web")
+    urls = F.try_parse_json(F.get_json_object("body", "$.external_urls"))
+    web = F.when(member_type(urls, "web") == STRING_TYPE, F.try_variant_get(urls, "$.web", "string"))
     is_doc = is_single_json_object(F.col("body"))
     return files.select("path", F.substring_index("path", "/", -1).alias("file_name"),
                         F.when(is_doc, F.substring_index(web, "/", -1)).alias("playlist_id"))
@@ -244,3 +245,22 @@ def popularity_model(items: DataFrame) -> DataFrame:
     features = ["duration_ms", "explicit", "artist_count", "album_tracks", "release_year"]
     scored = fit_and_score(examples, features, "popularity", "_holdout", "song_id", 0.0, 100.0)
     return scored.select("song_id", F.col("prediction").alias("predicted_popularity"))
+
+
+def track_tenure(docs: DataFrame) -> DataFrame:
+    """How long tracks stay in playlists, counted in consecutive fetches.
+
+    Fetches are numbered per playlist; a stay is a run of numbers whose fetches
+    all hold the track."""
+    shared_root(docs.sparkSession)
+    ids = F.filter(F.transform("doc.tracks.items", lambda i: i["track"]["id"]), lambda x: x.isNotNull())
+    fetches = (docs.where(F.col("playlist_id").isNotNull())
+               .select("playlist_id", "path", "landed_at", F.array_distinct(ids).alias("tracks"), F.to_date("landed_at").alias("_day")).checkpoint())
+    numbered = number_in_order(fetches.drop("tracks"), ["playlist_id"], "_day", ["landed_at", "path"], "fetch")
+    latest = numbered.groupBy("playlist_id").agg(F.max("fetch").alias("latest"))
+    held = numbered.select("path", "playlist_id", "fetch").join(fetches.select("path", F.explode("tracks").alias("track_id")), "path")
+    stays = unbroken_runs(held, ["playlist_id", "track_id"], "fetch").join(latest, "playlist_id")
+    length = F.col("last") - F.col("first") + 1
+    return stays.groupBy("playlist_id", "track_id").agg(
+        F.count(F.lit(1)).alias("stays"), F.max(length).alias("longest_stay"),
+        F.max(F.when(F.col("last") == F.col("latest"), length).otherwise(0)).alias("current_stay"))

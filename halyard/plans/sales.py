@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from halyard.functions.numbers import is_bad_integer, is_bad_money, parse_integer, parse_money
 from halyard.operators.dedup import count_copies
 from halyard.operators.filters import keep_rows
-from halyard.operators.ranking import dense_rank_desc, keep_group_max, top_k
+from halyard.operators.ranking import dense_rank_desc, keep_group_max, rows_not_larger, top_k
+from halyard.runtime import shared_root
 from halyard.sources.csv_lines import data_lines, field_count, split_fields
 
 # The 21 sales columns in file order (the last header, DEALSIZE, loads as
@@ -177,3 +178,24 @@ def sales_yoy_growth_by_productline(sales: DataFrame) -> DataFrame:
                          & (yearly["year_id"] == prev["p_year"]), "left")
     growth = F.when(F.col("prev_sales") != 0, F.col("sales").cast("double") / F.col("prev_sales").cast("double") - 1)
     return joined.select("productline", "year_id", "sales", "prev_sales", growth.alias("growth"))
+
+
+def customer_scores(lines: DataFrame) -> DataFrame:
+    """Rate each customer (phone) from 1 to 5 by the month of the last order,
+    the number of orders and the revenue, from sales lines without copies.
+
+    A score is five times the share of customers that do not do better, rounded
+    up, so equal customers score alike and the best score 5."""
+    shared_root(lines.sparkSession)
+    month = F.when(F.col("year_id").isNotNull() & F.col("month_id").isNotNull(), F.struct("year_id", "month_id"))
+    customers = lines.where(F.col("phone").isNotNull()).groupBy("phone").agg(
+        F.max(month).alias("last"), F.count_distinct("ordernumber").alias("orders"),
+        F.sum("sales").cast("decimal(22,2)").alias("revenue")).checkpoint()
+    n = customers.count()
+    scored = customers
+    for value, score in (("last", "recency_score"), ("orders", "frequency_score"), ("revenue", "monetary_score")):
+        ranks = rows_not_larger(customers, value, "_rows").select(F.col(value).alias("_value"), "_rows")
+        scored = scored.join(ranks, F.col(value).eqNullSafe(F.col("_value"))).withColumn(
+            score, F.expr(f"(5 * _rows + {n - 1}) div {max(n, 1)}").cast("int")).drop("_value", "_rows")
+    return scored.select("phone", F.col("last.year_id").alias("last_year"), F.col("last.month_id").alias("last_month"),
+                         "orders", "revenue", "recency_score", "frequency_score", "monetary_score")

@@ -141,10 +141,10 @@ def decoded_to_csv(
     and the checkpoint agree), so a restart adds no rows. Returns the files
     read back with the decoded schema."""
     decoded = decode_valid(check_messages(stream, schema, header_bytes))
-    query = (decoded.writeStream.format("csv").option("header", "true")
+    query = (decoded.writeStream.format("csv").option("header", "true").option("escape", '"')
              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
              .option("path", folder).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in decoded.schema.fields)
-    return spark.read.schema(ddl).option("header", "true").csv(folder)
+    return spark.read.schema(ddl).option("header", "true").option("multiLine", "true").option("escape", '"').csv(folder)

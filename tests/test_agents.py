@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from halyard.plans import agents as plan
 from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
+    ("agent_staffing_per_hour", jobs.AGENT_STAFFING_PER_HOUR_SQL),
     ("agent_login_load", jobs.AGENT_LOGIN_LOAD_SQL),
     ("agent_performance_load", jobs.AGENT_PERFORMANCE_LOAD_SQL),
     ("agent_login_bad_rows", jobs.AGENT_LOGIN_BAD_ROWS_SQL),
@@ -95,7 +97,29 @@ def test_partition_filter_prunes(spark, sf01):
     table = jobs.agent_login_partitioned(spark, sf01)
     agent = table.where(F.col("agent").isNotNull()).select("agent").first()["agent"]
     text = table.where(F.col("agent") == agent)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(agent" in text
+    assert re.search(r"PartitionFilters: \[[^\]]*agent#", text)
+
+
+def test_staffing_counts_covered_time_once(spark):
+    day = "2-Jul-24"
+    rows = [(1, "a", day, "09:30:00", "11:15:00"), (2, "a", day, "10:00:00", "10:30:00"), (3, "a", day, "10:45:00", "11:30:00"),
+            (3, "a", day, "10:45:00", "11:30:00"), (4, "b", day, "10:00:00", "10:00:00"), (5, "b", day, "23:30:00", "00:15:00"),
+            (6, None, day, "09:00:00", "12:00:00"), (7, "c", "x", "09:00:00", "12:00:00")]
+    raw = spark.createDataFrame([(*r, "-") for r in rows], plan.LOGIN_STAGED_DDL)
+    got = sorted((r.hour_start.day, r.hour_start.hour, r.agents, r.agent_hours)
+                 for r in plan.staffing_per_hour(plan.session_spans(plan.type_login(raw))).collect())
+    assert got == [(2, 9, 1, 0.5), (2, 10, 1, 1.0), (2, 11, 1, 0.5), (2, 23, 1, 0.5), (3, 0, 1, 0.25)]
+
+
+def test_dates_and_times_take_no_other_text(spark):
+    logins = ["7-Sep-24", "07-Sep-24", "007-Sep-24", "7-Sep-24\n", "7-Sep-024"]
+    raw = spark.createDataFrame([(i, "a", d, t, t, t) for i, d in enumerate(logins) for t in ("01:02:03", "01:02:03\n")], plan.LOGIN_STAGED_DDL)
+    typed = plan.type_login(raw).collect()
+    assert sorted(r.slno for r in typed if r.date) == [0, 0, 1, 1]
+    assert sorted(r.slno for r in typed if r.login_time) == [0, 1] and sum(r.duration_s is not None for r in typed) == 5
+    days = ["1/2/2024", "01/02/2024", "001/2/2024", "1/2/+12024", "1/2/24"]
+    raw = spark.createDataFrame([(i, d, "a", 1, "0:00:01", "0:00:01", 3.0, 1) for i, d in enumerate(days)], plan.PERFORMANCE_STAGED_DDL)
+    assert [r.slno for r in plan.type_performance(raw).collect() if r.date] == [0, 1]
 
 
 def test_response_quantiles_within_rank_bounds(spark, sf01):

@@ -6,6 +6,7 @@ import json
 import struct
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,10 @@ from halyard.plans import orders as plan
 from halyard.sources.messages import message_stream
 from halyard.streaming import orders as streams
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
+    ("dishes_ordered_together", jobs.DISHES_ORDERED_TOGETHER_SQL),
     ("order_partition_counts", jobs.ORDER_PARTITION_COUNTS_SQL),
     ("order_message_dedup", jobs.ORDER_MESSAGE_DEDUP_SQL),
     ("late_order_messages", jobs.LATE_ORDER_MESSAGES_SQL),
@@ -210,3 +212,28 @@ def test_repeated_member_is_checked_and_decoded(spark, sf001):
     checked = plan.check_messages(messages, schema)
     assert [r.reason for r in checked.orderBy("offset").collect()] == [None, "wrong_type"]
     assert plan.decode_valid(checked).first().quantity == 2
+
+
+def test_large_orders_are_paired_in_parts(spark):
+    lines = spark.createDataFrame([(o, f"dish{i}") for o, n in ((1, 40), (2, 3), (3, 1)) for i in range(n)], "order_number long, item_name string")
+    whole = normalized(map(tuple, plan.dishes_together(lines).collect()))
+    assert len(whole) == 40 * 39 // 2 and normalized(map(tuple, plan.dishes_together(lines, basket_part=7).collect())) == whole
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_forecast_is_as_good_as_the_mean_and_sees_no_later_day(spark, data_root, folder):
+    lines = spark.read.parquet(f"{data_root}/{folder}/restaurant_orders.parquet")
+    found = {r.item_name: r for r in plan.demand_forecast(lines).collect()}
+    dated = lines.toPandas().dropna(subset=["item_name"])
+    dated["day"] = pd.to_datetime(dated.order_date, format="%d/%m/%Y %H:%M", errors="coerce").dt.normalize()
+    dated = dated.dropna(subset=["day"])
+    start = dated.day.max() - pd.Timedelta(days=27)
+    trained, tested = dated[dated.day < start], dated[dated.day >= start]
+    mean = trained.groupby("item_name").quantity.sum() / (start - dated.day.min()).days * 28
+    actual = tested.groupby("item_name").quantity.sum().reindex(mean.index, fill_value=0)
+    assert {k: r.actual_units for k, r in found.items()} == actual.astype(int).to_dict()
+    miss = sum((r.forecast_units - r.actual_units) ** 2 for r in found.values())
+    assert miss <= 1.1 * ((mean - actual) ** 2).sum()
+    later = F.to_timestamp("order_date", "dd/MM/yyyy HH:mm") >= F.lit(start)
+    changed = lines.where("order_date IS NOT NULL").withColumn("quantity", F.when(later, 1000).otherwise(F.col("quantity")))
+    assert all(abs(r.forecast_units - found[r.item_name].forecast_units) < 1e-9 for r in plan.demand_forecast(changed).collect())

@@ -4,8 +4,10 @@ error, and the landing / ETL / warehouse round trips."""
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pytest
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 from halyard.jobs import agents as agent_jobs
 from halyard.jobs import playlists as jobs
 from halyard.operators.graph import bfs_hops, connected_components
+from halyard.operators.prefix import unbroken_runs
 from halyard.plans import playlists as plan
 from halyard.sources.documents import documents, items
 
 from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
+    ("playlist_track_tenure", jobs.PLAYLIST_TRACK_TENURE_SQL),
     ("playlist_items", jobs.PLAYLIST_ITEMS_SQL),
     ("playlist_albums", jobs.PLAYLIST_ALBUMS_SQL),
     ("playlist_songs", jobs.PLAYLIST_SONGS_SQL),
@@ -259,3 +263,28 @@ def test_approx_songs_within_bounds(spark, sf01):
     assert set(got) >= set(exact)
     for pid, e in exact.items():
         assert abs(got[pid] - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_landed_documents_come_back_unchanged(spark, tmp_path):
+    # Made-up bodies: line breaks inside and at the end, and no text at all.
+    bodies = ["{}\n", '{"a":\n 1}\r\n\n', "", "\n", "é"]
+    rows = [(f"raw/{i}.json", dt.datetime(2025, 1, 1), b) for i, b in enumerate(bodies)]
+    spark.createDataFrame(rows, "path string, landed_at timestamp, body string").write.parquet(f"{tmp_path}/playlist_files.parquet")
+    got = {r.path: r.body for r in jobs.playlist_raw_landing(spark, str(tmp_path)).collect()}
+    assert got == {path: body for path, _, body in rows}
+
+
+def test_playlist_id_is_a_string_only(spark):
+    bodies = ['{"external_urls": {"web": "https://x/y"}}', '{"external_urls": {"web": 5}}', '{"external_urls": 7}', '{"external_urls": {"web": null}}']
+    files = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "path string, body string")
+    assert {r.path: r.playlist_id for r in plan.landing_file_ids(files).collect()} == {"0": "y", "1": None, "2": None, "3": None}
+
+
+def test_stays_in_blocks_equal_stays_in_one_piece(spark):
+    draw = random.Random(3)
+    rows = [(g, n) for g in range(4) for n in range(90) if draw.random() < 0.8]
+    df = spark.createDataFrame(rows, "g int, n long")
+    whole = sorted(map(tuple, unbroken_runs(df, ["g"], "n").collect()))
+    assert sorted(map(tuple, unbroken_runs(df, ["g"], "n", block=7).collect())) == whole
+    assert sum(b - a + 1 for _, a, b in whole) == len(rows)
+    assert all((g, a - 1) not in rows and (g, b + 1) not in rows for g, a, b in whole)

@@ -15,6 +15,7 @@ from halyard.plans import sales as plan
 from conftest import assert_same_rows, duck
 
 ORACLE_CASES = [
+    ("customer_rfm_scores", jobs.CUSTOMER_RFM_SCORES_SQL),
     ("sales_by_year", jobs.SALES_BY_YEAR_SQL),
     ("sales_by_quarter", jobs.SALES_BY_QUARTER_SQL),
     ("sales_by_city_quarter", jobs.SALES_BY_CITY_QUARTER_SQL),
