@@ -5,10 +5,12 @@ SQL over the raw tables; the tests compare the two."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halyard.plans import sales as plan
-from halyard.runtime import use_utc
+from halyard.runtime import run_folder, use_utc
 from halyard.sinks.tables import load_table
+from halyard.sinks.upsert import SLICE, read_sliced, upsert, write_sliced
 from halyard.sources.tables import read_table
 
 
@@ -233,3 +235,43 @@ SELECT phone, CAST(ym // 100 AS INT) AS last_year, CAST(ym % 100 AS INT) AS last
   CAST(ceil(5 * CAST(SUM(1) OVER (ORDER BY revenue NULLS FIRST RANGE UNBOUNDED PRECEDING) AS BIGINT) / COUNT(*) OVER ()) AS INT)
 FROM customers
 """
+
+
+SALES_TABLE_DDL = ", ".join(f"{n} {t}" for n, t in plan.SALES_COLUMNS) + ", source_file string, line_no int"
+QUARANTINE_DDL = "source_file string, line_no int, line string, reason string"
+#: New orders have high numbers, so their lines fall into few slices of the table.
+ORDERS_PER_SLICE = 50_000
+
+
+def _order_slice():
+    return F.expr(f"ordernumber div {ORDERS_PER_SLICE}")
+
+
+def make_sales_table(sales: DataFrame, path: str) -> None:
+    """Store typed sales rows, one per order line, as a table that can be refreshed."""
+    rows = plan.sales_order_dedup(sales).drop("copies")
+    write_sliced(rows.withColumn("source_file", F.lit(None).cast("string")).withColumn("line_no", F.lit(None).cast("int")), path, _order_slice())
+
+
+def refresh_sales_table(spark: SparkSession, path: str, lines: DataFrame, quarantine: str) -> DataFrame:
+    """Take landed CSV lines over into the sales table at ``path`` and return it.
+
+    Lines that are not taken over go to the table at ``quarantine`` with the
+    reason: malformed ones, ones without a key, and ones that a later line of
+    the same order line replaces. The same lines again change neither table."""
+    staged = run_folder(spark, "landed_sales")
+    plan.check_sales_lines(lines).write.parquet(staged)
+    checked = spark.read.parquet(staged)
+    newest = plan.newest_lines(checked)
+    replaced = checked.where(F.col("reason").isNull()).join(newest, ["source_file", "line_no"], "left_anti")
+    left_out = checked.where(F.col("reason").isNotNull()).unionByName(replaced.withColumn("reason", F.lit("replaced")))
+    upsert(spark, quarantine, QUARANTINE_DDL, left_out, ["source_file", "line_no"], F.crc32(F.col("source_file").cast("binary")) % 64)
+    upsert(spark, path, SALES_TABLE_DDL, newest, ["ordernumber", "orderlinenumber"], _order_slice())
+    return read_sliced(spark, path, SALES_TABLE_DDL).drop(SLICE)
+
+
+def sales_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table after the landed CSV files have been taken over, each order line once."""
+    folder = run_folder(spark, "sales_table_refresh")
+    make_sales_table(_sales(spark, data_dir), f"{folder}/sales_order")
+    return refresh_sales_table(spark, f"{folder}/sales_order", read_table(spark, data_dir, "sales_order_text"), f"{folder}/quarantine")

@@ -8,7 +8,7 @@ and top-k run over the aggregated groups, never over raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.functions.numbers import is_bad_integer, is_bad_money, parse_integer, parse_money
@@ -66,22 +66,42 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     return body.select("source_file", "line_no", *[_typed_field(n, t) for n, t in SALES_COLUMNS])
 
 
-def reject_sales_lines(lines: DataFrame) -> DataFrame:
-    """Data lines that are malformed, with the first reason that applies:
-    ``field_count`` (not exactly 21 fields) or ``bad_number``."""
-    body = data_lines(lines).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
+def _reject_reason() -> Column:
     types = dict(SALES_COLUMNS)
     bad_number = F.lit(False)
     for name in CHECKED_NUMBERS:
         raw = F.col("f")[name]
         check = is_bad_money(raw, types[name]) if types[name].startswith("decimal") else is_bad_integer(raw, types[name])
         bad_number = bad_number | check
-    reason = (F.when(field_count(F.col("text")) != len(SALES_NAMES), F.lit("field_count"))
-              .when(bad_number, F.lit("bad_number")))
-    checked = body.select("source_file", "line_no", "line", reason.alias("reason"))
+    return (F.when(field_count(F.col("text")) != len(SALES_NAMES), F.lit("field_count"))
+            .when(bad_number, F.lit("bad_number")))
+
+
+def reject_sales_lines(lines: DataFrame) -> DataFrame:
+    """Data lines that are malformed, with the first reason that applies:
+    ``field_count`` (not exactly 21 fields) or ``bad_number``."""
+    body = data_lines(lines).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
+    checked = body.select("source_file", "line_no", "line", _reject_reason().alias("reason"))
     return keep_rows(checked, F.col("reason").isNotNull())
 
 
+def check_sales_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its typed columns and why it cannot be taken over:
+    a reason of :func:`reject_sales_lines`, ``no_key`` without an order or line
+    number, or NULL."""
+    body = data_lines(lines).withColumn("f", split_fields(F.col("text"), SALES_NAMES))
+    typed = body.select("source_file", "line_no", "line", _reject_reason().alias("reason"), *[_typed_field(n, t) for n, t in SALES_COLUMNS])
+    no_key = F.col("ordernumber").isNull() | F.col("orderlinenumber").isNull()
+    return typed.withColumn("reason", F.coalesce("reason", F.when(no_key, F.lit("no_key"))))
+
+
+def newest_lines(checked: DataFrame) -> DataFrame:
+    """The line that stands for each order line: the last one of the last file."""
+    row = F.struct(*SALES_NAMES, "source_file", "line_no")
+    good = checked.where(F.col("reason").isNull()).groupBy("ordernumber", "orderlinenumber")
+    return good.agg(F.max_by(row, F.struct("source_file", "line_no")).alias("_row")).select("_row.*")
+
+
 def sales_by_year(sales: DataFrame) -> DataFrame:
     return sales.groupBy("year_id").agg(F.sum("sales").alias("sales"))
 

@@ -5,14 +5,16 @@ from __future__ import annotations
 import csv
 import decimal
 import io
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from halyard.jobs import sales as jobs
 from halyard.plans import sales as plan
+from halyard.sinks.upsert import read_sliced, upsert, write_sliced
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
     ("customer_rfm_scores", jobs.CUSTOMER_RFM_SCORES_SQL),
@@ -175,3 +177,49 @@ def test_delimited_files_read_like_the_landed_lines(spark, sf01):
     assert len(differing) < rows.count()
     renamed = read_by_position(spark, folder, plan.SALES_NAMES, ddl)
     assert renamed.columns == plan.SALES_NAMES
+
+
+def _table_files(path):
+    return {os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_takes_each_order_line_once(spark, data_root, folder, tmp_path):
+    """Against a merge in pandas, with landed lines that replace stored ones, twice."""
+    data_dir = f"{data_root}/{folder}"
+    sales, lines = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("sales_order", "sales_order_text"))
+    # Made-up newer lines for orders that the table holds already.
+    known = sales.where("ordernumber IS NOT NULL AND orderlinenumber IS NOT NULL").orderBy("ordernumber", "orderlinenumber").limit(40)
+    text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) if c != "status" else F.lit("Returned") for c in plan.SALES_NAMES])
+    newer = known.distinct().select(F.lit("zz.csv").alias("source_file"), (F.monotonically_increasing_id() + 2).cast("int").alias("line_no"), text.alias("line"))
+    lines = lines.select("source_file", "line_no", "line").unionByName(newer).checkpoint()
+    table, quarantine = f"{tmp_path}/table", f"{tmp_path}/quarantine"
+    jobs.make_sales_table(sales, table)
+    before = _table_files(table)
+    rows = normalized(map(tuple, jobs.refresh_sales_table(spark, table, lines, quarantine).collect()))
+
+    want = {(r.ordernumber, r.orderlinenumber): (*r[:21], None, None) for r in plan.sales_order_dedup(sales).collect()}
+    rejected = {(r.source_file, r.line_no) for r in plan.reject_sales_lines(lines).collect()}
+    landed = sorted(plan.parse_sales_lines(lines).collect(), key=lambda r: (r.source_file, r.line_no))
+    taken = [r for r in landed if (r.source_file, r.line_no) not in rejected and r.ordernumber is not None and r.orderlinenumber is not None]
+    want |= {(r.ordernumber, r.orderlinenumber): (*r[2:], r.source_file, r.line_no) for r in taken}
+    assert rows == normalized(want.values())
+    assert any(r.source_file == "zz.csv" for r in taken)
+    left_out = spark.read.parquet(quarantine)
+    assert left_out.count() == len(landed) - sum(r[-1] is not None for r in want.values())
+
+    after = _table_files(table) | _table_files(quarantine)
+    again = jobs.refresh_sales_table(spark, table, lines, quarantine)
+    assert normalized(map(tuple, again.collect())) == rows
+    assert _table_files(table) | _table_files(quarantine) == after
+
+
+def test_refresh_leaves_other_slices_alone(spark, tmp_path):
+    ddl, by = "k long, v string", F.expr("k div 10")
+    write_sliced(spark.createDataFrame([(i, "a") for i in range(40)] + [(None, "n")], "k long, v string"), f"{tmp_path}/t", by)
+    before = _table_files(f"{tmp_path}/t")
+    upsert(spark, f"{tmp_path}/t", ddl, spark.createDataFrame([(13, "b"), (25, "a"), (99, "c")], ddl), ["k"], by)
+    after = _table_files(f"{tmp_path}/t")
+    assert {f.split("slice=")[1].split("/")[0] for f in before ^ after} == {"1", "9"}
+    got = {(r.k, r.v) for r in read_sliced(spark, f"{tmp_path}/t", ddl).collect()}
+    assert got == {(i, "b" if i == 13 else "a") for i in range(40)} | {(None, "n"), (99, "c")}
