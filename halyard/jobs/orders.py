@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from halyard.plans import orders as plan
 from halyard.runtime import run_folder, table_path, use_utc
-from halyard.sinks.topic import publish
+from halyard.sinks.topic import append_numbered, publish
+from halyard.sources.delimited import read_by_position
 from halyard.sources.messages import message_stream, read_messages
 from halyard.sources.tables import read_table
 from halyard.streaming import orders as streams
@@ -317,3 +318,30 @@ FROM pairs JOIN dish AS x ON x.item_name = dish_a JOIN dish AS y ON y.item_name
 def dish_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of each dish over the last 28 days beside what the days before let expect."""
     return plan.demand_forecast(_order_lines(spark, data_dir))
+
+
+def deliver_order_files(spark: SparkSession, files: str, schema_versions: DataFrame, folder: str) -> DataFrame:
+    """Take order CSV files through the topic to CSV output, which is returned.
+
+    Each record is checked against the latest value schema. Those that fail go
+    to ``<folder>/rejects`` with the reason, the others to the topic, from where
+    a stream appends them to ``<folder>/delivered``."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    schema = plan.latest_value_schema(schema_versions)
+    # Stored with the row numbers that make keys: a record that is read again keeps its key.
+    staged = run_folder(spark, "order_records")
+    read_by_position(spark, files, plan.ORDER_FILE_COLUMNS, plan.ORDER_FILE_DDL).write.parquet(staged)
+    identity = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
+    orders = spark.read.parquet(staged).select("*", identity.alias("_row_id"))
+    checked = plan.publish_frame(orders, schema, F.col("_row_id")).persist()
+    plan.rejected_messages(checked).select("key", "value", "reason").write.mode("append").parquet(f"{folder}/rejects")
+    append_numbered(plan.valid_messages(checked), f"{folder}/topic")
+    checked.unpersist()
+    return consume_orders(spark, schema, folder)
+
+
+def consume_orders(spark: SparkSession, schema: plan.ValueSchema, folder: str) -> DataFrame:
+    """Append the orders that the topic holds and the output lacks."""
+    stream = message_stream(spark, fmt="parquet", folder=f"{folder}/topic")
+    return streams.delivered_orders(stream, schema, f"{folder}/delivered", f"{folder}/checkpoint")

@@ -36,6 +36,9 @@ ORDER_FIELDS = [
 ]
 ORDER_FILE_COLUMNS = ["order_number", "order_date", "item_name", "quantity", "product_price", "total_products"]
 
+ORDER_FILE_DDL = ("order_number bigint, order_date string, item_name string, quantity bigint, product_price double, "
+                  "total_products bigint")
+
 MESSAGE_DDL = ("key binary, value binary, topic string, partition int, offset bigint, "
                "timestamp timestamp, timestampType int")
 
@@ -131,6 +134,13 @@ def decode_valid(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"), *fields, *keep))
 
 
+def decode_orders(checked: DataFrame) -> DataFrame:
+    """Valid messages as lines of the order file, with their place in the topic."""
+    types = dict(part.split() for part in ORDER_FILE_DDL.split(", "))
+    fields = [F.variant_get("_parsed", member_path(member), types[col]).alias(col) for member, col, _ in ORDER_FIELDS]
+    return valid_messages(checked).select("partition", "offset", *fields)
+
+
 def order_records(orders: DataFrame) -> Column:
     """Each order row as a JSON object; NULL columns are left out."""
     members = [F.col(col).alias(member) for (member, col, _t) in ORDER_FIELDS]

@@ -53,6 +53,23 @@ def export_delimited(df: DataFrame, path: str, compression: str = "gzip") -> Non
     escaped.write.mode("overwrite").options(**TEXT_EXPORT_OPTIONS).option("compression", compression).csv(path)
 
 
+# Headed files that other programs read as well; quotes keep line breaks and outer spaces.
+HEADED_CSV_OPTIONS = {**TEXT_EXPORT_OPTIONS, "header": "true", "quoteAll": "true"}
+
+
+def append_csv_stream(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append what a stream has ready to headed CSV files, and return all rows
+    written so far. The file sink commits each micro-batch once (its log and
+    the checkpoint agree), so a restart adds no row twice. NULL is written as
+    \\N and a backslash doubled, so every text comes back as it was."""
+    query = (_each_text(rows, lambda c: F.replace(c, F.lit("\\"), F.lit("\\\\"))).writeStream.format("csv").options(**HEADED_CSV_OPTIONS)
+             .option("path", path).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    written = rows.sparkSession.read.schema(ddl).options(**HEADED_CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return _each_text(written, lambda c: F.replace(c, F.lit("\\\\"), F.lit("\\")))
+
+
 def read_delimited(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read an export written by :func:`export_delimited` with its schema."""
     rows = spark.read.schema(ddl).options(**TEXT_EXPORT_OPTIONS).option("multiLine", "true").csv(path)

@@ -33,8 +33,10 @@ def read_delimited(spark: SparkSession, path: str, ddl: str, header: bool = True
 def read_by_position(spark: SparkSession, path: str, names: Sequence[str], ddl: str | None = None) -> DataFrame:
     """Headed CSV files with their columns renamed to ``names`` by position.
     Without ``ddl`` the types are inferred, which costs an extra pass over
-    the files; pass a schema for large inputs."""
-    reader = spark.read.option("header", "true")
+    the files; pass a schema for large inputs. Quoted fields may hold line
+    breaks, so each file is read by one task."""
+    reader = spark.read.options(header="true", escape='"', multiLine="true", lineSep="\n",
+                                ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     reader = reader.schema(ddl) if ddl else reader.option("inferSchema", "true")
     df = reader.csv(path)
     if len(df.columns) != len(names):

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.operators.filters import keep_rows
-from halyard.plans.orders import FRAME_BYTES, ValueSchema, check_messages, decode_valid, rejected_messages
+from halyard.plans.orders import FRAME_BYTES, ValueSchema, check_messages, decode_orders, decode_valid, rejected_messages
+from halyard.sinks.tables import append_csv_stream
 
 
 def _run_available(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None],
@@ -137,14 +138,11 @@ def decoded_to_csv(
     header_bytes: int = FRAME_BYTES,
 ) -> DataFrame:
     """Append decoded records to headed CSV files under ``folder``, columns
-    in schema order. The file sink commits each micro-batch once (its log
-    and the checkpoint agree), so a restart adds no rows. Returns the files
-    read back with the decoded schema."""
-    decoded = decode_valid(check_messages(stream, schema, header_bytes))
-    query = (decoded.writeStream.format("csv").option("header", "true").option("escape", '"')
-             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-             .option("path", folder).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in decoded.schema.fields)
-    return spark.read.schema(ddl).option("header", "true").option("multiLine", "true").option("escape", '"').csv(folder)
+    in schema order, each once. Returns the files read back."""
+    return append_csv_stream(decode_valid(check_messages(stream, schema, header_bytes)), folder, checkpoint)
+
+
+def delivered_orders(stream: DataFrame, schema: ValueSchema, folder: str, checkpoint: str) -> DataFrame:
+    """Append the orders of a topic to headed CSV files, each once, with the
+    types of the order file and where its message lay in the topic."""
+    return append_csv_stream(decode_orders(check_messages(stream, schema)), folder, checkpoint)

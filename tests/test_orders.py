@@ -237,3 +237,22 @@ def test_forecast_is_as_good_as_the_mean_and_sees_no_later_day(spark, data_root,
     later = F.to_timestamp("order_date", "dd/MM/yyyy HH:mm") >= F.lit(start)
     changed = lines.where("order_date IS NOT NULL").withColumn("quantity", F.when(later, 1000).otherwise(F.col("quantity")))
     assert all(abs(r.forecast_units - found[r.item_name].forecast_units) < 1e-9 for r in plan.demand_forecast(changed).collect())
+
+
+def test_order_files_reach_the_output_once(spark, sf01, tmp_path):
+    """Made-up dish names with everything that CSV files trip over, and a second delivery to the same topic."""
+    names = ['a\nb', 'a\r\nb', 'a\rb', '"q", x', ' outer ', "\\N", "back\\slash\\", "é", None, "#1", "a,b", '""']
+    rows = [(2**53 + 1 + i, "01/02/2024 10:00", n, i, i / 3, None if i % 2 else 1) for i, n in enumerate(names * 2)] + [(1, None, "nan", 1, float("nan"), 1)]
+    table = spark.createDataFrame(rows, plan.ORDER_FILE_DDL)
+    versions, files, folder = spark.read.parquet(f"{sf01}/schema_versions.parquet"), f"{tmp_path}/files", str(tmp_path)
+    with_quotes = {"header": "true", "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    table.repartition(4).write.options(**with_quotes).csv(files)
+    for times in (1, 2):
+        got = jobs.deliver_order_files(spark, files, versions, folder).collect()
+        assert normalized(tuple(r)[2:] for r in got) == normalized(rows[:-1] * times)
+        assert spark.read.parquet(f"{folder}/rejects").count() == times
+        for p in range(3):
+            offsets = sorted(r.offset for r in got if r.partition == p)
+            assert offsets == list(range(len(offsets)))
+    schema = plan.latest_value_schema(versions)
+    assert len(jobs.consume_orders(spark, schema, folder).collect()) == len(got)
