@@ -19,7 +19,7 @@ from halyard.sinks.files import landing_name, write_named_files
 from halyard.sinks.tables import load_table
 from halyard.sources.documents import bad_file_reason, documents, is_json_file, items
 from halyard.sources.tables import read_table
-from halyard.streaming.files import load_new_csv_files, run_playlist_etl, written_entities
+from halyard.streaming.files import extend_popularity_history, load_new_csv_files, popularity_history, run_playlist_etl, written_entities
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +186,26 @@ def warehouse_load_new_files(spark: SparkSession, data_dir: str, run_date: str |
                               f"{root}/warehouse/songs", f"{root}/_warehouse_checkpoint")
 
 
+def song_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every popularity that each song has had, and from when to when.
+
+    The documents land in two parts, older ones first; the second load reads
+    only its own and extends what the first one stored."""
+    files = _files(spark, data_dir)
+    root = run_folder(spark, "song_popularity_history")
+    middle = files.agg(F.timestamp_micros(((F.unix_micros(F.min("landed_at")) + F.unix_micros(F.max("landed_at"))) / 2).cast("bigint"))).first()[0]
+    for part in ([files.where(F.col("landed_at") <= middle), files.where(F.col("landed_at") > middle)] if middle else []):
+        load_song_popularity(spark, part, root)
+    return popularity_history(spark, f"{root}/history")
+
+
+def load_song_popularity(spark: SparkSession, files: DataFrame, root: str) -> None:
+    """Land fetched files under ``root`` and add them to the history there."""
+    manifest = land_for_etl(spark, files, f"{root}/raw_data")
+    extend_popularity_history(spark, f"{root}/raw_data/to_processed", f"{root}/raw_data/processed", manifest,
+                              f"{root}/history", f"{root}/_checkpoint")
+
+
 # Documents and items in SQL: the same rules, written with DuckDB's JSON
 # functions (a strict whole-text parse decides what is a document).
 _ITEMS_CTE = """
@@ -372,3 +392,17 @@ stays AS (
 SELECT playlist_id, track_id, COUNT(*) AS stays, MAX(n) AS longest_stay, MAX(CASE WHEN current THEN n ELSE 0 END) AS current_stay
 FROM stays GROUP BY playlist_id, track_id
 """
+
+SONG_POPULARITY_HISTORY_SQL = "WITH " + _ITEMS_CTE + """,
+ordered AS (
+  SELECT song_id, song_popularity AS p, landed_at, path, position, LAG(song_popularity) OVER w AS prev, ROW_NUMBER() OVER w AS rn
+  FROM song_rows WHERE song_id IS NOT NULL WINDOW w AS (PARTITION BY song_id ORDER BY landed_at, path, position)
+),
+begun AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY song_id ORDER BY landed_at, path, position) AS version
+  FROM ordered WHERE rn = 1 OR p IS DISTINCT FROM prev
+)
+SELECT song_id, version, p AS popularity, landed_at AS valid_from,
+       LEAD(landed_at) OVER (PARTITION BY song_id ORDER BY version) AS valid_to
+FROM begun
+"""

@@ -9,7 +9,7 @@ the final aggregation as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.operators.dedup import first_by_key
@@ -264,3 +264,39 @@ def track_tenure(docs: DataFrame) -> DataFrame:
     return stays.groupBy("playlist_id", "track_id").agg(
         F.count(F.lit(1)).alias("stays"), F.max(length).alias("longest_stay"),
         F.max(F.when(F.col("last") == F.col("latest"), length).otherwise(0)).alias("current_stay"))
+
+
+VERSION_DDL = "song_id string, version bigint, popularity bigint, valid_from timestamp"
+LATEST_DDL = "song_id string, value struct<popularity: bigint>, versions bigint"
+
+
+def song_values(items: DataFrame) -> DataFrame:
+    """Each item's song and popularity. A struct holds the value, so that an
+    unknown popularity differs from no earlier item."""
+    track = F.col("item.track")
+    return items.select(*ITEM_ORDER, track["id"].alias("song_id"), F.struct(track["popularity"].alias("popularity")).alias("value"),
+                        F.to_date("landed_at").alias("_day")).where(F.col("song_id").isNotNull())
+
+
+def new_versions(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """The versions that begin in ``rows``: where a song's value differs from the
+    one before, which for its first row is the one in ``latest``."""
+    known = latest.select("song_id", F.col("value").alias("_last"), "versions")
+    linked = previous_in_order(rows, ["song_id"], "_day", ITEM_ORDER, "value", "_previous").join(known, "song_id", "left")
+    begun = linked.where(~F.coalesce("_previous", "_last").eqNullSafe(F.col("value")))
+    number = F.row_number().over(Window.partitionBy("song_id").orderBy(*ITEM_ORDER)) + F.coalesce("versions", F.lit(0))
+    return begun.select("song_id", number.cast("bigint").alias("version"), F.col("value.popularity").alias("popularity"),
+                        F.col("landed_at").alias("valid_from"))
+
+
+def latest_values(rows: DataFrame, begun: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each song's last value and number of versions after ``rows``."""
+    last = rows.groupBy("song_id").agg(F.max_by("value", F.struct(*ITEM_ORDER)).alias("_new"))
+    count = begun.groupBy("song_id").agg(F.max("version").alias("_versions"))
+    return latest.join(last, "song_id", "full").join(count, "song_id", "left").select(
+        "song_id", F.coalesce("_new", "value").alias("value"), F.coalesce("_versions", "versions").alias("versions"))
+
+
+def closed_versions(versions: DataFrame) -> DataFrame:
+    next_one = Window.partitionBy("song_id").orderBy("version")
+    return versions.select("song_id", "version", "popularity", "valid_from", F.lead("valid_from").over(next_one).alias("valid_to"))

@@ -9,7 +9,7 @@ cluster; rewriting a file on a retried task gives the same bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,19 +31,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(place)
 
 
-def waiting_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files in a landing folder."""
-    fs, place = _hadoop(spark, folder)
-    return [f.getPath().getName() for f in fs.listStatus(place) if f.isFile()]
-
-
-def move_files(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
-    """Rename files from one folder into another of the same file system."""
-    fs, place = _hadoop(spark, target)
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, place = _hadoop(spark, path)
     fs.mkdirs(place)
-    for name in names:
-        if not fs.rename(_hadoop(spark, f"{source}/{name}")[1], _hadoop(spark, f"{target}/{name}")[1]):
-            raise OSError(f"could not move {name} from {source} to {target}")
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -57,6 +47,39 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{ARROW_SCHEMES[scheme]}:{rest}"
 
 
+def _opener(uri: str):
+    """How a task opens Arrow's file system for ``uri``: a function that gives it and the path in it."""
+
+    def open_fs():
+        import pyarrow.fs as pafs
+
+        if uri.startswith("file:"):
+            return pafs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
+        return pafs.FileSystem.from_uri(uri)
+
+    return open_fs
+
+
+def move_files(names: DataFrame, source: str, target: str) -> None:
+    """Move the files named in ``file_name`` from one folder to another of the
+    same file system. Each task moves its own; a file that an earlier attempt
+    has moved is left where it is."""
+    spark = names.sparkSession
+    make_folder(spark, target)
+    open_source, open_target = _opener(arrow_uri(spark, source)), _opener(arrow_uri(spark, target))
+
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (fs, old), (_, new) = open_source(), open_target()
+        for pdf in batches:
+            for name in pdf["file_name"]:
+                there, moved = fs.get_file_info([f"{old}/{name}", f"{new}/{name}"])
+                if there.is_file or not moved.is_file:
+                    fs.move(f"{old}/{name}", f"{new}/{name}")
+            yield pdf
+
+    names.select("file_name").mapInPandas(move, "file_name string").write.format("noop").mode("overwrite").save()
+
+
 def landing_name(path: Column, landed_at: Column, prefix: str = "playlist_raw_") -> Column:
     """``<prefix><landed_at to the microsecond>_<path hash><suffix>``: no ':'
     or space, distinct per path, and the original extension kept."""
@@ -81,16 +104,11 @@ def write_named_files(
 
     The task function is self-contained, so executors need only pandas and
     pyarrow, not this package."""
-    uri = arrow_uri(rows.sparkSession, folder)
+    open_folder = _opener(arrow_uri(rows.sparkSession, folder))
     passed = [name] + ([zone] if zone else []) + list(carry)
 
     def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
-        if uri.startswith("file:"):
-            fs, base = pafs.LocalFileSystem(), uri.removeprefix("file:").removeprefix("//")
-        else:
-            fs, base = pafs.FileSystem.from_uri(uri)
+        fs, base = open_folder()
         made = set()
         for pdf in batches:
             sizes = []

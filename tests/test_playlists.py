@@ -20,9 +20,12 @@ from halyard.operators.prefix import unbroken_runs
 from halyard.plans import playlists as plan
 from halyard.sources.documents import documents, items
 
+from halyard.streaming.files import popularity_history
+
 from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
+    ("song_popularity_history", jobs.SONG_POPULARITY_HISTORY_SQL),
     ("playlist_track_tenure", jobs.PLAYLIST_TRACK_TENURE_SQL),
     ("playlist_items", jobs.PLAYLIST_ITEMS_SQL),
     ("playlist_albums", jobs.PLAYLIST_ALBUMS_SQL),
@@ -288,3 +291,18 @@ def test_stays_in_blocks_equal_stays_in_one_piece(spark):
     assert sorted(map(tuple, unbroken_runs(df, ["g"], "n", block=7).collect())) == whole
     assert sum(b - a + 1 for _, a, b in whole) == len(rows)
     assert all((g, a - 1) not in rows and (g, b + 1) not in rows for g, a, b in whole)
+
+
+def test_history_does_not_depend_on_the_number_of_loads(spark, sf01, tmp_path):
+    files = spark.read.parquet(f"{sf01}/playlist_files.parquet")
+    times = sorted(r.landed_at for r in files.select("landed_at").collect())
+    cuts = [times[len(times) * i // 4] for i in range(1, 4)]
+    for i, (start, end) in enumerate(zip([None, *cuts], [*cuts, None])):
+        part = files.where((F.lit(start).isNull() | (F.col("landed_at") >= F.lit(start))) & (F.lit(end).isNull() | (F.col("landed_at") < F.lit(end))))
+        jobs.load_song_popularity(spark, part, str(tmp_path))
+        assert not [f for f in os.listdir(f"{tmp_path}/raw_data/to_processed") if f.endswith(".json")]
+    assert_same_rows(popularity_history(spark, f"{tmp_path}/history"), duck(sf01), jobs.SONG_POPULARITY_HISTORY_SQL)
+    stored = sorted(os.listdir(f"{tmp_path}/history/versions"))
+    assert len(stored) >= 4
+    jobs.load_song_popularity(spark, files.limit(0), str(tmp_path))
+    assert sorted(os.listdir(f"{tmp_path}/history/versions")) == stored
