@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halyard.plans import agents as plan
 from halyard.runtime import run_folder, table_name, table_path, use_utc
 from halyard.sinks.tables import columns_last, export_delimited, load_table, read_delimited, write_partitioned
+from halyard.sources.delimited import read_delimited as read_staged
 
 
 def _login_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,3 +435,33 @@ SELECT make_timestamp(second // 3600 * 3600000000) AS hour_start, COUNT(DISTINCT
        COUNT(*) / 3600.0 AS agent_hours
 FROM seconds GROUP BY second // 3600
 """
+
+
+def report_support_desk(spark: SparkSession, login_files: str, performance_files: str, export: str) -> DataFrame:
+    """From staged CSV sheets to the support desk's figures per agent.
+
+    Both folders hold headed CSV files in the sheets' column order. Their rows
+    are appended to the typed login and performance tables, the figures come
+    from what this load appended, and are written to ``export`` as comma text,
+    which is returned."""
+    use_utc(spark)
+    login = plan.type_login(read_staged(spark, login_files, plan.LOGIN_STAGED_DDL, line_breaks=True))
+    perf = plan.type_performance(read_staged(spark, performance_files, plan.PERFORMANCE_STAGED_DDL, line_breaks=True))
+    report = plan.support_desk_report(load_table(login, "agent_login"), load_table(perf, "agent_performance"))
+    export_delimited(report, export)
+    return read_delimited(spark, export, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields))
+
+
+
+def agent_day_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent days that stand in only one of the two sheets."""
+    return plan.one_sided_days(_login(spark, data_dir), _perf(spark, data_dir))
+
+
+AGENT_DAY_RECONCILE_SQL = "WITH " + _LOGIN_CTE + "," + _PERF_CTE + """,
+l AS (SELECT DISTINCT trim(lower(agent), ' ') AS agent, date FROM login WHERE trim(agent, ' ') <> '' AND date IS NOT NULL),
+p AS (SELECT DISTINCT trim(lower(agent), ' ') AS agent, date FROM perf WHERE trim(agent, ' ') <> '' AND date IS NOT NULL)
+SELECT agent, date, 'performance' AS missing_in, agent IN (SELECT agent FROM p) AS known_there FROM (FROM l EXCEPT FROM p)
+UNION ALL
+SELECT agent, date, 'login', agent IN (SELECT agent FROM l) FROM (FROM p EXCEPT FROM l)
+"""

@@ -345,3 +345,32 @@ def consume_orders(spark: SparkSession, schema: plan.ValueSchema, folder: str) -
     """Append the orders that the topic holds and the output lacks."""
     stream = message_stream(spark, fmt="parquet", folder=f"{folder}/topic")
     return streams.delivered_orders(stream, schema, f"{folder}/delivered", f"{folder}/checkpoint")
+
+
+def order_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders put together from the topic's line messages, with what they still lack."""
+    folder = run_folder(spark, "order_assembly")
+    lines = streams.collect_order_lines(_stream(spark, data_dir), _schema(spark, data_dir), f"{folder}/checkpoint", folder)
+    return plan.assembled_orders(lines)
+
+
+ORDER_ASSEMBLY_SQL = "WITH " + _CHECKED_CTE + """,
+times AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS sent FROM order_messages),
+decoded AS (
+  SELECT key, "partition", "offset", sent,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(txt, '$."Order Number"') AS DOUBLE) END AS order_number,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(txt, '$."Quantity"') AS DOUBLE) END AS quantity,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(txt, '$."Product Price"') AS DOUBLE) END AS price,
+    CASE WHEN reason IS NULL THEN CAST(json_extract(txt, '$."Total products"') AS DOUBLE) END AS total
+  FROM checked JOIN times USING (topic, "partition", "offset") WHERE reason IS NULL
+),
+once AS (
+  SELECT * FROM decoded WHERE order_number IS NOT NULL
+  QUALIFY key IS NULL OR ROW_NUMBER() OVER (PARTITION BY key ORDER BY "partition", "offset") = 1
+)
+SELECT order_number, COUNT(*) AS lines, MAX(total) AS lines_expected,
+  CASE WHEN MAX(total) IS NULL THEN 'unknown' WHEN COUNT(*) = MAX(total) THEN 'complete'
+       WHEN COUNT(*) < MAX(total) THEN 'incomplete' ELSE 'surplus' END AS status,
+  SUM(quantity * price) AS amount, MIN(sent) AS first_at, MAX(sent) AS last_at
+FROM once GROUP BY order_number
+"""

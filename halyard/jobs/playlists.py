@@ -406,3 +406,30 @@ SELECT song_id, version, p AS popularity, landed_at AS valid_from,
        LEAD(landed_at) OVER (PARTITION BY song_id ORDER BY version) AS valid_to
 FROM begun
 """
+
+
+def playlist_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every playlist and day, whether it was fetched and whether that was whole."""
+    return plan.load_monitor(_docs(spark, data_dir))
+
+
+PLAYLIST_LOAD_MONITOR_SQL = "WITH " + _ITEMS_CTE + """,
+fetches AS (
+  SELECT playlist_id, CAST(f.landed_at AS DATE) AS date, f.landed_at, path,
+    CASE WHEN json_type(f.body, '$.tracks.items') = 'ARRAY' THEN json_array_length(f.body, '$.tracks.items') ELSE 0 END AS items,
+    CAST(json_extract(f.body, '$.tracks.total') AS BIGINT) AS total,
+    (SELECT COUNT(*) FROM items AS i WHERE i.path = f.path AND json_extract_string(i.item, '$.track.id') IS NULL) AS null_tracks
+  FROM docs JOIN playlist_files AS f USING (path) WHERE playlist_id IS NOT NULL
+),
+last AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY playlist_id, date) AS fetches FROM fetches
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY playlist_id, date ORDER BY landed_at DESC, path DESC) = 1
+),
+calendar AS (
+  SELECT playlist_id, CAST(unnest(generate_series(MIN(date), (SELECT MAX(date) FROM last), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM last GROUP BY playlist_id
+)
+SELECT playlist_id, date, COALESCE(fetches, 0) AS fetches, items, total, null_tracks,
+  CASE WHEN fetches IS NULL THEN 'missed' WHEN items = 0 THEN 'empty' WHEN total > items THEN 'cut' ELSE 'ok' END AS status
+FROM calendar LEFT JOIN last USING (playlist_id, date)
+"""

@@ -275,3 +275,22 @@ def sales_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "sales_table_refresh")
     make_sales_table(_sales(spark, data_dir), f"{folder}/sales_order")
     return refresh_sales_table(spark, f"{folder}/sales_order", read_table(spark, data_dir, "sales_order_text"), f"{folder}/quarantine")
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers that buy again in each later month."""
+    return plan.cohort_retention(_sales(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH bought AS (
+  SELECT DISTINCT phone, year_id * 12 + month_id - 1 AS m FROM sales_order
+  WHERE phone IS NOT NULL AND year_id IS NOT NULL AND month_id BETWEEN 1 AND 12
+),
+cohort AS (SELECT phone, MIN(m) AS c FROM bought GROUP BY phone),
+sizes AS (SELECT c, COUNT(*) AS n, unnest(generate_series(c, (SELECT MAX(m) FROM bought))) AS m FROM cohort GROUP BY c)
+SELECT c // 12 AS cohort_year, c % 12 + 1 AS cohort_month, m - c AS months_later, n AS cohort_customers,
+  (SELECT COUNT(*) FROM bought JOIN cohort USING (phone) WHERE cohort.c = sizes.c AND bought.m = sizes.m) AS customers,
+  (SELECT COUNT(*) FROM bought JOIN cohort USING (phone) WHERE cohort.c = sizes.c AND bought.m = sizes.m) / n AS retention
+FROM sizes
+"""

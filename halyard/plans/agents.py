@@ -318,3 +318,35 @@ def staffing_per_hour(spans: DataFrame) -> DataFrame:
     per_agent = parts.withColumn("fresh", fresh).groupBy("hour", "agent").agg(F.sum("fresh").alias("seconds"))
     hours = per_agent.groupBy("hour").agg(F.count(F.lit(1)).alias("agents"), (F.sum("seconds") / 3600).alias("agent_hours"))
     return hours.select(at_seconds(F.lit("1970-01-01").cast("date"), F.col("hour") * 3600).alias("hour_start"), "agents", "agent_hours")
+
+
+def support_desk_report(login: DataFrame, perf: DataFrame) -> DataFrame:
+    """Each agent's sessions, days, hours, chats, feedback and mean figures.
+
+    Each sheet is reduced to one row per agent before the two are joined, so
+    rows of one never multiply figures of the other."""
+    named = F.col("agent").isNotNull() & (F.col("agent") != "")
+    sessions = login.where(named).groupBy("agent").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("date").alias("working_days"),
+        (F.sum("duration_s") / 3600).alias("hours"))
+    figures = perf.where(named).groupBy("agent").agg(
+        F.sum("total_chats").cast("bigint").alias("total_chats"), F.sum("feedback").cast("bigint").alias("feedback"),
+        F.avg("rating").alias("avg_rating"), F.avg("response_time_s").alias("avg_response_s"),
+        F.avg("resolution_time_s").alias("avg_resolution_s"))
+    return sessions.join(figures, "agent", "full_outer").fillna(0, ["sessions", "working_days"])
+
+
+def one_sided_days(login: DataFrame, perf: DataFrame) -> DataFrame:
+    """Agent days that only one sheet has, names compared without case and outer
+    spaces, and whether the other sheet knows the agent at all."""
+    def days(sheet: DataFrame, logged: bool) -> DataFrame:
+        return sheet.select(F.trim(F.lower("agent")).alias("agent"), "date", F.lit(logged).alias("in_login"),
+                            F.lit(not logged).alias("in_performance"))
+
+    both = days(login, True).unionByName(days(perf, False)).where("agent != '' AND date IS NOT NULL")
+    per_day = both.groupBy("agent", "date").agg(F.max("in_login").alias("in_login"), F.max("in_performance").alias("in_performance"))
+    agent = Window.partitionBy("agent")  # at most one row per calendar day
+    known = F.when(F.col("in_login"), F.max("in_performance").over(agent)).otherwise(F.max("in_login").over(agent))
+    missing = F.when(F.col("in_login"), F.lit("performance")).otherwise(F.lit("login"))
+    return (per_day.withColumn("known_there", known).where("in_login != in_performance")
+            .select("agent", "date", missing.alias("missing_in"), "known_there"))

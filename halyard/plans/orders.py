@@ -275,3 +275,22 @@ def demand_forecast(orders: DataFrame, horizon: int = 28) -> DataFrame:
     lean = min(max(top / bottom, 0.0), 1.0) if bottom else 0.0
     return seen.where("period = 0").select("item_name", F.col("units").cast("bigint").alias("actual_units"),
                                            (F.col("mean") + drift * lean).cast("double").alias("forecast_units"))
+
+
+def assembled_orders(decoded: DataFrame) -> DataFrame:
+    """Whole orders from their line messages, and which still lack lines.
+
+    A retried message (same key) counts once, where it lies first; messages
+    without a key all count. The largest total that a line names is the number
+    of lines to expect."""
+    own = F.when(F.col("key").isNull(), F.struct("partition", "offset"))
+    fields = ["order_number", "quantity", "product_price", "total_products", "timestamp"]
+    lines = first_by_key(decoded.where(F.col("order_number").isNotNull()).withColumn("own", own), ["key", "own"],
+                         ["partition", "offset"], fields)
+    orders = lines.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("total_products").alias("lines_expected"),
+        F.sum(F.col("quantity") * F.col("product_price")).alias("amount"),
+        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+    status = (F.when(F.col("lines_expected").isNull(), "unknown").when(F.col("lines") < F.col("lines_expected"), "incomplete")
+              .when(F.col("lines") > F.col("lines_expected"), "surplus").otherwise("complete"))
+    return orders.select("order_number", "lines", "lines_expected", status.alias("status"), "amount", "first_at", "last_at")

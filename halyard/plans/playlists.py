@@ -300,3 +300,24 @@ def latest_values(rows: DataFrame, begun: DataFrame, latest: DataFrame) -> DataF
 def closed_versions(versions: DataFrame) -> DataFrame:
     next_one = Window.partitionBy("song_id").orderBy("version")
     return versions.select("song_id", "version", "popularity", "valid_from", F.lead("valid_from").over(next_one).alias("valid_to"))
+
+
+def load_monitor(docs: DataFrame) -> DataFrame:
+    """Whether each playlist was fetched on each day, and whether the day's last
+    fetch was whole. Days run from a playlist's first fetch to the last of all."""
+    entries = F.col("doc.tracks.items")
+    days = docs.where(F.col("playlist_id").isNotNull()).select(
+        "playlist_id", F.to_date("landed_at").alias("date"),
+        F.struct("landed_at", "path", F.coalesce(F.array_size(entries), F.lit(0)).cast("bigint").alias("items"),
+                 F.col("doc.tracks.total").alias("total"),
+                 F.coalesce(F.array_size(F.filter(entries, lambda i: i["track"]["id"].isNull())), F.lit(0)).cast("bigint").alias("null_tracks")).alias("fetch"))
+    shared_root(docs.sparkSession)
+    fetched = days.groupBy("playlist_id", "date").agg(
+        F.count(F.lit(1)).alias("fetches"), F.max("fetch").alias("last")).checkpoint()
+    latest = fetched.agg(F.max("date")).scalar()
+    calendar = fetched.groupBy("playlist_id").agg(F.min("date").alias("first")).select(
+        "playlist_id", F.explode(F.sequence("first", latest)).alias("date"))
+    status = (F.when(F.col("fetches").isNull(), "missed").when(F.col("last.items") == 0, "empty")
+              .when(F.col("last.total") > F.col("last.items"), "cut").otherwise("ok"))
+    return calendar.join(fetched, ["playlist_id", "date"], "left").select(
+        "playlist_id", "date", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last.items", "last.total", "last.null_tracks", status.alias("status"))

@@ -219,3 +219,23 @@ def customer_scores(lines: DataFrame) -> DataFrame:
             score, F.expr(f"(5 * _rows + {n - 1}) div {max(n, 1)}").cast("int")).drop("_value", "_rows")
     return scored.select("phone", F.col("last.year_id").alias("last_year"), F.col("last.month_id").alias("last_month"),
                          "orders", "revenue", "recency_score", "frequency_score", "monetary_score")
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many of each month's new customers (phones) buy again in each later
+    month, months in which none does included."""
+    shared_root(sales.sparkSession)
+    month = (F.col("year_id") * 12 + F.col("month_id") - 1).alias("month")
+    bought = sales.where("phone IS NOT NULL AND year_id IS NOT NULL AND month_id BETWEEN 1 AND 12").select("phone", month)
+    # A customer has at most one entry per calendar month.
+    active = (bought.groupBy("phone").agg(F.collect_set("month").alias("months"))
+              .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers")).checkpoint())
+    latest = active.agg(F.max("month")).scalar()
+    cohorts = active.where("cohort = month").select(
+        "cohort", F.col("customers").alias("cohort_customers"), F.explode(F.sequence("cohort", latest)).alias("month"))
+    customers = F.coalesce("customers", F.lit(0))
+    return cohorts.join(active, ["cohort", "month"], "left").select(
+        F.expr("int(floor(cohort / 12))").alias("cohort_year"), (F.pmod("cohort", F.lit(12)) + 1).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_later"), "cohort_customers", customers.alias("customers"),
+        (customers / F.col("cohort_customers")).alias("retention"))

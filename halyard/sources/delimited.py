@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 
 def read_delimited(spark: SparkSession, path: str, ddl: str, header: bool = True, quoted: bool = True,
-                   sep: str = ",") -> DataFrame:
-    """Rows of every file under ``path`` typed by ``ddl``, plus ``source_file``."""
+                   sep: str = ",", line_breaks: bool = False) -> DataFrame:
+    """Rows of every file under ``path`` typed by ``ddl``, plus ``source_file``.
+    With ``line_breaks`` quoted fields may hold them; each file is then read by
+    one task, so large sheets should come as several files."""
     options = {"header": str(header).lower(), "sep": sep, "mode": "PERMISSIVE"}
+    if line_breaks:
+        options.update(multiLine="true", lineSep="\n")
     if quoted:
         options.update(quote='"', escape='"')
     else:

@@ -16,7 +16,7 @@ from halyard.functions.json_checks import is_single_json_object
 PLAYLIST_DDL = """
 id string,
 external_urls struct<web: string>,
-tracks struct<items: array<struct<
+tracks struct<total: bigint, items: array<struct<
   added_at: string,
   track: struct<
     id: string, name: string, duration_ms: bigint, popularity: bigint, explicit: boolean,

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from halyard.operators.filters import keep_rows
 from halyard.plans.orders import FRAME_BYTES, ValueSchema, check_messages, decode_orders, decode_valid, rejected_messages
+from halyard.sinks.files import make_folder
 from halyard.sinks.tables import append_csv_stream
 
 
@@ -146,3 +147,21 @@ def delivered_orders(stream: DataFrame, schema: ValueSchema, folder: str, checkp
     """Append the orders of a topic to headed CSV files, each once, with the
     types of the order file and where its message lay in the topic."""
     return append_csv_stream(decode_orders(check_messages(stream, schema)), folder, checkpoint)
+
+
+def collect_order_lines(stream: DataFrame, schema: ValueSchema, checkpoint: str, out: str) -> DataFrame:
+    """Keep the decoded lines of a topic in ``<out>/lines`` and its rejected
+    messages, with the reason, in ``<out>/rejects``. Returns all lines kept so
+    far: a line may come long after the rest of its order, so none is let go."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = check_messages(batch, schema).persist()
+        rejects = rejected_messages(checked).select("topic", "partition", "offset", "key", "value", "reason")
+        rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
+        decode_valid(checked, keep=("timestamp",)).write.mode("overwrite").parquet(f"{out}/lines/batch_id={batch_id}")
+        checked.unpersist()
+
+    _run_available(stream, checkpoint, per_batch)
+    lines = decode_valid(check_messages(stream, schema), keep=("timestamp",)).schema
+    make_folder(stream.sparkSession, f"{out}/lines")
+    return stream.sparkSession.read.schema(lines).parquet(f"{out}/lines")

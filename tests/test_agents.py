@@ -42,6 +42,7 @@ ORACLE_CASES = [
     ("weekly_resolution_time", jobs.WEEKLY_RESOLUTION_TIME_SQL),
     ("weekly_contribution_hours", jobs.WEEKLY_CONTRIBUTION_HOURS_SQL),
     ("agent_weekly_scorecard", jobs.AGENT_WEEKLY_SCORECARD_SQL),
+    ("agent_day_reconcile", jobs.AGENT_DAY_RECONCILE_SQL),
     ("agents_inner_join", jobs.AGENTS_INNER_JOIN_SQL),
     ("agents_left_join", jobs.AGENTS_LEFT_JOIN_SQL),
     ("agents_right_join", jobs.AGENTS_RIGHT_JOIN_SQL),
@@ -167,3 +168,24 @@ def test_pairs_of_one_busy_agent_are_made_by_many_tasks(spark, how):
     assert normalized(pairs.select("l_slno", "l_agent", "p_slno", "p_agent").collect()) == normalized(want)
     per_task = pairs.where("l_agent = 'busy'").groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) >= 6 and max(r["count"] for r in per_task) < 0.5 * 90 * 70
+
+
+def test_support_desk_report_reads_staged_sheets(spark, tmp_path):
+    """Made-up sheets with quotes, a line break and outer spaces in names, in two files."""
+    login, perf = tmp_path / "login", tmp_path / "perf"
+    login.mkdir(), perf.mkdir()
+    head = "SL No,Agent,Date,Login Time,Logout Time,Duration\n"
+    (login / "a.csv").write_text(head + '1,"An ""A"" Roe",1-Sep-24,09:00:00,10:00:00,1:00:00\n2,"An ""A"" Roe",1-Sep-24,11:00:00,11:30:00,0:30:00\n')
+    (login / "b.csv").write_text(head + '3,"two\nlines ",x,09:00:00,10:00:00,1:00:00\n4,,1-Sep-24,09:00:00,10:00:00,1:00:00\n')
+    (perf / "a.csv").write_text("SL No,Date,Agent,Chats,Response,Resolution,Rating,Feedback\n"
+                                '1,9/1/2024,"An ""A"" Roe",5,0:00:10,0:01:00,4.5,2\n2,9/2/2024,"An ""A"" Roe",7,0:00:20,,,\n3,9/1/2024,Bo,,,,,\n')
+    got = {tuple(r) for r in jobs.report_support_desk(spark, str(login), str(perf), str(tmp_path / "out")).collect()}
+    assert got == {('An "A" Roe', 2, 1, 1.5, 12, 2, 4.5, 15.0, 60.0), ("two\nlines ", 1, 0, 1.0, None, None, None, None, None),
+                   ("Bo", 0, 0, None, None, None, None, None, None)}
+
+
+def test_one_sided_days_match_names_spelled_differently(spark):
+    login = spark.createDataFrame([("Ana Roe ", "2024-09-01"), ("ana roe", "2024-09-02"), ("Bo", "2024-09-01"), (" ", "2024-09-01"), (None, "2024-09-01"), ("Bo", None)], "agent string, date string")
+    perf = spark.createDataFrame([(" ANA ROE", "2024-09-01"), ("ana  roe", "2024-09-01")], "agent string, date string")
+    got = {tuple(r) for r in plan.one_sided_days(login, perf).collect()}
+    assert got == {("ana roe", "2024-09-02", "performance", True), ("bo", "2024-09-01", "performance", False), ("ana  roe", "2024-09-01", "login", False)}

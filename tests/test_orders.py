@@ -30,6 +30,7 @@ ORACLE_CASES = [
     ("orders_per_hour_stream", jobs.ORDERS_PER_HOUR_STREAM_SQL),
     ("order_basket_sizes", jobs.ORDER_BASKET_SIZES_SQL),
     ("order_stream_to_csv", jobs.ORDER_STREAM_TO_CSV_SQL),
+    ("order_assembly", jobs.ORDER_ASSEMBLY_SQL),
 ]
 
 
@@ -256,3 +257,13 @@ def test_order_files_reach_the_output_once(spark, sf01, tmp_path):
             assert offsets == list(range(len(offsets)))
     schema = plan.latest_value_schema(versions)
     assert len(jobs.consume_orders(spark, schema, folder).collect()) == len(got)
+
+
+def test_assembly_continues_after_a_restart(spark, sf01, tmp_path):
+    """The topic comes in three parts, a run each; no line is lost or counted again."""
+    messages = spark.read.parquet(f"{sf01}/order_messages.parquet")
+    schema, topic = jobs._schema(spark, sf01), f"{tmp_path}/topic"
+    for i in range(3):
+        messages.where(F.pmod(F.xxhash64("offset"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(topic)
+        lines = streams.collect_order_lines(message_stream(spark, fmt="parquet", folder=topic), schema, f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+    assert_same_rows(plan.assembled_orders(lines), duck(sf01), jobs.ORDER_ASSEMBLY_SQL)

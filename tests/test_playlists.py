@@ -41,6 +41,7 @@ ORACLE_CASES = [
     ("song_first_added", jobs.SONG_FIRST_ADDED_SQL),
     ("artist_track_counts", jobs.ARTIST_TRACK_COUNTS_SQL),
     ("album_coverage", jobs.ALBUM_COVERAGE_SQL),
+    ("playlist_load_monitor", jobs.PLAYLIST_LOAD_MONITOR_SQL),
     ("warehouse_load_new_files", jobs.WAREHOUSE_LOAD_NEW_FILES_SQL),
 ]
 
@@ -306,3 +307,15 @@ def test_history_does_not_depend_on_the_number_of_loads(spark, sf01, tmp_path):
     assert len(stored) >= 4
     jobs.load_song_popularity(spark, files.limit(0), str(tmp_path))
     assert sorted(os.listdir(f"{tmp_path}/history/versions")) == stored
+
+
+def test_load_monitor_tells_missed_empty_and_cut_fetches(spark):
+    """Made-up fetches of one playlist over four days, and of another on the last."""
+    body = lambda i, tracks: '{"id": "%s", "tracks": %s}' % (i, tracks)
+    whole, cut = '{"total": 1, "items": [{"track": {"id": "t"}}]}', '{"total": 3, "items": [{"track": null}, {"track": {"id": "t"}}]}'
+    rows = [("a.json", "2024-01-01 10:00:00", body("p", cut)), ("b.json", "2024-01-01 10:00:00", body("p", whole)), ("c.json", "2024-01-03 00:00:00", body("p", cut)),
+            ("d.json", "2024-01-04 00:00:00", body("p", '{"total": 3}')), ("e.json", "2024-01-04 00:00:00", body("q", whole))]
+    files = spark.createDataFrame(rows, "path string, landed_at string, body string").withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+    got = {(r.playlist_id, r.date.day): tuple(r)[2:] for r in plan.load_monitor(documents(files)).collect()}
+    assert got == {("p", 1): (2, 1, 1, 0, "ok"), ("p", 2): (0, None, None, None, "missed"), ("p", 3): (1, 2, 3, 1, "cut"),
+                   ("p", 4): (1, 0, 3, 0, "empty"), ("q", 4): (1, 1, 1, 0, "ok")}

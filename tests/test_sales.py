@@ -18,6 +18,7 @@ from conftest import assert_same_rows, duck, normalized
 
 ORACLE_CASES = [
     ("customer_rfm_scores", jobs.CUSTOMER_RFM_SCORES_SQL),
+    ("customer_cohort_retention", jobs.CUSTOMER_COHORT_RETENTION_SQL),
     ("sales_by_year", jobs.SALES_BY_YEAR_SQL),
     ("sales_by_quarter", jobs.SALES_BY_QUARTER_SQL),
     ("sales_by_city_quarter", jobs.SALES_BY_CITY_QUARTER_SQL),
