@@ -3,14 +3,15 @@
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers. A linear-chain conditional random field over word shapes, trained on
 the small labelled table below, adds what the patterns miss: written-out
-variants and secrets such as access tokens.
+variants and secrets such as access tokens. It labels every word of every text.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from functools import lru_cache
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ write to [email|anna.berg@mail.example] before noon
 reply to [email|j_ruiz77@post.example.org], please
 contact [email|sales@shop7.example.com] or call the desk
 my old address [email|kim@localhost7] no longer works
+mail [email|root@localhost] or [email|eva@intranet] for access
 the server at [ip|10.20.30.41] was restarted twice
 blocked [ip|192.168.7.12] and [ip|172.16.0.9] last night
 gateway [ip|8.40.77.201] answered in 12 ms
@@ -59,6 +61,15 @@ about 4000000 people live within 100 km
 room 101, building 7, floor 3
 the ratio was 3:1 in 60% of 480 cases
 he ran 42.195 km in 2:59:31
+it is as if he had not been to us at all, so we let it be
+the end ; no one ( or so they say ) was in | out & about
+il y a de la vie que les uns et les autres ont eue, non ?
+es ist so wie es war , der die das und ein - zwei - drei !
+que no es lo que yo vi en la casa de mi tía : nada
+( a ) or ( b ) , and so on !!! *** if ### but $$$ so &&& yes
+and the / of to ... in % # & * $ | ! ? " ' = + < > [ ] { } ~
+or the one and the two for all who are not yet here
+we met @ noon, see you @ the gate
 """.strip().splitlines()
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -67,9 +78,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_MARK = re.compile("[0-9@]")
-_TOKEN = re.compile(r"[\w@.%+:/-]*\w|\S")
-_NEAR = 4
+#: A word with the marks inside and before it, a run of such marks, another sign, or the end of a line.
+_TOKEN = re.compile(r"[@.%+:/-]*+\w++(?:[@.%+:/-]++\w++)*+|[@.%+:/-]++|\S|\n")
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -108,6 +118,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _shape(word: str) -> tuple[str, ...]:
     """Word-shape features: character classes, their order and the length."""
+    if word.isalpha():
+        return ("runs x", f"size {min(len(word).bit_length(), 6)} none", "digits none")
     runs = re.sub(r"(.)\1+", r"\1", re.sub(r"[^\W\d_]", "x", re.sub(r"\d", "9", word)))
     digits = sum(c.isdigit() for c in word)
     size = "1" if len(word) == 1 else str(min(len(word).bit_length(), 6))
@@ -116,11 +128,6 @@ def _shape(word: str) -> tuple[str, ...]:
     return (f"runs {changes}", f"size {size} {kind}", f"digits {kind}")
 
 
-#: Shapes of short words are kept; longer ones are rare and each is looked at anew.
-_kept_shape = lru_cache(maxsize=50_000)(_shape)
-_SHORT = 80
-
-
 class ShapeTagger:
     """A linear-chain conditional random field; label 0 means no personal data."""
 
@@ -128,7 +135,7 @@ class ShapeTagger:
         self.features: dict[str, int] = {}
 
     def _ids(self, words: list[str], learn: bool = False) -> np.ndarray:
-        shapes = [_kept_shape(w) if len(w) < _SHORT else _shape(w) for w in words]
+        shapes = [_shape(w) for w in words]
         rows = []
         for i, own in enumerate(shapes):
             left, right = (shapes[j][1] if 0 <= j < len(words) else "edge" for j in (i - 1, i + 1))
@@ -179,29 +186,62 @@ class ShapeTagger:
         self.weights[0] = 0
         return self
 
-    def decode(self, sequences: list[list[str]]) -> list[np.ndarray]:
-        """Best labels of each word sequence, by Viterbi over all sequences at once."""
-        order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
-        out: list[np.ndarray] = [np.empty(0, np.int64)] * len(sequences)
-        for a in range(0, len(order), 256):
-            part = order[a : a + 256]
-            sizes = np.array([len(sequences[i]) for i in part])
-            score = np.zeros((len(part), sizes.max(), len(self.moves)))
-            for r, i in enumerate(part):
-                score[r, : sizes[r]] = self.weights[self._ids(sequences[i])].sum(axis=1)
-            came, best = np.zeros(score.shape, np.int64), score[:, 0]
-            for t in range(1, score.shape[1]):
-                way = best[:, :, None] + self.moves
-                on = (t < sizes)[:, None]
-                came[:, t] = np.where(on, way.argmax(axis=1), np.arange(len(self.moves)))
-                best = np.where(on, way.max(axis=1) + score[:, t], best)
-            label, path = best.argmax(axis=1), np.zeros(score.shape[:2], np.int64)
-            for t in range(score.shape[1] - 1, -1, -1):
-                path[:, t] = label
-                label = came[np.arange(len(part)), t, label]
-            for r, i in enumerate(part):
-                out[i] = path[r, : sizes[r]]
-        return out
+    def label(self, words: list[str]) -> np.ndarray:
+        """The best labels of all words, line by line; the word "\\n" ends a line.
+
+        Most words have label 0 on every best path, as a bound on the scores shows.
+        They part a line into stretches that are decoded on their own, which
+        changes no label.
+        """
+        code, known = pd.factorize(np.array(["\n", *words, "\n"], object))
+        kinds: dict[tuple[str, ...], int] = {("", "edge", ""): 0}
+        shape = np.array([0, *[kinds.setdefault(_shape(w), len(kinds)) for w in known[1:]]])
+        find = lambda names: self.weights[[self.features.get(n, 0) for n in names]]
+        own = sum(find([s[i] for s in kinds]) for i in range(3)) * (np.arange(len(kinds)) > 0)[:, None]
+        left = find([f"left {s[1]}" for s in kinds])[shape] + find(["left word ", *("left word " + w.lower() for w in known[1:])])
+        score = own[shape[code[1:-1]]] + left[code[:-2]] + find([f"right {s[1]}" for s in kinds])[shape[code[2:]]]
+        line_end = code == 0
+        open_ = self._open(score, line_end[1:-1])
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], open_, [False]]).astype(np.int8)))
+        begins, ends = edges[::2], edges[1::2]
+        after, before = begins[~line_end[begins]], ends[~line_end[ends + 1]] - 1
+        score[after] += self.moves[0]
+        score[before] += self.moves[:, 0]
+        labels = np.zeros(len(words), np.int8)
+        width = np.frexp(ends - begins)[1]
+        for bits in np.unique(width):
+            same = np.flatnonzero(width == bits)
+            for at in np.array_split(same, -(-len(same) << int(bits) >> 20) or 1):
+                self._decode(score, begins[at], ends[at] - begins[at], labels)
+        return labels
+
+    def _open(self, score: np.ndarray, line_end: np.ndarray) -> np.ndarray:
+        """Words that may have another label than 0 on a best path.
+
+        A run of other labels is only worth while if what its words and moves
+        lose against label 0 adds up to no more than nothing. Running sums tell
+        for every word whether any run through it can be."""
+        stay, within = self.moves[0, 0], self.moves[1:, 1:].max()
+        border = within - stay + min(stay - self.moves[0, 1:].max(), 0) + min(stay - self.moves[1:, 0].max(), 0)
+        loss = np.where(line_end, 1e4, score[:, 0] - score[:, 1:].max(axis=1) + stay - within)
+        total = np.concatenate([[0.0], np.cumsum(loss)])
+        least = np.minimum.accumulate(total[:0:-1])[::-1] - np.maximum.accumulate(total[:-1])
+        return (least + border < 1e-3) & ~line_end
+
+    def _decode(self, score: np.ndarray, begins: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
+        """Viterbi over stretches of about the same length at once."""
+        came = np.zeros((sizes.max(), len(begins), len(self.moves)), np.int8)
+        stay, best = np.arange(len(self.moves)), score[begins]
+        for t in range(1, len(came)):
+            way = best[:, :, None] + self.moves
+            on = (t < sizes)[:, None]
+            came[t] = np.where(on, way.argmax(axis=1), stay)
+            best = np.where(on, way.max(axis=1) + score[np.minimum(begins + t, len(score) - 1)], best)
+        label, row = best.argmax(axis=1), np.arange(len(begins))
+        for t in range(len(came) - 1, -1, -1):
+            on = t < sizes
+            labels[begins[on] + t] = label[on]
+            label = came[t, row, label]
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -209,38 +249,31 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def _suspects(text: str) -> list[list[re.Match]]:
-    """Words around those that hold a digit or @; only these can be personal data here."""
-    out, stop = [], 0
-    while mark := _MARK.search(text, stop):
-        start, stop = text.rfind("\n", 0, mark.start()) + 1, text.find("\n", mark.start())
-        stop = len(text) if stop < 0 else stop
-        words = list(_TOKEN.finditer(text, start, stop))
-        marked = [i for i, w in enumerate(words) if _MARK.search(w[0])]
-        start = end = None
-        for i in marked:
-            if end is None or i - _NEAR > end:
-                if end is not None:
-                    out.append(words[start:end])
-                start = max(i - _NEAR, 0)
-            end = i + _NEAR + 1
-        if end is not None:
-            out.append(words[start:end])
+def all_spans(texts: list[str], tagger: ShapeTagger) -> list[tuple[list, list]]:
+    """Per text: pattern spans, and all spans with those the tagger adds outside them."""
+    words, first = [], [0]
+    for text in texts:
+        words += _TOKEN.findall(text)
+        words.append("\n")
+        first.append(len(words))
+    labels, out = tagger.label(words), []
+    for text, a, b in zip(texts, first, first[1:]):
+        base, own = pattern_spans(text), labels[a:b]
+        out.append((base, sorted(base + _tagged(text, own, base)) if own.any() else base))
     return out
 
 
-def all_spans(texts: list[str], tagger: ShapeTagger) -> list[tuple[list, list]]:
-    """Per text: pattern spans, and all spans with those the tagger adds outside them."""
-    base = [pattern_spans(t) for t in texts]
-    groups = [(i, words) for i, t in enumerate(texts) for words in _suspects(t)]
-    more: list[list] = [[] for _ in texts]
-    for (i, words), labels in zip(groups, tagger.decode([[w[0] for w in words] for _, words in groups])):
-        cuts = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(words)]
-        for a, b in zip(cuts, cuts[1:]):
-            start, end = words[a].start(), words[b - 1].end()
-            if labels[a] and _MARK.search(texts[i], start, end) and (KINDS[labels[a] - 1] != "card" or _is_card(texts[i][start:end])) and all(end <= s or e <= start for s, _, e in base[i]):
-                more[i].append((start, int(labels[a]) - 1, end))
-    return [(b, sorted(b + m)) for b, m in zip(base, more)]
+def _tagged(text: str, labels: np.ndarray, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Runs of one label as spans, without those that touch a pattern span or are no valid card."""
+    places = [m.span() for m in _TOKEN.finditer(text)]
+    starts, reach = [a for a, _, _ in base], [0, *accumulate((b for _, _, b in base), max)]
+    cuts, out = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)], []
+    for a, b in zip(cuts, cuts[1:]):
+        if labels[a]:
+            start, end, kind = places[a][0], places[b - 1][1], int(labels[a]) - 1
+            if reach[bisect_left(starts, end)] <= start and (KINDS[kind] != "card" or _is_card(text[start:end])):
+                out.append((start, kind, end))
+    return out
 
 
 def _written(spans: list[tuple[int, int, int]]) -> str:

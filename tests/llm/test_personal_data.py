@@ -1,10 +1,13 @@
 """Pattern matches against plain regular expressions; the tagger on unseen lines."""
 
 import hashlib
+import itertools
 import random
 import re
 
-from halyard.llm.personal_data import LABELLED_LINES, ShapeTagger, all_spans, find_personal_data
+import numpy as np
+
+from halyard.llm.personal_data import KINDS, LABELLED_LINES, ShapeTagger, _shape, all_spans, find_personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -60,3 +63,39 @@ def test_tagger_adds_secrets_and_leaves_plain_numbers():
     added = [[s for s in every if s not in base] for base, every in all_spans(texts, tagger)]
     assert [len(a) for a in added] == [1, 1, 0, 0, 0, 0]
     assert texts[0][added[0][0][0] : added[0][0][2]] == "a7898f631d0c339a0d2af2f50c7613fcfdcec734"
+
+
+def test_labels_are_the_best_of_all_paths():
+    """Short lines of made-up words, decoded together and by trying every sequence of labels."""
+    tagger, rng = ShapeTagger().fit(LABELLED_LINES), random.Random(5)
+    weight = lambda name: tagger.weights[tagger.features.get(name, 0)]
+    pool = ["a", "the", "call", "+1", "(", "212", ")", "555-0147", "10.0.0.1", "kim@host", "=", '"', "9f8e7d6c5b4a39281706f5e4d3c2b1a0", "4556737586899855", "2019", "Version"]
+    lines = [[rng.choice(pool) for _ in range(rng.randrange(1, 6))] for _ in range(150)]
+    labels = tagger.label([w for line in lines for w in [*line, "\n"]])
+    at = other = 0
+    for line in lines:
+        own, at = labels[at : at + len(line)], at + len(line) + 1
+        size = lambda i: _shape(line[i])[1] if 0 <= i < len(line) else "edge"
+        score = [sum(map(weight, [*_shape(w), f"left {size(i - 1)}", f"right {size(i + 1)}", f"left word {line[i - 1].lower() if i else ''}"])) for i, w in enumerate(line)]
+        paths = np.array(list(itertools.product(range(len(KINDS) + 1), repeat=len(line))), int)
+        worth = lambda p: sum(score[i][p[:, i]] for i in range(len(line))) + tagger.moves[p[:, :-1], p[:, 1:]].sum(axis=1)
+        assert abs(worth(own[None].astype(int))[0] - worth(paths).max()) < 1e-9, line
+        other += own.any()
+    assert 20 < other < 150
+
+
+def test_whole_texts_are_decoded():
+    """Made-up personal data without digits, far from any digit, and late in a long word or text."""
+    tagger = ShapeTagger().fit(LABELLED_LINES)
+    secret = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432"
+    texts = ["please write to kim@localhost about it", "so it was. " * 50_000 + f'token = "{secret}"', "-" * 200_000 + " " + "." * 200_000, "12 34 " * 60_000, "", "\n\n"]
+    spans = [every for _, every in all_spans(texts, tagger)]
+    assert [texts[0][a:b] for a, _, b in spans[0]] == ["kim@localhost"]
+    assert [texts[1][a:b] for a, _, b in spans[1]] == [secret]
+    assert spans[2] == spans[4] == spans[5] == []
+
+
+def test_no_rows_and_other_columns(spark):
+    docs = spark.createDataFrame([(1, "call +1 (212) 555-0147", "x")], "doc_id long, text string, masked string")
+    assert find_personal_data(docs).first().masked == "call [phone]"
+    assert find_personal_data(docs.where("doc_id > 1")).count() == 0
