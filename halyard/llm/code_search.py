@@ -1,22 +1,20 @@
 """Exact nearest neighbours of binary codes by Hamming distance.
 
-Codes are cut into 16-bit segments, each with its own index. A search looks up
-segment values at a growing radius: after radius r every code within
+Codes are cut into segments, each with its own index. A search looks up segment
+values at a growing radius: after radius r every code within
 ``segments * (r + 1) - 1`` bits has been seen, so it ends as soon as the k-th
-best verified distance is not larger than that.
+best verified distance is not larger than that. Segments have about as many
+values as there are codes, so that a lookup finds about one code.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHARD_CODES = 16_384
-_BITS = 16
 
 
 def sign_code(vector: str) -> Column:
@@ -25,52 +23,47 @@ def sign_code(vector: str) -> Column:
     return F.when((F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull()), F.array_join(bits, ""))
 
 
-def _pack(codes: pd.Series) -> np.ndarray:
-    width = -(-len(codes.iloc[0]) // _BITS) * _BITS
-    text = np.frombuffer("".join(c.ljust(width, "0") for c in codes).encode(), np.uint8).reshape(len(codes), width)
-    return np.packbits(text - 48, axis=1).view(">u2").astype(np.uint16)
-
-
-def _masks(radius: int) -> np.ndarray:
-    return np.array([sum(1 << b for b in bits) for bits in combinations(range(_BITS), radius)], np.uint16)
+def _segments(codes: pd.Series, bits: int) -> np.ndarray:
+    """Codes as rows of ``bits``-bit numbers; the last one is filled up with zeros."""
+    count = -(-len(codes.iloc[0]) // bits)
+    text = np.frombuffer("".join(c.ljust(count * bits, "0") for c in codes).encode(), np.uint8).reshape(len(codes), count, bits)
+    return np.packbits(np.pad(text - 48, ((0, 0), (0, 0), (16 - bits, 0))), axis=2).view(">u2")[..., 0].astype(np.uint16)
 
 
 class SegmentIndex:
-    """Codes (rows of 16-bit segments) sorted by the value of each segment."""
+    """Codes sorted by the value of each segment; ``read`` is how many the last search compared."""
 
-    def __init__(self, ids: np.ndarray, codes: np.ndarray) -> None:
+    def __init__(self, ids: np.ndarray, codes: pd.Series) -> None:
+        self.bits = min(max(int(len(ids)).bit_length() - 1, 4), 16)
         order = np.argsort(ids, kind="stable")
-        self.ids, self.codes = ids[order], codes[order]
+        self.ids, self.codes = ids[order], _segments(codes, self.bits)[order]
         self.order = np.argsort(self.codes, axis=0, kind="stable")
-        values = np.arange((1 << _BITS) + 1)
+        values = np.arange((1 << self.bits) + 1)
         self.start = np.stack([np.searchsorted(np.sort(c), values) for c in self.codes.T], axis=1)
-        self.masks: list[np.ndarray] = []
+        by_radius = np.bitwise_count(values[:-1])
+        self.masks = [np.flatnonzero(by_radius == r) for r in range(self.bits + 1)]
 
     def nearest(self, code: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the k nearest codes, ties by id, leaving out the id ``without``."""
-        seen, segments = np.zeros(len(self.ids), bool), len(code)
-        for radius in range(_BITS + 1):
-            if len(self.masks) == radius:
-                self.masks.append(_masks(radius))
-            if len(self.masks[radius]) * segments > len(self.ids):
-                break  # reading every code costs less than the next lookups
-            for s, value in enumerate(code):
-                probe = (value ^ self.masks[radius]).astype(np.int64)
-                lo, hi = self.start[probe, s], self.start[probe + 1, s]
-                full = hi > lo
-                for a, b in zip(lo[full].tolist(), hi[full].tolist()):
-                    seen[self.order[a:b, s]] = True
-            at, distance = self._best(np.flatnonzero(seen), code, k, without)
-            if len(at) == k and distance[-1] <= segments * (radius + 1) - 1:
-                return self.ids[at], distance
-        at, distance = self._best(np.arange(len(self.ids)), code, k, without)
-        return self.ids[at], distance
-
-    def _best(self, at: np.ndarray, code: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
-        at = at[self.ids[at] != without]
-        distance = np.bitwise_count(self.codes[at] ^ code).sum(axis=1, dtype=np.int64)
-        best = np.argsort(distance, kind="stable")[:k]
-        return at[best], distance[best]
+        seen, segments = self.ids == without, np.arange(len(code))
+        ids, distance = self.ids[:0], np.zeros(0, np.int64)
+        for radius, masks in enumerate(self.masks):
+            probe = code.astype(np.int64) ^ masks[:, None]
+            lo, size = self.start[probe, segments], self.start[probe + 1, segments] - self.start[probe, segments]
+            # All places from lo to lo + size of each lookup, one after the other.
+            ends = np.cumsum(size)
+            place = np.arange(size.sum()) + np.repeat(lo.ravel() - ends + size.ravel(), size.ravel())
+            found = np.unique(self.order[place, np.repeat(np.broadcast_to(segments, size.shape).ravel(), size.ravel())])
+            new = found[~seen[found]]
+            seen[new] = True
+            ids = np.concatenate([ids, self.ids[new]])
+            distance = np.concatenate([distance, np.bitwise_count(self.codes[new] ^ code).sum(axis=1, dtype=np.int64)])
+            best = np.lexsort([ids, distance])[:k]
+            ids, distance = ids[best], distance[best]
+            if len(ids) == k and distance[-1] <= len(code) * (radius + 1) - 1:
+                break
+        self.read = int(seen.sum())
+        return ids, distance
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -92,8 +85,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     def search(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(own) and len(wanted):
-            index = SegmentIndex(own.id.to_numpy(), _pack(own.code))
-            for asker, code in zip(wanted.id, _pack(wanted.code)):
+            index = SegmentIndex(own.id.to_numpy(), own.code)
+            for asker, code in zip(wanted.id, _segments(wanted.code, index.bits)):
                 ids, distance = index.nearest(code, k, asker)
                 found.append((asker, ids, distance))
         return pd.DataFrame(found, columns=["id", "ids", "distances"])

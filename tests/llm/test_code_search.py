@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from halyard.llm import code_search
-from halyard.llm.code_search import nearest_codes, sign_code
+from halyard.llm.code_search import SegmentIndex, nearest_codes, sign_code
 
 
 def _expected(codes, queries, k):
@@ -33,3 +35,17 @@ def test_few_codes_and_odd_vectors(spark):
     assert [r.code for r in codes.orderBy("id").collect()] == ["10", "11", None, None, None]
     assert sorted(map(tuple, nearest_codes(codes, codes).collect())) == [(0, 1, 1, 1), (1, 1, 0, 1)]
     assert nearest_codes(codes.where("id > 9"), codes).count() == 0
+
+
+def test_searches_end_by_their_bound(spark, data_root):
+    """Nearly no search over the stored embeddings has to read every code."""
+    vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    codes = vectors.select("vec_id", sign_code("embedding").alias("code")).dropna().toPandas()
+    index, read = SegmentIndex(codes.vec_id.to_numpy(), codes.code), []
+    for at in range(0, len(index.ids), 50):
+        ids, distance = index.nearest(index.codes[at], 10, index.ids[at])
+        full = np.bitwise_count(index.codes ^ index.codes[at]).sum(axis=1, dtype=int)
+        want = sorted((d, i) for d, i in zip(full, index.ids) if i != index.ids[at])[:10]
+        assert list(zip(distance, ids)) == want
+        read.append(index.read)
+    assert sum(r >= len(codes) for r in read) <= len(read) // 20
