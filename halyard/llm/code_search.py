@@ -1,9 +1,10 @@
 """Exact nearest neighbours of binary codes by Hamming distance.
 
 Codes are cut into segments, each with its own index. A search looks up segment
-values at a growing radius: after radius r every code within
-``segments * (r + 1) - 1`` bits has been seen, so it ends as soon as the k-th
-best verified distance is not larger than that. Segments have about as many
+values at a growing radius, one segment after the other: once the first j have
+been searched to radius r and the others to r - 1, every code within
+``segments * r + j - 1`` bits has been seen. It ends as soon as the k-th best
+verified distance is not larger than that. Segments have about as many
 values as there are codes, so that a lookup finds about one code.
 """
 
@@ -23,44 +24,48 @@ def sign_code(vector: str) -> Column:
     return F.when((F.size(vector) > 0) & ~F.exists(vector, lambda x: x.isNull()), F.array_join(bits, ""))
 
 
-def _segments(codes: pd.Series, bits: int) -> np.ndarray:
-    """Codes as rows of ``bits``-bit numbers; the last one is filled up with zeros."""
-    count = -(-len(codes.iloc[0]) // bits)
-    text = np.frombuffer("".join(c.ljust(count * bits, "0") for c in codes).encode(), np.uint8).reshape(len(codes), count, bits)
-    return np.packbits(np.pad(text - 48, ((0, 0), (0, 0), (16 - bits, 0))), axis=2).view(">u2")[..., 0].astype(np.uint16)
+def _segments(codes: pd.Series, count: int) -> np.ndarray:
+    """Codes as rows of ``count`` numbers, each from about as many bits."""
+    text = np.frombuffer("".join(codes).encode(), np.uint8).reshape(len(codes), -1) - 48
+    bits = np.zeros((len(codes), count, 16), np.uint8)
+    for i, columns in enumerate(np.array_split(np.arange(text.shape[1]), count)):
+        bits[:, i, 16 - len(columns) :] = text[:, columns]
+    return np.packbits(bits, axis=2).view(">u2")[..., 0].astype(np.uint16)
 
 
 class SegmentIndex:
     """Codes sorted by the value of each segment; ``read`` is how many the last search compared."""
 
     def __init__(self, ids: np.ndarray, codes: pd.Series) -> None:
-        self.bits = min(max(int(len(ids)).bit_length() - 1, 4), 16)
+        width, wanted = len(codes.iloc[0]), min(max(np.log2(len(ids)), 4), 16)
+        self.segments = max(round(width / wanted), -(-width // 16))
+        bits = -(-width // self.segments)
         order = np.argsort(ids, kind="stable")
-        self.ids, self.codes = ids[order], _segments(codes, self.bits)[order]
+        self.ids, self.codes = ids[order], _segments(codes, self.segments)[order]
         self.order = np.argsort(self.codes, axis=0, kind="stable")
-        values = np.arange((1 << self.bits) + 1)
+        values = np.arange((1 << bits) + 1)
         self.start = np.stack([np.searchsorted(np.sort(c), values) for c in self.codes.T], axis=1)
         by_radius = np.bitwise_count(values[:-1])
-        self.masks = [np.flatnonzero(by_radius == r) for r in range(self.bits + 1)]
+        self.masks = [np.flatnonzero(by_radius == r) for r in range(bits + 1)]
 
     def nearest(self, code: np.ndarray, k: int, without: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the k nearest codes, ties by id, leaving out the id ``without``."""
-        seen, segments = self.ids == without, np.arange(len(code))
+        seen = self.ids == without
         ids, distance = self.ids[:0], np.zeros(0, np.int64)
-        for radius, masks in enumerate(self.masks):
-            probe = code.astype(np.int64) ^ masks[:, None]
-            lo, size = self.start[probe, segments], self.start[probe + 1, segments] - self.start[probe, segments]
-            # All places from lo to lo + size of each lookup, one after the other.
-            ends = np.cumsum(size)
-            place = np.arange(size.sum()) + np.repeat(lo.ravel() - ends + size.ravel(), size.ravel())
-            found = np.unique(self.order[place, np.repeat(np.broadcast_to(segments, size.shape).ravel(), size.ravel())])
+        for step in range(self.segments * len(self.masks)):
+            radius, segment = divmod(step, self.segments)
+            probe = self.masks[radius] ^ int(code[segment])
+            lo, hi = self.start[probe, segment], self.start[probe + 1, segment]
+            # All places from lo to hi of each lookup, one after the other.
+            place = np.arange((hi - lo).sum()) + np.repeat(hi - np.cumsum(hi - lo), hi - lo)
+            found = self.order[place, segment]
             new = found[~seen[found]]
             seen[new] = True
             ids = np.concatenate([ids, self.ids[new]])
             distance = np.concatenate([distance, np.bitwise_count(self.codes[new] ^ code).sum(axis=1, dtype=np.int64)])
             best = np.lexsort([ids, distance])[:k]
             ids, distance = ids[best], distance[best]
-            if len(ids) == k and distance[-1] <= len(code) * (radius + 1) - 1:
+            if len(ids) == k and distance[-1] <= step:
                 break
         self.read = int(seen.sum())
         return ids, distance
@@ -86,7 +91,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         found = []
         if len(own) and len(wanted):
             index = SegmentIndex(own.id.to_numpy(), own.code)
-            for asker, code in zip(wanted.id, _segments(wanted.code, index.bits)):
+            for asker, code in zip(wanted.id, _segments(wanted.code, index.segments)):
                 ids, distance = index.nearest(code, k, asker)
                 found.append((asker, ids, distance))
         return pd.DataFrame(found, columns=["id", "ids", "distances"])

@@ -38,7 +38,7 @@ def test_few_codes_and_odd_vectors(spark):
 
 
 def test_searches_end_by_their_bound(spark, data_root):
-    """Nearly no search over the stored embeddings has to read every code."""
+    """Searches over the stored embeddings leave codes unread, and find what a full comparison finds."""
     vectors = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
     codes = vectors.select("vec_id", sign_code("embedding").alias("code")).dropna().toPandas()
     index, read = SegmentIndex(codes.vec_id.to_numpy(), codes.code), []
@@ -48,4 +48,4 @@ def test_searches_end_by_their_bound(spark, data_root):
         want = sorted((d, i) for d, i in zip(full, index.ids) if i != index.ids[at])[:10]
         assert list(zip(distance, ids)) == want
         read.append(index.read)
-    assert sum(r >= len(codes) for r in read) <= len(read) // 20
+    assert max(read) < len(codes) and np.mean(read) < 0.6 * len(codes)
