@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from halyard.functions.temporal import at_seconds
 from halyard.jobs import agents, sales
+from halyard.plans import agents as plan
 from halyard.sinks.files import arrow_uri
-from halyard.sinks.tables import export_delimited, load_table, read_delimited, write_partitioned
+from halyard.sinks.tables import delimited_fields, export_delimited, load_table, read_delimited, write_partitioned
 from halyard.sources.csv_lines import field_count
 
+from conftest import normalized
+
 
 def test_text_export_keeps_line_breaks_and_quotes(spark):
     rows = [("a\nb", 1), ('say "hi", then\r\nleave', 2), ("", 3), (None, 4), ("back\\slash", 5), ("\\N", 6), ("\\\\N", 7)]
@@ -61,3 +64,17 @@ def test_landing_folders_resolve_as_spark_resolves_them(spark):
     with pytest.raises(ValueError, match="viewfs"):
         spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.here.link./data", "file:///tmp")
         arrow_uri(spark, "viewfs://here/data/x")
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_joined_rows_exported_from_ready_parts_read_back_as_the_typed_pairs(spark, tmp_path, how):
+    """Made-up names with a comma, quotes, a line break, a backslash and the NULL mark."""
+    names = ['a, "b"\nc', "\\N", "back\\slash", "", None]
+    stamp = "timestamp_ntz'2024-09-01 10:00:01'"
+    login = spark.createDataFrame(list(enumerate([*names, "left"])), "slno long, agent string").selectExpr(
+        "slno", "agent", "date'2024-09-01' date", f"{stamp} login_time", f"if(slno = 1, NULL, {stamp}) logout_time", f"{stamp} duration")
+    perf = spark.createDataFrame(list(enumerate([*names, names[0], "right"])), "slno long, agent string").selectExpr(
+        "slno", "date'2024-09-02' date", "agent", "3 total_chats", f"{stamp} response_time", f"{stamp} resolution_time", "4.25D rating", "NULL::int feedback")
+    export_delimited(plan.joined_rows(login, perf, how, as_text=delimited_fields), str(tmp_path / "out"), ready={"l_row": 6, "p_row": 8})
+    got = read_delimited(spark, str(tmp_path / "out"), plan.JOINED_DDL)
+    assert normalized(got.collect()) == normalized(plan.joined_rows(login, perf, how).select(*got.columns).collect())
