@@ -102,29 +102,27 @@ def write_named_files(
     lists (file_name, [zone,] carried columns, bytes) and runs the writes
     when evaluated, so it can be saved as the manifest of what was written.
 
-    The task function is self-contained, so executors need only pandas and
-    pyarrow, not this package."""
+    Each task handles a hundred rows at a time, as Spark hands them to a plain
+    function, so its memory does not grow with the number of documents. The
+    function is self-contained: executors need only pyarrow, not this package."""
     open_folder = _opener(arrow_uri(rows.sparkSession, folder))
     passed = [name] + ([zone] if zone else []) + list(carry)
-
-    def write_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = open_folder()
-        made = set()
-        for pdf in batches:
-            sizes = []
-            zones = pdf[zone] if zone else [None] * len(pdf)
-            for file_name, text, where in zip(pdf[name], pdf[body], zones):
-                target = f"{base}/{where}" if where else base
-                if target not in made:
-                    fs.create_dir(target, recursive=True)
-                    made.add(target)
-                data = (text or "").encode("utf-8")
-                with fs.open_output_stream(f"{target}/{file_name}") as out:
-                    out.write(data)
-                sizes.append(len(data))
-            out_frame = pdf[passed].copy()
-            out_frame["bytes"] = pd.Series(sizes, dtype="int64", index=pdf.index)
-            yield out_frame
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(*passed).schema.fields)
-    return rows.select(*passed, body).mapInPandas(write_batches, f"{schema}, bytes bigint")
+    opened, made = [], set()
+
+    def write(file_name: str, text: str | None, where: str | None) -> int:
+        if not opened:
+            opened.extend(open_folder())
+        fs, base = opened
+        target = f"{base}/{where}" if where else base
+        if target not in made:
+            fs.create_dir(target, recursive=True)
+            made.add(target)
+        data = (text or "").encode("utf-8")
+        with fs.open_output_stream(f"{target}/{file_name}") as out:
+            out.write(data)
+        return len(data)
+
+    size = F.udf(write, "bigint", useArrow=False).asNondeterministic()
+    written = rows.select(*passed, size(name, body, zone if zone else F.lit(None).cast("string")).alias("bytes"))
+    # The condition always holds; with it, files are written even if nobody reads their sizes.
+    return written.where(F.col("bytes").isNotNull())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from halyard.functions.temporal import at_seconds
 from halyard.jobs import agents, sales
 from halyard.plans import agents as plan
-from halyard.sinks.files import arrow_uri
+from halyard.sinks.files import arrow_uri, write_named_files
 from halyard.sinks.tables import delimited_fields, export_delimited, load_table, read_delimited, write_partitioned
 from halyard.sources.csv_lines import field_count
 
@@ -78,3 +78,13 @@ def test_joined_rows_exported_from_ready_parts_read_back_as_the_typed_pairs(spar
     export_delimited(plan.joined_rows(login, perf, how, as_text=delimited_fields), str(tmp_path / "out"), ready={"l_row": 6, "p_row": 8})
     got = read_delimited(spark, str(tmp_path / "out"), plan.JOINED_DDL)
     assert normalized(got.collect()) == normalized(plan.joined_rows(login, perf, how).select(*got.columns).collect())
+
+
+def test_named_files_are_written_a_hundred_rows_at_a_time(spark, tmp_path):
+    """Documents are large, so thousands of them must not be in a worker's memory at once."""
+    rows = spark.createDataFrame([(f"{k}.json", "é" * k) for k in range(250)], "file_name string, body string").coalesce(1)
+    written = write_named_files(rows, str(tmp_path / "zone"))
+    text = written._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in text and "InPandas" not in text
+    assert written.count() == 250
+    assert {p.name: p.read_text("utf-8") for p in (tmp_path / "zone").glob("*.json")} == {f"{k}.json": "é" * k for k in range(250)}
