@@ -10,6 +10,8 @@ hold a whole group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,17 @@ def first_by_key(
 
 def count_copies(df: DataFrame, key: Sequence[str], columns: Sequence[str], name: str = "copies") -> DataFrame:
     """One row per distinct ``key`` with the smallest whole row among its copies
-    and the number of rows that shared the key."""
+    and the number of rows that shared the key.
+
+    Most keys have few copies, so combining them before the shuffle would sort
+    and hold nearly the whole input of a task for nothing: rows go to the task of
+    their key first. Only rows without a whole key, which can be many of one
+    group, are combined before."""
     row = F.struct(*[F.col(c).alias(c) for c in columns])
-    grouped = df.groupBy(*key).agg(F.min(row).alias("_row"), F.count(F.lit(1)).alias(name))
-    return grouped.select(*[F.col("_row")[c].alias(c) for c in columns], name)
+    partial = reduce(or_, [F.col(k).isNull() for k in key])
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.min(row).alias("_row"), F.count(F.lit(1)).alias(name))
+
+    both = grouped(df.where(~partial).repartition(*key)).unionAll(grouped(df.where(partial)))
+    return both.select(*[F.col("_row")[c].alias(c) for c in columns], name)

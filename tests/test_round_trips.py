@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from halyard.functions.temporal import at_seconds
 from halyard.jobs import agents, sales
+from halyard.operators.dedup import count_copies
 from halyard.plans import agents as plan
 from halyard.sinks.files import arrow_uri, write_named_files
 from halyard.sinks.tables import delimited_fields, export_delimited, load_table, read_delimited, write_partitioned
@@ -88,3 +89,12 @@ def test_named_files_are_written_a_hundred_rows_at_a_time(spark, tmp_path):
     assert "BatchEvalPython" in text and "InPandas" not in text
     assert written.count() == 250
     assert {p.name: p.read_text("utf-8") for p in (tmp_path / "zone").glob("*.json")} == {f"{k}.json": "é" * k for k in range(250)}
+
+
+def test_copies_are_counted_without_sorting_the_input_before_the_shuffle(spark):
+    rows = [(1, 1, "b"), (1, 1, "a"), (2, None, "c"), (2, None, "c"), (None, None, "d"), (3, 1, None)]
+    found = count_copies(spark.createDataFrame(rows, "k int, l int, t string"), ["k", "l"], ["k", "l", "t"])
+    assert {tuple(r) for r in found.collect()} == {(1, 1, "a", 2), (2, None, "c", 2), (None, None, "d", 1), (3, 1, None, 1)}
+    text = found._jdf.queryExecution().sparkPlan().toString()
+    whole = text[text.index("REPARTITION_BY_COL"):]
+    assert "Aggregate" not in whole[:whole.index("LocalTableScan") if "LocalTableScan" in whole else whole.index("Scan")]
