@@ -31,18 +31,26 @@ def read_sliced(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(f"{ddl}, {SLICE} bigint").parquet(path)
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """Two hashes of a row. Hashing skips NULL, so each value comes with whether it is NULL."""
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(F.lit(1), *values), F.xxhash64(F.lit(2), *values))
+
+
 def upsert(spark: SparkSession, path: str, ddl: str, new: DataFrame, key: Sequence[str], slice_of: Column) -> None:
     """Put ``new`` rows, at most one for each non-NULL ``key``, into the table at
     ``path``. ``slice_of`` must follow from the key alone. Slices that hold all
     their new rows already are left alone, so a repeated run writes nothing.
 
-    One number for each slice that changes comes to the caller, never a row."""
+    Stored rows are compared by a 128-bit fingerprint, so that whole rows need
+    not move for it. One number for each slice that changes comes to the
+    caller, never a row."""
     stored = read_sliced(spark, path, ddl)
     columns = [c for c in stored.columns if c != SLICE]
     placed = new.select(*columns).withColumn(SLICE, slice_of)
-    have = stored.select(*[F.col(k).alias(f"_{k}") for k in key], F.struct(*columns).alias("_row"))
-    joined = placed.join(have, [placed[k] == have[f"_{k}"] for k in key], "left")
-    changed = joined.where(~F.struct(*columns).eqNullSafe(F.col("_row"))).select(SLICE).distinct()
+    have = stored.select(*[F.col(k).alias(f"_{k}") for k in key], fingerprint(columns).alias("_stored"))
+    joined = placed.select(*key, SLICE, fingerprint(columns).alias("_new")).join(have, [F.col(k) == F.col(f"_{k}") for k in key], "left")
+    changed = joined.where(~F.col("_new").eqNullSafe(F.col("_stored"))).select(SLICE).distinct()
     slices = [r[SLICE] for r in changed.collect()]
     if not slices:
         return

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from halyard.jobs import sales as jobs
 from halyard.plans import sales as plan
-from halyard.sinks.upsert import read_sliced, upsert, write_sliced
+from halyard.sinks.upsert import fingerprint, read_sliced, upsert, write_sliced
 
 from conftest import assert_same_rows, duck, normalized
 
@@ -224,3 +224,12 @@ def test_refresh_leaves_other_slices_alone(spark, tmp_path):
     assert {f.split("slice=")[1].split("/")[0] for f in before ^ after} == {"1", "9"}
     got = {(r.k, r.v) for r in read_sliced(spark, f"{tmp_path}/t", ddl).collect()}
     assert got == {(i, "b" if i == 13 else "a") for i in range(40)} | {(None, "n"), (99, "c")}
+
+
+def test_upsert_compares_rows_by_fingerprints_that_tell_null_places_apart(spark, tmp_path):
+    ddl, by = "k int, a string, b string", F.expr("k div 10")
+    write_sliced(spark.createDataFrame([(1, "x", None), (11, "y", None)], ddl), f"{tmp_path}/t", by)
+    upsert(spark, f"{tmp_path}/t", ddl, spark.createDataFrame([(1, None, "x"), (11, "y", None)], ddl), ["k"], by)
+    assert {(r.k, r.a, r.b) for r in read_sliced(spark, f"{tmp_path}/t", ddl).collect()} == {(1, None, "x"), (11, "y", None)}
+    prints = spark.createDataFrame([("x", None), (None, "x"), ("x", None), (None, None)], "a string, b string").select(fingerprint(["a", "b"]).alias("f"))
+    assert prints.distinct().count() == 3
