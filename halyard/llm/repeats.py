@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,18 @@ def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:-rest], out[rest:]) if rest else out
 
 
+def _distinct(x: np.ndarray) -> np.ndarray:
+    """Sorted unsigned values, each once."""
+    x = np.sort(x)
+    return x[np.diff(x, prepend=~x[:1]) != 0]
+
+
+def _numbers(texts: list[bytes], seen: dict[bytes, int]) -> np.ndarray:
+    """The number of each text in ``seen``, to which new ones are added."""
+    seen.update(zip(dict.fromkeys(filterfalse(seen.__contains__, texts)), count(len(seen))))
+    return np.fromiter(map(seen.__getitem__, texts), np.int64, len(texts))
+
+
 def _runs(r: Reading, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, number of windows and key of each run of windows with one key."""
     n = len(r.keys)
@@ -130,18 +143,18 @@ def _repeat_inside(whole: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.nd
 def _pieces(r: Reading, ids: np.ndarray, shared: np.ndarray, window: int) -> tuple[Piece, np.ndarray]:
     """Distinct pieces under keys that other blocks or several places here hold, or that repeat inside."""
     at, size, keys = _runs(r, window)
-    order = np.argsort(keys, kind="stable")
-    again = np.zeros(len(keys), bool)
-    same = keys[order[1:]] == keys[order[:-1]]
+    order = np.argsort(keys)
+    held, again = keys[order], np.zeros(len(keys), bool)
+    same = held[1:] == held[:-1]
     again[order[1:][same]] = again[order[:-1][same]] = True
     if len(shared):
-        again |= shared[np.minimum(np.searchsorted(shared, keys), len(shared) - 1)] == keys
+        again[order[shared[np.minimum(np.searchsorted(shared, held), len(shared) - 1)] == held]] = True
     if r.whole is not None:
         again |= _repeat_inside(r.whole, at, size)
     at, size, keys = at[again], size[again], keys[again]
-    seen: dict[bytes, int] = {}
     lo, hi, body = r.begins[at].tolist(), r.ends[at + size + window - 2].tolist(), r.body
-    which = np.fromiter((seen.setdefault(body[a:b], len(seen)) for a, b in zip(lo, hi)), np.int64, len(lo))
+    seen: dict[bytes, int] = {}
+    which = _numbers([body[a:b] for a, b in zip(lo, hi)], seen)
     doc = ids[np.searchsorted(r.first, at, side="right") - 1]
     counts = np.bincount(which, minlength=len(seen))
     smallest = np.full(len(seen), np.iinfo(np.int64).max)
@@ -182,7 +195,7 @@ def verdicts_by_window(
     texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("block"), "doc_id", "data").repartition(n, "block")
 
     def post_keys(pdf: pd.DataFrame) -> pd.DataFrame:
-        keys = np.unique(_runs(read(list(pdf.data)), window)[2])
+        keys = _distinct(_runs(read(list(pdf.data)), window)[2])
         return _notes([(pdf.block.iloc[0], b, 0, None, None, keys[s].tobytes()) for b, s in _posted(keys, n)])
 
     def find_shared(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -213,7 +226,7 @@ def verdicts_by_window(
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         seen: dict[bytes, int] = {}
-        which = [np.array([seen.setdefault(t, len(seen)) for t in _split_texts(s, b)]) for s, b in zip(pdf.sizes, pdf.body)]
+        which = [_numbers(_split_texts(s, b), seen) for s, b in zip(pdf.sizes, pdf.body)]
         owners = [np.frombuffer(x, np.int64).reshape(2, -1) for x in pdf.owners]
         smallest, count = np.full(len(seen), np.iinfo(np.int64).max), np.zeros(len(seen), np.int64)
         for own, (doc, copies) in zip(which, owners):

@@ -20,7 +20,10 @@ from halyard.llm.repeats import Reading, sliding_min, spread, verdicts_by_window
 from halyard.llm.words import mix, texts_of
 
 _GRAM = 16
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+#: What the first half of a gram is multiplied by when two halves of 1, 2, 4 and 8 bytes become one.
+_FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, half, 1 << 64)) for half in (1, 2, 4, 8)]
+#: Keys are made for so many bytes at a time, whose numbers fit into a core's cache.
+_STRETCH = 1 << 15
 
 
 def _words(text: np.ndarray, n: int) -> np.ndarray:
@@ -28,6 +31,41 @@ def _words(text: np.ndarray, n: int) -> np.ndarray:
     return np.ndarray((n,), ">u8", text, strides=(1,)).astype(np.uint64)
 
 
+def window_keys(body: bytes, length: int) -> np.ndarray:
+    """For each byte, the smallest mixed gram of the ``length`` bytes from there on; 0 where fewer are left."""
+    data, keys = np.frombuffer(body, np.uint8), np.zeros(len(body), np.uint64)
+    for a in range(0, len(body) - length + 1, _STRETCH):
+        x = data[a : a + _STRETCH + length - 1].astype(np.uint64)
+        for i, factor in enumerate(_FACTORS):
+            x = x[: -(1 << i)] * factor + x[1 << i :]
+        low = sliding_min(mix(x), length - _GRAM + 1)
+        keys[a : a + len(low)] = low
+    return keys
+
+
+def _sorted_suffixes(words: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """``at`` in the order of the ``depth`` bytes from there on at least.
+
+    Eight bytes come first. As many as fit into a number beside the number of
+    their group then order those that are still equal.
+    """
+    first = words[at]
+    order = np.argsort(first)
+    at, first, done = at[order], first[order], 8
+    place, number = np.arange(len(at)), first
+    while True:
+        same = number[1:] == number[:-1]
+        tied = np.append(same, False) | np.append(False, same) if len(number) else same
+        group = np.cumsum(np.append(True, ~same))[: len(number)][tied]
+        place = place[tied]
+        if done >= depth or not len(place):
+            return at
+        taken = 8 - -(-int(group[-1]).bit_length() // 8)
+        number = (group.astype(np.uint64) << np.uint64(8 * taken)) | (words[at[place] + done] >> np.uint64(64 - 8 * taken))
+        order = np.argsort(number)
+        at[place], number, done = at[place[order]], number[order], done + taken
+
+
 def suffix_order(body: bytes, depth: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Suffixes of ``body`` that start in the given ranges, ordered by ``depth`` bytes at least.
 
@@ -51,7 +89,7 @@ def suffix_order(body: bytes, depth: int, starts: np.ndarray, ends: np.ndarray)
     wanted = np.cumsum(edges[:-1]) > 0
     direct = np.flatnonzero(rising & wanted)
     words = _words(text, n + depth)
-    direct = direct[np.lexsort([words[direct + k] for k in range((depth - 1) // 8 * 8, -1, -8)])]
+    direct = _sorted_suffixes(words, direct, depth)
     cuts = np.searchsorted(own[direct], np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     if wanted[-1]:
@@ -84,10 +122,12 @@ def _deal(found: np.ndarray, own: np.ndarray, waiting: list[list[np.ndarray]]) -
 def same_prefix(body: bytes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
     """Whether the suffixes at ``a`` and ``b`` share their first ``length`` bytes."""
     words = _words(np.frombuffer(body + bytes(8), np.uint8), len(body))
-    same = np.ones(len(a), bool)
+    same = np.arange(len(a))
     for k in [*range(0, length - 7, 8), max(length - 8, 0)]:
-        same &= words[a + k] == words[b + k]
-    return same
+        same = same[words[a[same] + k] == words[b[same] + k]]
+    out = np.zeros(len(a), bool)
+    out[same] = True
+    return out
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -105,16 +145,8 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     def read(texts: list[bytes]) -> Reading:
         body = b"".join(texts)
         first = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)]).astype(np.int64)
-        x = np.frombuffer(body, np.uint8).astype(np.uint64)
-        span, factor = 1, _STEP
-        while span < _GRAM:
-            x = x[:-span] * factor + x[span:] if len(x) > span else x[:0]
-            factor, span = factor * factor, span * 2
-        keys = np.zeros(len(body), np.uint64)
-        low = sliding_min(mix(x), length - _GRAM + 1)
-        keys[: len(low)] = low
         at = np.arange(len(body))
-        return Reading(body, at, at + 1, first, keys)
+        return Reading(body, at, at + 1, first, window_keys(body, length))
 
     def judge(texts: list[bytes], smallest: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         body = b"".join(texts)
@@ -136,8 +168,8 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
         owner = ids[np.searchsorted(r.first, starts, side="right") - 1] if len(starts) else earliest
         hit = starts[earliest < owner]
         edges = np.zeros(len(r.body) + 1, np.int32)
-        np.add.at(edges, hit, 1)
-        np.add.at(edges, hit + length, -1)
+        edges[hit] += 1
+        edges[hit + length] -= 1
         gone = np.cumsum(edges[:-1]) > 0
         data, rows = np.frombuffer(r.body, np.uint8), []
         for doc, a, b in zip(ids.tolist(), r.first[:-1].tolist(), r.first[1:].tolist()):

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from halyard.llm.recompression import remove_repeated_passages
-from halyard.llm.suffix_dedup import remove_earlier_strings, suffix_order
+from halyard.llm.suffix_dedup import remove_earlier_strings, suffix_order, window_keys
 
 
 def _texts():
@@ -98,3 +98,13 @@ def test_suffix_order_is_the_sorted_order():
         assert asked <= set(got) and len(set(got)) == len(got)
         prefixes = [(body + bytes(60))[i : i + 50] for i in got if i in asked]
         assert prefixes == sorted(prefixes)
+
+
+def test_window_keys_do_not_depend_on_what_stands_before():
+    """Equal windows meet by their keys, also across the stretches in which keys are made."""
+    rng = random.Random(2)
+    passage = bytes(rng.randrange(256) for _ in range(40_000))
+    alone = window_keys(passage, 50)
+    assert (window_keys(bytes(30_011) + passage, 50)[30_011:] == alone).all()
+    assert (alone[-49:] == 0).all() and (alone[:-49] != 0).all()
+    assert len(window_keys(b"a" * 49, 50)) == 49 and len(window_keys(b"", 50)) == 0
