@@ -2,7 +2,9 @@
 
 import datetime as dt
 import tempfile
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ def test_partition_values_read_back_unchanged(spark):
     assert "PartitionFilters: []" not in got.where("agent = 'a/b=c'")._jdf.queryExecution().executedPlan().toString()
 
 
+def test_bucketed_login_table_spends_no_dictionary_on_its_small_files(spark, sf001):
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(listing)
+    files = agents.agent_login_bucketed(spark, sf001).inputFiles()
+    row_group = pq.ParquetFile(unquote(urlparse(unquote(files[0])).path)).metadata.row_group(0)
+    columns = [row_group.column(i) for i in range(row_group.num_columns)]
+    assert not any(c.has_dictionary_page for c in columns) and {c.compression for c in columns} == {"UNCOMPRESSED"}
+    assert spark.conf.get(listing) == before
+
+
 def test_loads_append_to_one_table_and_return_their_own_rows(spark, sf001):
     def tables():
         return {t.name: spark.table(t.name).count() for t in spark.catalog.listTables() if not t.isTemporary}
