@@ -62,13 +62,13 @@ def split_words(texts: list[bytes]) -> Words:
     return Words(body, begins, ends, np.concatenate([[0], np.cumsum(counts)]).astype(np.int64))
 
 
-def by_portion(work: Callable[[pd.DataFrame], pd.DataFrame], column: str = "text") -> Callable:
-    """Wrap ``work`` for ``mapInPandas`` so that it sees about two megabytes of text at a time."""
+def by_portion(work: Callable[[pd.DataFrame], pd.DataFrame], column: str = "text", portion: int = PORTION_BYTES) -> Callable:
+    """Wrap ``work`` for ``mapInPandas`` so that it sees about two megabytes of text, or ``portion`` characters, at a time."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             size = batch[column].map(lambda t: len(t) if t is not None else 0).to_numpy(np.int64)
-            part = np.cumsum(size) // PORTION_BYTES
+            part = np.cumsum(size) // portion
             heads = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
             for a, b in zip(heads, heads[1:]):
                 if b > a:
@@ -78,13 +78,14 @@ def by_portion(work: Callable[[pd.DataFrame], pd.DataFrame], column: str = "text
 
 
 def text_column(work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> Callable[[Column], Column]:
-    """A struct column that ``work`` makes from a text column, about two
-    megabytes at a time; it sees a frame with the column ``text``. Other columns
-    of the table stay where they are. It runs once a row, wherever it is used."""
+    """A struct column that ``work`` makes from a text column, about half a
+    megabyte at a time; it sees a frame with the column ``text``. Other columns
+    of the table stay where they are. It runs once a row, wherever it is used.
+    Each portion is handed on before the next is read, so that a worker holds
+    the results of one only."""
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.concat(by_portion(work)([texts.to_frame("text")]), ignore_index=True)
+        yield from by_portion(work, portion=PORTION_BYTES // 4)(texts.to_frame("text") for texts in batches)
 
     return F.pandas_udf(run, schema).asNondeterministic()
 

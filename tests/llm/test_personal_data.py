@@ -6,8 +6,11 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 from halyard.llm.personal_data import KINDS, LABELLED_LINES, ShapeTagger, _shape, all_spans, find_personal_data
+from halyard.llm.words import text_column
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -99,3 +102,12 @@ def test_no_rows_and_other_columns(spark):
     docs = spark.createDataFrame([(1, "call +1 (212) 555-0147", "x")], "doc_id long, text string, masked string")
     assert find_personal_data(docs).first().masked == "call [phone]"
     assert find_personal_data(docs.where("doc_id > 1")).count() == 0
+
+
+def test_long_batches_are_handed_on_in_portions(spark):
+    """All texts of a batch keep their own result; the worker sees few of them at once."""
+    sizes = text_column(lambda pdf: pd.DataFrame({"n": pdf.text.str.len(), "together": pdf.text.str.len().sum()}), "n long, together long")
+    texts = spark.range(0, 400, 1, 1).select("id", F.repeat(F.lit("x"), (10_000 + F.col("id")).cast("int")).alias("text"))
+    got = texts.select("id", sizes("text").alias("found")).select("id", "found.*").collect()
+    assert [r.n for r in got] == [10_000 + r.id for r in got] and len(got) == 400
+    assert max(r.together for r in got) < 600_000
