@@ -17,7 +17,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halyard.llm.words import by_portion, mix, texts_of
+from halyard.llm.words import by_portion, mix, stored, texts_of
 
 #: Byte-level ids: a text's UTF-8 bytes, then END; PAD fills a last sequence. UTF-8 uses neither.
 END, PAD = 255, 254
@@ -57,7 +57,8 @@ def write_training_order(
     ``docs`` (doc_id, text) must come straight from files: numbering reads it
     twice and relies on the same splits, and raises KeyError if they changed.
     Documents follow one another in a stream per split; only its last
-    sequence is padded. Shard s holds slots ``s * per_shard`` onwards, one
+    sequence is padded. The first reading stores which documents a sequence
+    holds, so the index never reads texts again. Shard s holds slots ``s * per_shard`` onwards, one
     record of ``length`` ids and a zero byte each, in folder ``shard=s``.
 
     Returns slot, shard, position (record number in the shard), doc_ids (the
@@ -66,8 +67,8 @@ def write_training_order(
     where = F.concat_ws(":", "_metadata.file_path", "_metadata.file_block_start").alias("split")
     texts = texts_of(docs, where)
 
-    def streams(batches: Iterator[pd.DataFrame], finish: Callable) -> Iterator[pd.DataFrame]:
-        """Sequences of each split; a batch may hold rows of several splits, one after the other."""
+    def streams(batches: Iterator[pd.DataFrame], finish: Callable, values: bool) -> Iterator[pd.DataFrame]:
+        """Sequences of each split, with their ids if ``values``; a batch may hold rows of several splits, one after the other."""
         state = {"split": None, "rest": [], "docs": [], "size": 0, "number": 0}
 
         def cut(last: bool) -> list[tuple]:
@@ -79,8 +80,8 @@ def write_training_order(
             for a in range(0, stop, length):
                 b = min(a + length, len(stream))
                 lo, hi = np.searchsorted(ends, a, side="right"), np.searchsorted(ends, b - 1, side="right")
-                part = stream[a:b] if b - a == length else np.concatenate([stream[a:b], np.full(length - b + a, pad, stream.dtype)])
-                rows.append((state["split"], state["number"], state["docs"][lo : hi + 1], b - a, part.tobytes()))
+                value = stream[a:b].tobytes() + np.full(length - b + a, pad, stream.dtype).tobytes() if values else None
+                rows.append((state["split"], state["number"], state["docs"][lo : hi + 1], b - a, value))
                 state["number"] += 1
             if last or whole == len(stream):
                 state.update(rest=[], docs=[])
@@ -102,29 +103,33 @@ def write_training_order(
         yield from by_portion(work)(batches)
         yield finish(cut(True))
 
-    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return streams(batches, lambda rows: pd.DataFrame([r[:1] for r in rows], columns=["split"]).groupby("split", as_index=False).size())
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return streams(batches, lambda rows: pd.DataFrame([r[:4] for r in rows], columns=["split", "number", "doc_ids", "n_tokens"], dtype=object), False)
 
-    sizes = texts.mapInPandas(counts, "split string, size long").groupBy("split").agg(F.sum("size")).orderBy("split").collect()
+    numbered = stored(texts.mapInPandas(number, "split string, number long, doc_ids array<long>, n_tokens int"), "sequences")
+    sizes = numbered.groupBy("split").count().orderBy("split").collect()
     starts, total = {}, 0
     for split, size in sizes:
         starts[split] = total
         total += size
 
+    def slots_of(split: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(slots(np.array([starts[s] for s in split], np.int64) + number.to_numpy(np.int64), total, key))
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def finish(rows: list[tuple]) -> pd.DataFrame:
-            slot = slots(np.array([starts[r[0]] + r[1] for r in rows], np.int64), total, key)
-            held = pd.DataFrame([r[2:] for r in rows], columns=["doc_ids", "n_tokens", "value"], dtype=object)
-            return held.assign(slot=slot, shard=slot // per_shard)[["slot", "shard", "doc_ids", "n_tokens", "value"]]
+            slot = slots_of(pd.Series([r[0] for r in rows], dtype=object), pd.Series([r[1] for r in rows], dtype=np.int64))
+            return pd.DataFrame({"slot": slot, "shard": slot // per_shard, "value": pd.Series([r[4] for r in rows], dtype=object)})
 
-        return streams(batches, finish)
+        return streams(batches, finish, True)
 
-    schema = "slot long, shard long, doc_ids array<long>, n_tokens int, value binary"
-    placed = texts.mapInPandas(place, schema)
+    placed = texts.mapInPandas(place, "slot long, shard long, value binary")
     shards = max(-(-total // per_shard), 1)
-    ordered = placed.select("slot", "shard", F.col("value").cast("string").alias("value")).repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    ordered = placed.withColumn("value", F.col("value").cast("string")).repartition(shards, "shard").sortWithinPartitions("shard", "slot")
     ordered.select("shard", "value").write.partitionBy("shard").option("lineSep", "\x00").text(path)
-    return placed.select("slot", "shard", (F.col("slot") % per_shard).alias("position"), "doc_ids", "n_tokens")
+    index = numbered.select(F.pandas_udf(slots_of, "long")("split", "number").alias("slot"), "doc_ids", "n_tokens")
+    shard, position = F.floor(F.col("slot") / per_shard).alias("shard"), (F.col("slot") % per_shard).alias("position")
+    return index.select("slot", shard, position, "doc_ids", "n_tokens")
 
 
 def read_slots(path: str, first: int, count: int, length: int = 2048, per_shard: int = 8192, dtype: type = np.uint8) -> Iterator[np.ndarray]:

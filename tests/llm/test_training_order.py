@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from halyard.llm.training_order import END, PAD, read_slots, slots, write_training_order
+from halyard.llm.training_order import END, PAD, byte_ids, read_slots, slots, write_training_order
 from halyard.runtime import run_folder
 
 
@@ -36,3 +36,18 @@ def test_empty_table(spark):
     path = run_folder(spark, "none")
     spark.createDataFrame([], "doc_id long, text string").write.parquet(path)
     assert write_training_order(spark.read.parquet(path), run_folder(spark, "order")).count() == 0
+
+
+def test_index_does_not_read_the_texts_again(spark, sf001):
+    """Encoding takes most of the time, so looking at the index must not repeat it."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    encoded = spark.sparkContext.accumulator(0)
+
+    def ids(text):
+        encoded.add(1)
+        return byte_ids(text)
+
+    index = write_training_order(docs, run_folder(spark, "order"), ids=ids)
+    before = encoded.value
+    assert index.count() == len({r.slot for r in index.collect()}) > 0
+    assert encoded.value == before == 2 * docs.count()
