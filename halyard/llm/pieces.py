@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,14 +24,29 @@ from halyard.llm.repeats import spread
 from halyard.llm.words import by_portion, texts_of
 
 MARK = "▁"
-_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 #: Bytes of encoded words that a worker process keeps between batches, about; and pairs of pieces.
 KEPT_BYTES = 48 << 20
 KEPT_PAIRS = 250_000
+#: Last characters of a text by which the pieces that may end there are looked up, and how many such endings are kept.
+ENDING, KEPT_ENDINGS = 4, 60_000
 #: Memory of a kept word besides its letters: its text object, its place in the index and its ids.
 _WORD_BYTES = 180
 
 
+def _words(pieces: Iterable[str]) -> re.Pattern:
+    """Words with the marks before them. Characters that no piece joins, not
+    even by way of others, are in different words: "end," and "end." share "end"."""
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        letters = set(piece) - {MARK}
+        if len(letters) > 1 or len(piece) > 1 and letters:
+            group = set().union(letters, *(groups[c] for c in letters if c in groups))
+            groups.update(dict.fromkeys(group, group))
+    distinct = sorted({id(g): g for g in groups.values()}.values(), key=len, reverse=True)
+    sets = ["".join(map(re.escape, sorted(g))) for g in distinct]
+    return re.compile("|".join([*(f"{MARK}*[{s}]+" for s in sets), f"{MARK}+", f"[^{''.join(sets)}{MARK}]+"]))
+
+
 @dataclass
 class PieceVocabulary:
     """Piece texts with ids and scores, and the ids of the 256 single bytes."""
@@ -66,10 +81,12 @@ class PieceEncoder:
 
     def __init__(self, vocabulary: PieceVocabulary) -> None:
         self.v = vocabulary
-        tails: dict[str, set[int]] = {}
+        self.endings: dict[str, list[int]] = {}
         for piece in vocabulary.ids:
-            tails.setdefault(piece[-2:], {1}).add(len(piece))
-        self.tails = {tail: sorted(sizes, reverse=True) for tail, sizes in tails.items()}
+            if len(piece) > ENDING and len(piece) not in (sizes := self.endings.setdefault(piece[-ENDING:], [])):
+                sizes.append(len(piece))
+        self.tails: dict[str, tuple[int, ...]] = {}
+        self.words = _words(vocabulary.ids).findall
         self.fits: dict[tuple[str, str], bool] = {}
         self.index: dict[str, int] = {}
         self.flat: list[np.ndarray] = [np.empty(0, np.int32)]
@@ -111,6 +128,13 @@ class PieceEncoder:
             self.fits[key] = self._merged(left + right) == [p for p in key if p]
         return self.fits[key]
 
+    def _sizes(self, tail: str) -> tuple[int, ...]:
+        """Lengths of the pieces that may end a text with these last characters; only those above ENDING are uncertain."""
+        if len(self.tails) > KEPT_ENDINGS:
+            self.tails.clear()
+        sure = [n for n in range(len(tail), 1, -1) if tail[-n:] in self.v.ids]
+        return self.tails.setdefault(tail, (*sorted(self.endings.get(tail, ()), reverse=True), *sure, 1))
+
     def learn(self, words: list[str]) -> None:
         """Encode sorted distinct words, reusing the states of shared prefixes."""
         ids, tails, byte_ids, fit, known = self.v.ids, self.tails, self.v.byte_ids, self._fit, self.fits.get
@@ -124,9 +148,12 @@ class PieceEncoder:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in tails.get(word[max(end - 2, 0) : end], (1,)):
-                    piece = word[end - size : end] if size <= end else ""
-                    if piece in ids or size == 1:
+                tail = word[end - ENDING if end > ENDING else 0 : end]
+                for size in tails.get(tail) or self._sizes(tail):
+                    if size > end:
+                        continue
+                    piece = word[end - size : end]
+                    if size <= ENDING or piece in ids:
                         left = last[end - size]
                         ok = known((left, piece))
                         if fit(left, piece) if ok is None else ok:
@@ -152,7 +179,7 @@ class PieceEncoder:
         """Piece ids of each text; none for a null or empty one."""
         if self.held > KEPT_BYTES:
             self._forget()
-        split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        split = [self.words(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         self.learn(sorted({w for words in split for w in words} - self.index.keys()))
         self.flat, self.sizes = [np.concatenate(self.flat)], [np.concatenate(self.sizes)]
         flat, sizes = self.flat[0], self.sizes[0]

@@ -29,3 +29,12 @@ def test_forgetting_words_changes_no_ids(monkeypatch):
         texts = [" ".join(f"word{i * k} and{k}" for k in range(60)), None, "and and and"]
         assert [list(p) for p in encoder.encode(texts)] == [model.encode(t) if t else [] for t in texts]
     assert len(encoder.index) < 400
+
+
+def test_words_end_where_no_piece_joins_their_characters():
+    """A word is encoded once, whatever sign follows it."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, encoder = SentencePieceProcessor(model_file=path), PieceEncoder(PieceVocabulary.load(path))
+    text = "thingor, thingor. thingor! thingor?\nthingor7"
+    assert encoder.encode([text])[0].tolist() == model.encode(text)
+    assert {w for w in encoder.index if "thingor" in w} == {"▁thingor", "thingor"}
