@@ -27,6 +27,19 @@ def test_text_export_keeps_line_breaks_and_quotes(spark):
     assert got == {n: t for t, n in rows}
 
 
+def test_text_export_reads_back_odd_values_and_long_fields(spark, tmp_path):
+    """Line breaks go on over several batches of lines; years past 9999 and lone carriage returns are read as well."""
+    odd = ["a\rb", "\n" * 25_000 + '"', "x,y", "", None, "ü\\"]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(odd * 3)], "n long, t string").coalesce(1).selectExpr(
+        "n", "t", "if(n % 4 = 0, NULL, timestampadd(DAY, n * 500000, timestamp_ntz'2024-02-29 10:00:01.5')) at", "date_add(date'2024-02-29', int(n)) d",
+        "if(n = 3, double('NaN'), if(n = 5, double('-Infinity'), n / 3e9D)) x")
+    export_delimited(df, str(tmp_path / "out"))
+    got = read_delimited(spark, str(tmp_path / "out"), "n long, t string, at timestamp_ntz, d date, x double")
+    assert "MapInArrow" in got._jdf.queryExecution().executedPlan().toString()
+    as_text = ["n", "t", "string(at)", "string(d)", "string(x)"]
+    assert sorted(got.selectExpr(*as_text).collect()) == sorted(df.selectExpr(*as_text).collect())
+
+
 def test_absurd_duration_is_null(spark):
     df = spark.createDataFrame([(60,), (99999999999 * 3600,)], "s long")
     got = df.select(at_seconds(F.lit("2024-01-01").cast("date"), F.col("s")).alias("t")).collect()
