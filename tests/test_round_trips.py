@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from halyard.functions.temporal import at_seconds
 from halyard.jobs import agents, sales
 from halyard.operators.dedup import count_copies
 from halyard.plans import agents as plan
+from halyard.sinks import tables
 from halyard.sinks.files import arrow_uri, write_named_files
 from halyard.sinks.tables import delimited_fields, export_delimited, load_table, read_delimited, write_partitioned
 from halyard.sources.csv_lines import field_count
@@ -106,6 +108,33 @@ def test_joined_rows_exported_from_ready_parts_read_back_as_the_typed_pairs(spar
     assert normalized(got.collect()) == normalized(plan.joined_rows(login, perf, how).select(*got.columns).collect())
 
 
+def test_joined_rows_are_written_in_blocks_of_lines_that_begin_alike(spark, tmp_path):
+    """Made-up names; one has a comma, quotes and a line break."""
+    agent = "if(id % 2 = 0, 'busy', 'a, \"b\"\\nc') agent"
+    stamp = "timestamp_ntz'2024-09-01 10:00:01' + make_dt_interval(0, 0, 0, id)"
+    login = spark.range(200).selectExpr("id slno", agent, "date'2024-09-01' date", f"{stamp} login_time", f"{stamp} logout_time", "NULL::timestamp_ntz duration")
+    perf = spark.range(300).selectExpr("id slno", "date'2024-09-02' date", agent, "3 total_chats", f"{stamp} response_time", f"{stamp} resolution_time", "id / 8 rating", "NULL::int feedback")
+    blocks = plan.joined_rows(login, perf, "inner", as_text=delimited_fields)
+    assert blocks.count() <= 200 * 3
+    export_delimited(blocks, str(tmp_path / "out"), ready={"l_row": 6, "p_row": 8})
+    got = read_delimited(spark, str(tmp_path / "out"), plan.JOINED_DDL, first=6).collect()
+    assert len(got) == 200 * 150
+    assert normalized(got) == normalized(plan.joined_rows(login, perf, "inner").collect())
+
+
+@pytest.mark.parametrize("portion", [1, 7, 30, 1 << 20])
+@pytest.mark.parametrize("first", [None, 1, 2])
+def test_exported_text_is_parsed_in_portions_that_end_with_a_row(monkeypatch, portion, first):
+    """Made-up rows with line breaks, commas and quotes inside fields."""
+    monkeypatch.setattr(tables, "PARSED_BYTES", portion)
+    text = '1,"a\n,""b""\n",x\n1,"a\n,""b""\n",y\n\\N,\\N,"\\N"\n2,back\\\\slash,""\n1,"a\n,""b""\n",x'
+    schema = pa.schema([("n", pa.int64()), ("s", pa.string()), ("t", pa.string())])
+    file = pa.record_batch([pa.array(["out/part.csv"]), pa.array([text.encode()])], ["path", "content"])
+    rows = [tuple(r.values()) for b in tables._parsed(schema, "record", first)(iter([file])) for r in b.to_pylist()]
+    odd = 'a\n,"b"\n'
+    assert rows == [(1, odd, "x", None), (1, odd, "y", None), (None, None, "\\N", None), (2, "back\\slash", "", None), (1, odd, "x", None)]
+
+
 def test_named_files_are_written_a_hundred_rows_at_a_time(spark, tmp_path):
     """Documents are large, so thousands of them must not be in a worker's memory at once."""
     rows = spark.createDataFrame([(f"{k}.json", "é" * k) for k in range(250)], "file_name string, body string").coalesce(1)
